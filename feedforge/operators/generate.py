@@ -17,6 +17,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedforge.functions import draws as D
 from feedforge.functions import names
 from feedforge.operators import mix, strategies as S
 from feedforge.sources import descriptors as Desc
@@ -200,3 +201,68 @@ def generate_for_keys(rows: DataFrame, key: str, descriptor: DataFrame, valid_pc
         F.lit(spec["k"]).alias("k"), F.array(*[F.lit(x) for x in spec["kinds"]]).cast("array<string>").alias("kinds"),
         lit_fields.alias("fields"), F.lit(spec["delimiter"]).alias("delimiter"))
     return render_slots(slots, strat, block).select(F.col("row_id").alias(key), "kind", "line")
+
+
+def kind_rows(descriptors: DataFrame, n: int, kind: str, seed: int = DEFAULT_SEED,
+              strategies: Mapping[str, S.Strategy] | None = None) -> DataFrame:
+    """``n`` rows of one kind for every descriptor: ``(name_file, row_id, tokens)``."""
+    strat = S.with_custom_faults(None) if strategies is None else dict(strategies)
+    plan = descriptors.select(F.col("name_file").alias("stream"), F.col("name_file").alias("batch"),
+                              F.lit(int(seed)).cast("bigint").alias("seed"), F.lit(int(n)).cast("bigint").alias("n"),
+                              "fields", "delimiter")
+    slots = mix.expand_slots(plan)
+    cs = S.cells(F.col("fields"), F.col("seed"), F.col("stream"), F.col("row_id"))
+    return slots.select(F.col("stream").alias("name_file"), "row_id", strat[kind](cs).alias("tokens"), "fields")
+
+
+def typed_fields_of(df: DataFrame, columns: Sequence[str]) -> list[tuple[str, str]]:
+    """(name, hive type) of table columns, for rendering a typed table as lines."""
+    kinds = {"double": "double", "string": "string", "int": "int", "bigint": "int"}
+    out = []
+    for c in columns:
+        t = df.schema[c].dataType.simpleString()
+        if t not in kinds:
+            raise ValueError(f"column {c} has type {t}, which has no token form")
+        out.append((c, kinds[t]))
+    return out
+
+
+def value_token(c: Column, hive_type: str) -> Column:
+    """A typed value as a token: numbers printed, strings quoted, null as null."""
+    return D.quote_token(c) if hive_type == "string" else c.cast("string")
+
+
+def inject_faults(table: DataFrame, columns: Sequence[str], valid_pct: float = 80.0,
+                  faults: Sequence[str] | str | None = None, seed: int = DEFAULT_SEED, delimiter: str = ",",
+                  stream: str = "table", block: int = 10) -> DataFrame:
+    """Render an existing typed table as lines and turn a share of them into faults.
+
+    Rows are numbered 0..N-1 (any order); the quality mix and fault draw give each a
+    kind.  valid: the row's own values; extra_columns: own values each followed by
+    the literal extra column; null_fault: each own token emptied on a fair coin;
+    wrong_type: drawn tokens of the wrong type.  Returns ``(row_id, kind, line)``.
+    """
+    strat = dict(S.BUILTIN)
+    kinds = resolve_faults(faults, strat)
+    p = clamp_pct(valid_pct)
+    k = faulty_per_block(p, block)
+    if k > 0 and not kinds:
+        raise ValueError("no fault kinds allowed while the valid share leaves faulty rows")
+    typed = typed_fields_of(table, columns)
+    df = mix.dense_index(table.select(*columns))
+    row_id = F.col("row_id")
+    kind = mix.assign_kind(row_id, F.lit(k), F.array(*[F.lit(x) for x in kinds]).cast("array<string>"),
+                           F.lit(seed), F.lit(stream), block)
+    own = F.array(*[value_token(F.col(c), t) for c, t in typed])
+    fields = F.array(*[F.struct(F.lit(c).alias("name"), F.lit(t).alias("hive_type"), F.lit(True).alias("nullable"),
+                                F.lit(False).alias("pivot")) for c, t in typed])
+    cs = S.cells(fields, F.lit(seed), F.lit(stream), row_id)
+    own_cells = F.arrays_zip(own.alias("tok"), cs.alias("c"))
+    nulled = F.transform(own_cells, lambda x: F.when(~D.null_coin(x["c"]["h"]), x["tok"]))
+    extra = F.flatten(F.transform(own, lambda t: F.array(t, F.lit(D.EXTRA_TOKEN))))
+    tokens = (F.when(F.col("kind") == "valid", own)
+              .when(F.col("kind") == "extra_columns", extra)
+              .when(F.col("kind") == "null_fault", nulled)
+              .when(F.col("kind") == "wrong_type", S.wrong_type_tokens(cs)))
+    return (df.withColumn("kind", kind)
+            .select("row_id", "kind", join_tokens(tokens, F.lit(delimiter)).alias("line")))

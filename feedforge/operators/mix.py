@@ -55,3 +55,22 @@ def assign_kind(row_id: Column, k: Column, kinds: Column, seed, stream, block=10
     """``valid`` on valid slots, else one allowed kind drawn uniformly per slot."""
     h = D.cell_hash(seed, stream, row_id, -1, "k")
     return F.when(is_faulty(row_id, k, block), D.kind_draw(kinds, h)).otherwise(F.lit("valid"))
+
+
+def dense_index(df: DataFrame, name: str = "row_id") -> DataFrame:
+    """Number the rows of ``df`` 0..N-1 without moving them to one task.
+
+    Rows keep their partitions: a small per-partition count gives each partition its
+    offset, and each row adds its position inside the partition.  Like any numbering
+    of an unordered table it relies on the input being read back in the same
+    partitions on recomputation, which holds for file scans.
+    """
+    tagged = df.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
+    counts = tagged.groupBy("_pid").agg(F.count("*").alias("_n"))
+    from pyspark.sql import Window
+
+    offsets = counts.select("_pid", (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_off"))
+    # one row per input partition: bounded by the partition count, safe to broadcast
+    out = tagged.join(F.broadcast(offsets), "_pid")
+    local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
+    return out.withColumn(name, F.col("_off") + local).drop("_pid", "_mid", "_off")

@@ -1,0 +1,4 @@
+"""DuckDB statements stating what some jobs return, over the input tables registered
+as views under their names.  Tests compare each job with its statement."""
+
+ORACLE_SQL: dict[str, str] = {}
