@@ -1,10 +1,11 @@
 """Seeded random draws as pure Column expressions.
 
-Every draw is derived from ``h = md5(seed:stream:row_id:pos:tag)``: the hex digest
-is split into two 60-bit words ``a`` (hex digits 1-15) and ``b`` (16-30), and hex
-digit 31 gives an independent fair coin.  Because the draw depends only on the
-cell's coordinates, results do not change with partitioning or task retries, and
-another engine with ``md5`` can reproduce them exactly.
+Every draw of a cell is derived from two 64-bit ``xxhash64`` words of its
+coordinates ``(seed, stream, row_id, pos, tag)``, salted ``a`` and ``b``.  The low
+60 bits of each give the non-negative words ``a`` and ``b``; the sign bit of the first
+gives an independent fair coin.  Because the draw depends only on the cell's
+coordinates, results do not change with partitioning or task retries.  ``xxhash64``
+is a built-in, code-generated expression: no string digest to format and re-parse.
 """
 
 from __future__ import annotations
@@ -26,29 +27,32 @@ def _c(x) -> Column:
     return x if isinstance(x, Column) else F.lit(x)
 
 
+WORD_MASK = (1 << 60) - 1
+
+
 def cell_hash(seed, stream, row_id, pos, tag) -> Column:
-    """Hex md5 of ``seed:stream:row_id:pos:tag``, the root of every draw for a cell."""
-    parts = [_c(seed).cast("string"), _c(stream).cast("string"), _c(row_id).cast("string"),
-             _c(pos).cast("string"), _c(tag).cast("string")]
-    return F.md5(F.concat_ws(":", *parts))
+    """``struct<w1, w2>``: two independent 64-bit hashes of the cell's coordinates."""
+    parts = [_c(seed).cast("bigint"), _c(stream).cast("string"), _c(row_id).cast("bigint"),
+             _c(pos).cast("int"), _c(tag).cast("string")]
+    return F.struct(F.xxhash64(*parts, F.lit("a")).alias("w1"), F.xxhash64(*parts, F.lit("b")).alias("w2"))
 
 
 def word_a(h: Column) -> Column:
-    return F.conv(F.substring(h, 1, 15), 16, 10).cast("bigint")
+    return h["w1"].bitwiseAND(F.lit(WORD_MASK))
 
 
 def word_b(h: Column) -> Column:
-    return F.conv(F.substring(h, 16, 15), 16, 10).cast("bigint")
+    return h["w2"].bitwiseAND(F.lit(WORD_MASK))
 
 
 def null_coin(h: Column) -> Column:
     """True (meaning: replace with null) with probability 1/2, independent of a and b."""
-    return F.substring(h, 31, 1) < F.lit("8")
+    return h["w1"] < F.lit(0)
 
 
 def double_value(h: Column) -> Column:
     """Uniform [0, 1) rounded half up to two decimals: k/100, with 0 and 1 at half weight."""
-    return F.floor((F.pmod(word_a(h), F.lit(200)) + 1) / 2) / F.lit(100.0)
+    return double_from_word(word_a(h))
 
 
 def double_token(h: Column) -> Column:
@@ -58,28 +62,40 @@ def double_token(h: Column) -> Column:
 
 def int_value(h: Column) -> Column:
     """Uniform signed 32-bit integer."""
-    return (F.pmod(word_a(h), F.lit(4294967296)) - F.lit(2147483648)).cast("int")
+    return int_from_word(word_a(h))
 
 
 def int_token(h: Column) -> Column:
     return int_value(h).cast("string")
 
 
-def string_value(h: Column) -> Column:
-    """Ten printable ASCII characters (33-126), then every '"' and '\\' deleted."""
+def string_from_words(a: Column, b: Column) -> Column:
+    """Ten printable ASCII characters (33-126) from the base-94 digits of two words,
+    then every '"' and '\\' deleted."""
     letters = []
-    for w in (word_a(h), word_b(h)):
+    for w in (a, b):
         for i in range(STRING_LENGTH // 2):
-            # digit i of w in base 94, computed exactly: both remainders stay below 2**53
-            p = PRINTABLE_COUNT ** i
-            digit = (F.pmod(w, F.lit(p * PRINTABLE_COUNT)) - F.pmod(w, F.lit(p))) / F.lit(p)
-            letters.append(F.char((F.lit(PRINTABLE_FIRST) + digit).cast("bigint")))
+            digit = F.pmod(F.call_function("div", w, F.lit(PRINTABLE_COUNT ** i)), F.lit(PRINTABLE_COUNT))
+            letters.append(F.char(F.lit(PRINTABLE_FIRST) + digit))
     s = F.concat(*letters)
     for ch in REMOVED_CHARS:
         s = F.replace(s, F.lit(ch), F.lit(""))
     return s
 
 
+def string_value(h: Column) -> Column:
+    """Ten printable ASCII characters (33-126), then every '"' and '\\' deleted."""
+    return string_from_words(word_a(h), word_b(h))
+
+
+def double_from_word(a: Column) -> Column:
+    return F.floor((F.pmod(a, F.lit(200)) + 1) / 2) / F.lit(100.0)
+
+
+def int_from_word(a: Column) -> Column:
+    return (F.pmod(a, F.lit(4294967296)) - F.lit(2147483648)).cast("int")
+
+
 def quote_token(c) -> Column:
     """Wrap a value in double quotes, always and without escaping; null stays null."""
     return F.concat(F.lit('"'), _c(c), F.lit('"'))

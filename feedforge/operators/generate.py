@@ -32,17 +32,23 @@ def join_tokens(tokens: Column, delimiter: Column) -> Column:
     return F.call_function("array_join", tokens, delimiter, F.lit(""))
 
 
-def render_slots(slots: DataFrame, strategies: Mapping[str, S.Strategy] | None = None, block: int = 10) -> DataFrame:
+def plan_width(plan: DataFrame) -> list[int]:
+    """Field-list lengths present in a plan (a small table: one row per batch)."""
+    return [r[0] for r in plan.select(F.size("fields")).distinct().collect() if r[0] is not None]
+
+
+def render_slots(slots: DataFrame, strategies: Mapping[str, S.Strategy] | None = None, block: int = 10,
+                 width: int | None = None) -> DataFrame:
     """Add ``kind``, ``tokens``, ``n_tokens`` and ``line`` to slot rows.
 
     ``slots`` needs ``row_id``, ``stream``, ``seed``, ``k``, ``kinds``, ``fields`` and
-    ``delimiter``.
+    ``delimiter``; ``width`` (the field-list lengths present, when known) enables the
+    compiled form of the built-in strategies.
     """
     strat = dict(strategies) if strategies is not None else dict(S.BUILTIN)
     row_id, seed, stream = F.col("row_id"), F.col("seed"), F.col("stream")
     df = slots.withColumn("kind", mix.assign_kind(row_id, F.col("k"), F.col("kinds"), seed, stream, block))
-    cs = S.cells(F.col("fields"), seed, stream, row_id)
-    df = df.withColumn("tokens", S.render(F.col("kind"), cs, strat))
+    df = S.add_tokens(df, F.col("kind"), strat, width, seed, stream, row_id)
     return (df.withColumn("n_tokens", F.size("tokens").cast("int"))
             .withColumn("line", join_tokens(F.col("tokens"), F.col("delimiter"))))
 
@@ -140,7 +146,8 @@ def generate_dataset(files: DataFrame, path: str, n: int, valid_pct: float = 100
     desc = Desc.valid_descriptors(files).where(F.col("path") == path)
     m = whole_blocks(n) if whole_blocks_count else n
     plan = dataset_plan(desc, m, valid_pct, kinds, seed, run_ts, block)
-    out = render_slots(mix.expand_slots(plan), strat, block).select("batch", "row_id", "kind", "n_tokens", "line")
+    out = render_slots(mix.expand_slots(plan), strat, block, plan_width(plan)).select(
+        "batch", "row_id", "kind", "n_tokens", "line")
     if out_dir is not None:
         write_batches(out, out_dir)
     return out
@@ -171,7 +178,7 @@ def generate_catalog(files: DataFrame, arguments: Sequence[str], n: int, valid_p
     desc = Desc.valid_descriptors(files).join(paths, "path")
     m = whole_blocks(n) if whole_blocks_count else n
     plan = dataset_plan(desc, m, valid_pct, kinds, seed, run_ts, block)
-    out = render_slots(mix.expand_slots(plan), strat, block).select("batch", "row_id", "kind", "line")
+    out = render_slots(mix.expand_slots(plan), strat, block, plan_width(plan)).select("batch", "row_id", "kind", "line")
     if out_dir is not None:
         write_batches(out, out_dir)
     return out
@@ -200,7 +207,7 @@ def generate_for_keys(rows: DataFrame, key: str, descriptor: DataFrame, valid_pc
         "row_id", F.lit(spec["stream"]).alias("stream"), F.lit(spec["seed"]).alias("seed"),
         F.lit(spec["k"]).alias("k"), F.array(*[F.lit(x) for x in spec["kinds"]]).cast("array<string>").alias("kinds"),
         lit_fields.alias("fields"), F.lit(spec["delimiter"]).alias("delimiter"))
-    return render_slots(slots, strat, block).select(F.col("row_id").alias(key), "kind", "line")
+    return render_slots(slots, strat, block, [len(spec["fields"])]).select(F.col("row_id").alias(key), "kind", "line")
 
 
 def kind_rows(descriptors: DataFrame, n: int, kind: str, seed: int = DEFAULT_SEED,
@@ -210,9 +217,10 @@ def kind_rows(descriptors: DataFrame, n: int, kind: str, seed: int = DEFAULT_SEE
     plan = descriptors.select(F.col("name_file").alias("stream"), F.col("name_file").alias("batch"),
                               F.lit(int(seed)).cast("bigint").alias("seed"), F.lit(int(n)).cast("bigint").alias("n"),
                               "fields", "delimiter")
-    slots = mix.expand_slots(plan)
-    cs = S.cells(F.col("fields"), F.col("seed"), F.col("stream"), F.col("row_id"))
-    return slots.select(F.col("stream").alias("name_file"), "row_id", strat[kind](cs).alias("tokens"), "fields")
+    slots = mix.expand_slots(plan).withColumn("_kind", F.lit(kind))
+    out = S.add_tokens(slots, F.col("_kind"), {kind: strat[kind]}, plan_width(plan), F.col("seed"), F.col("stream"),
+                       F.col("row_id"))
+    return out.select(F.col("stream").alias("name_file"), "row_id", "tokens", "fields")
 
 
 def typed_fields_of(df: DataFrame, columns: Sequence[str]) -> list[tuple[str, str]]:
@@ -258,7 +266,7 @@ def inject_faults(table: DataFrame, columns: Sequence[str], valid_pct: float = 8
                                 F.lit(False).alias("pivot")) for c, t in typed])
     cs = S.cells(fields, F.lit(seed), F.lit(stream), row_id)
     own_cells = F.arrays_zip(own.alias("tok"), cs.alias("c"))
-    nulled = F.transform(own_cells, lambda x: F.when(~D.null_coin(x["c"]["h"]), x["tok"]))
+    nulled = F.transform(own_cells, lambda x: F.when(~x["c"]["coin"], x["tok"]))
     extra = F.flatten(F.transform(own, lambda t: F.array(t, F.lit(D.EXTRA_TOKEN))))
     tokens = (F.when(F.col("kind") == "valid", own)
               .when(F.col("kind") == "extra_columns", extra)

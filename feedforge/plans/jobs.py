@@ -31,7 +31,8 @@ RUN_TS = _dt.datetime(2024, 1, 2, 3, 4, tzinfo=_dt.timezone.utc)
 
 
 def _files(spark, d):
-    return table(spark, d, "descriptor_files")
+    """The parsed descriptor catalog (small, fixed-size metadata; parsed once)."""
+    return Desc.load_catalog(table(spark, d, "descriptor_files"))
 
 
 def _landed(spark, d):
@@ -246,7 +247,7 @@ def _all_fault_plans(valid, n, configs, seed=SEED):
 def fault_share_check(spark, tables_dir, n: int = 100000, seed: int = SEED):
     valid = _valid(spark, tables_dir)
     plan = _all_fault_plans(valid, n, [list(R.FAULT_KINDS), ["null_fault", "wrong_type"]], seed)
-    rows = G.render_slots(mix.expand_slots(plan, key_cols=("batch", "faults")))
+    rows = G.render_slots(mix.expand_slots(plan, key_cols=("batch", "faults")), width=G.plan_width(plan))
     return (rows.groupBy(F.col("stream").alias("name_file"), "faults", "kind").agg(F.count("*").alias("rows"))
             .withColumn("share", F.col("rows") / F.lit(float(n))))
 
@@ -272,7 +273,8 @@ def fault_detection_matrix(spark, tables_dir, seed: int = SEED):
     valid = _valid(spark, tables_dir)
     faulty = G.dataset_plan(valid, 10000, 0.0, list(R.FAULT_KINDS), seed, RUN_TS)
     clean = G.dataset_plan(valid, 1000, 100.0, list(R.FAULT_KINDS), seed, RUN_TS)
-    rows = G.render_slots(mix.expand_slots(faulty.unionByName(clean)))
+    plan = faulty.unionByName(clean)
+    rows = G.render_slots(mix.expand_slots(plan), width=G.plan_width(plan))
     feed = P.feed_catalog(_files(spark, tables_dir)).select(
         F.col("stem").alias("stream"), "n_fields", "header_text").withColumn("header", F.lit(None).cast("int"))
     lines = rows.select("batch", "stream", "kind", "line", "fields", "delimiter",
@@ -304,7 +306,8 @@ def run_generation_requests(spark, tables_dir, out_dir: str | None = None):
     winner = plan.groupBy("out_key", "batch").agg(
         F.max_by("request_id", F.struct("submitted_at", "request_id")).alias("request_id"))
     write_plan = plan.join(winner, ["out_key", "batch", "request_id"])
-    lines = G.render_slots(mix.expand_slots(write_plan, key_cols=("out_key", "batch")))
+    lines = G.render_slots(mix.expand_slots(write_plan, key_cols=("out_key", "batch")),
+                           width=G.plan_width(write_plan))
     out = out_dir or new_scratch(spark, "requests")
     from feedforge.sources.batches import write_batches
 

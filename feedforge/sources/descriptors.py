@@ -49,9 +49,31 @@ def is_hidden(path: Column) -> Column:
     return F.startswith(n, F.lit("_")) | F.startswith(n, F.lit("."))
 
 
+# Most descriptor files a catalog may hold before parsing stays distributed.
+MAX_LOCAL_DESCRIPTORS = 100_000
+
+
+def load_catalog(files: DataFrame) -> DataFrame:
+    """Parse the descriptor files once and keep the result as a small local table.
+
+    The descriptor folders hold one file per feed, a fixed-size metadata table, so
+    the parsed rows are brought to the driver once (after a size check) and every
+    later step of a job plans against that small relation instead of re-parsing.
+    Larger catalogs stay distributed.
+    """
+    parsed = parse_descriptors(files)
+    if files.limit(MAX_LOCAL_DESCRIPTORS + 1).count() > MAX_LOCAL_DESCRIPTORS:
+        return parsed
+    rows = parsed.collect()
+    return files.sparkSession.createDataFrame(rows, parsed.schema)
+
+
 def parse_descriptors(files: DataFrame) -> DataFrame:
     """One row per descriptor file with every top-level setting, the typed field list
-    and the first failing check (``error``; null when the file can drive generation)."""
+    and the first failing check (``error``; null when the file can drive generation).
+    An already parsed catalog is returned unchanged."""
+    if "error" in files.columns and "body" not in files.columns:
+        return files
     body = F.col("body")
     trimmed = F.regexp_replace(body, r"^\s+|\s+$", "")
     # Wrapping in [...] makes trailing content after the first object a parse error.
