@@ -274,3 +274,38 @@ def inject_faults(table: DataFrame, columns: Sequence[str], valid_pct: float = 8
               .when(F.col("kind") == "wrong_type", S.wrong_type_tokens(cs)))
     return (df.withColumn("kind", kind)
             .select("row_id", "kind", join_tokens(tokens, F.lit(delimiter)).alias("line")))
+
+
+def replay_requests(requests: DataFrame, files: DataFrame, out_dir: str) -> DataFrame:
+    """Run logged generation requests as the command line would.
+
+    Accepted requests generate one batch per reached descriptor with whole-block row
+    counts, their ``draw_key`` as seed (the request id when there is none) and their
+    submission time as run time.  Batches are written under
+    ``<out_dir>/out_key=<out_dir of the request>/batch=<name>/``; when two requests
+    name the same batch in the same folder, the later submission wins.  Returns one
+    verdict row per request: ``(request_id, status, reason, n_batches, n_lines, n_valid)``.
+    """
+    from feedforge.sources import requests as R
+    from feedforge.sources.batches import write_batches
+
+    req = R.validate_requests(requests, files)
+    plan = (R.accepted_outputs(requests, files)
+            .select("request_id", "path", "batch", "submitted_at",
+                    F.regexp_replace("out_dir", "/+$", "").alias("out_key"),
+                    F.col("name_file").alias("stream"),
+                    F.coalesce(F.col("draw_key"), F.col("request_id")).alias("seed"),
+                    mix.whole_blocks_count(F.col("row_count")).alias("n"), "k", "kinds", "fields", "delimiter"))
+    winner = plan.groupBy("out_key", "batch").agg(
+        F.max_by("request_id", F.struct("submitted_at", "request_id")).alias("request_id"))
+    write_plan = plan.join(winner, ["out_key", "batch", "request_id"])
+    lines = render_slots(mix.expand_slots(write_plan, key_cols=("out_key", "batch")), width=plan_width(write_plan))
+    write_batches(lines.select("out_key", "batch", "line"), out_dir, extra_partitions=("out_key",))
+    per = plan.groupBy("request_id").agg(
+        F.count_distinct("batch").cast("int").alias("n_batches"), F.sum("n").cast("bigint").alias("n_lines"),
+        F.sum((F.col("n") / 10 * (10 - F.col("k"))).cast("bigint")).alias("n_valid"))
+    return (req.select("request_id", "reason").join(per, "request_id", "left")
+            .select("request_id", F.when(F.col("reason").isNull(), "ok").otherwise("rejected").alias("status"),
+                    "reason", F.coalesce("n_batches", F.lit(0)).cast("int").alias("n_batches"),
+                    F.coalesce("n_lines", F.lit(0)).cast("bigint").alias("n_lines"),
+                    F.coalesce("n_valid", F.lit(0)).cast("bigint").alias("n_valid")))

@@ -285,15 +285,6 @@ def fault_detection_matrix(spark, tables_dir, seed: int = SEED):
     return agg.withColumn("share", F.col("flagged") / F.col("lines"))
 
 
-def _run_plan(spark, tables_dir):
-    out = R.accepted_outputs(_requests(spark, tables_dir), _files(spark, tables_dir))
-    return out.select("request_id", "path", "batch", "submitted_at", "out_dir",
-                      F.regexp_replace("out_dir", "/+$", "").alias("out_key"),
-                      F.col("name_file").alias("stream"),
-                      F.coalesce(F.col("draw_key"), F.col("request_id")).alias("seed"),
-                      mix.whole_blocks_count(F.col("row_count")).alias("n"), "k", "kinds", "fields", "delimiter")
-
-
 def run_generation_requests(spark, tables_dir, out_dir: str | None = None):
     """Replay every request: write accepted requests' batches, record rejections.
 
@@ -301,25 +292,8 @@ def run_generation_requests(spark, tables_dir, out_dir: str | None = None):
     requests write the same batch name into the same folder, the later request's
     lines replace the earlier ones, as a rerun of the command line would.
     """
-    req = R.validate_requests(_requests(spark, tables_dir), _files(spark, tables_dir))
-    plan = _run_plan(spark, tables_dir)
-    winner = plan.groupBy("out_key", "batch").agg(
-        F.max_by("request_id", F.struct("submitted_at", "request_id")).alias("request_id"))
-    write_plan = plan.join(winner, ["out_key", "batch", "request_id"])
-    lines = G.render_slots(mix.expand_slots(write_plan, key_cols=("out_key", "batch")),
-                           width=G.plan_width(write_plan))
     out = out_dir or new_scratch(spark, "requests")
-    from feedforge.sources.batches import write_batches
-
-    write_batches(lines.select("out_key", "batch", "line"), out, extra_partitions=("out_key",))
-    per = plan.groupBy("request_id").agg(
-        F.count_distinct("batch").cast("int").alias("n_batches"), F.sum("n").cast("bigint").alias("n_lines"),
-        F.sum((F.col("n") / 10 * (10 - F.col("k"))).cast("bigint")).alias("n_valid"))
-    return (req.select("request_id", "reason").join(per, "request_id", "left")
-            .select("request_id", F.when(F.col("reason").isNull(), "ok").otherwise("rejected").alias("status"),
-                    "reason", F.coalesce("n_batches", F.lit(0)).cast("int").alias("n_batches"),
-                    F.coalesce("n_lines", F.lit(0)).cast("bigint").alias("n_lines"),
-                    F.coalesce("n_valid", F.lit(0)).cast("bigint").alias("n_valid")))
+    return G.replay_requests(_requests(spark, tables_dir), _files(spark, tables_dir), out)
 
 
 def round_trip_generate_load(spark, tables_dir):
@@ -566,3 +540,30 @@ def append_load(spark, tables_dir, pattern: str = I.CONTACT_PATTERN, descriptor:
     I.append_load(_landed(spark, tables_dir), _files(spark, tables_dir), dirs["target"], descriptor, pattern,
                   run_ts, attempt_id)
     return I.read_target(spark, dirs["target"], I.CONTACT_COLUMNS)
+
+
+# ------------------------------------------------------------ streams
+
+
+def stream_ingest_landed_lines(spark, tables_dir, pattern: str = I.CONTACT_PATTERN):
+    """Ingest landed lines as a stream of landing files; returns the rows added."""
+    from feedforge.streaming import ingest as SI
+
+    root = new_scratch(spark, "stream-ingest")
+    SI.stage_landing(_landed(spark, tables_dir), f"{root}/landing")
+    q = SI.start_ingest(spark, f"{root}/landing", _files(spark, tables_dir), f"{root}/state", f"{root}/checkpoint",
+                        pattern)
+    q.awaitTermination()
+    return SI.read_ingested(spark, f"{root}/state")
+
+
+def stream_generate_requests(spark, tables_dir):
+    """Replay generation requests as a stream of request files; returns the verdicts."""
+    from feedforge.streaming import requests as SR
+
+    root = new_scratch(spark, "stream-requests")
+    SR.stage_requests(_requests(spark, tables_dir), f"{root}/requests")
+    q = SR.start_replay(spark, f"{root}/requests", _files(spark, tables_dir), f"{root}/out", f"{root}/state",
+                        f"{root}/checkpoint")
+    q.awaitTermination()
+    return SR.read_verdicts(spark, f"{root}/state")

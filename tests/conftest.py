@@ -11,7 +11,6 @@ def spark():
     s = local_session(4, shuffle_partitions=8, app="feedforge-tests")
     if not s.conf.get("spark.checkpoint.dir", None):
         d = tempfile.mkdtemp(prefix="feedforge-tests-")
-        s.conf.set("spark.checkpoint.dir", d)
         s.sparkContext.setCheckpointDir(d)
     yield s
 
