@@ -114,3 +114,7 @@ def kind_draw(kinds: Column, h: Column) -> Column:
     """One element of a non-empty ``kinds`` array, uniformly."""
     m = F.greatest(F.size(kinds), F.lit(1))
     return F.element_at(kinds, (F.pmod(word_a(h), m) + 1).cast("int"))
+
+
+# Reference statement (DuckDB) for the quoting rule over the contact table.
+QUOTED_CELL_CODE_SQL = """SELECT cell_code, '"' || cell_code || '"' AS token FROM contact_history"""

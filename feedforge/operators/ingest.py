@@ -270,3 +270,56 @@ def ingest_latency(log: DataFrame, landed: DataFrame) -> DataFrame:
     return ok.join(first, "batch").select(
         "attempt_id", "batch", "first_landed_at", "started_at",
         F.floor(minutes_between(F.col("started_at"), F.col("first_landed_at"))).cast("bigint").alias("wait_minutes"))
+
+
+# Reference statements (DuckDB, input tables registered as views) for tests.
+
+INGEST_RUN_SUMMARY_SQL = """
+SELECT run_id, arg_min_null(pattern, attempt_id) AS pattern, arg_min_null(app_name, attempt_id) AS app_name,
+       count(*) AS attempts,
+       count(*) FILTER (WHERE status = 'SUCCEEDED') AS succeeded,
+       count(*) FILTER (WHERE status = 'FAILED') AS failed,
+       count(*) FILTER (WHERE status = 'RUNNING') AS running,
+       sum(rows_appended) AS rows_appended, min(started_at) AS started_at,
+       CASE WHEN count(*) FILTER (WHERE ended_at IS NULL) > 0 THEN NULL ELSE max(ended_at) END AS ended_at
+FROM ingest_log GROUP BY run_id
+"""
+
+LOAD_RECONCILIATION_SQL = """
+WITH t AS (
+  SELECT 'crm_contact_hist' AS target_table, load_attempt_id, count(*) AS n,
+         count(DISTINCT src_batch) AS nb, min(src_batch) AS b
+  FROM contact_history GROUP BY load_attempt_id
+  UNION ALL
+  SELECT 'ins_profile', load_attempt_id, count(*), count(DISTINCT src_batch), min(src_batch)
+  FROM insurance_profiles GROUP BY load_attempt_id)
+SELECT l.attempt_id, l.batch, l.target_table, l.rows_appended, coalesce(t.n, 0) AS rows_in_target,
+       CASE WHEN t.n IS NULL THEN true ELSE (t.nb = 1 AND t.b = l.batch) END AS batch_matches,
+       CASE WHEN l.rows_appended IS NULL THEN NULL ELSE l.rows_appended = coalesce(t.n, 0) END AS counts_match
+FROM ingest_log l
+LEFT JOIN t ON t.target_table = l.target_table AND t.load_attempt_id = l.attempt_id
+WHERE l.status = 'SUCCEEDED' AND l.target_table IN ('crm_contact_hist', 'ins_profile')
+"""
+
+TARGET_DUPLICATE_LOADS_SQL = """
+SELECT src_batch, count(DISTINCT load_attempt_id) AS loads, count(*) AS rows,
+       min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at
+FROM contact_history GROUP BY src_batch HAVING count(DISTINCT load_attempt_id) >= 2
+"""
+
+REQUIRED_FIELD_VIOLATIONS_SQL = """
+SELECT src_batch, count(*) AS rows,
+       count(*) FILTER (WHERE customer_key IS NULL) AS null_customer_key,
+       count(*) FILTER (WHERE treatment_key IS NULL) AS null_treatment_key,
+       count(*) FILTER (WHERE customer_key IS NULL AND treatment_key IS NULL) AS null_both
+FROM contact_history GROUP BY src_batch
+HAVING count(*) FILTER (WHERE customer_key IS NULL OR treatment_key IS NULL) > 0
+"""
+
+INGEST_LATENCY_SQL = """
+SELECT l.attempt_id, l.batch, f.first_landed_at, l.started_at,
+       CAST(floor((epoch_us(l.started_at) - epoch_us(f.first_landed_at)) / 60000000.0) AS BIGINT) AS wait_minutes
+FROM ingest_log l
+JOIN (SELECT batch, min(landed_at) AS first_landed_at FROM landed_lines GROUP BY batch) f USING (batch)
+WHERE l.status = 'SUCCEEDED'
+"""

@@ -1,4 +1,19 @@
 """DuckDB statements stating what some jobs return, over the input tables registered
-as views under their names.  Tests compare each job with its statement."""
+as views under their names.  Each statement lives beside the code of its job; this
+module only names them by job."""
 
-ORACLE_SQL: dict[str, str] = {}
+from feedforge.functions.draws import QUOTED_CELL_CODE_SQL
+from feedforge.operators.ingest import (INGEST_LATENCY_SQL, INGEST_RUN_SUMMARY_SQL, LOAD_RECONCILIATION_SQL,
+                                        REQUIRED_FIELD_VIOLATIONS_SQL, TARGET_DUPLICATE_LOADS_SQL)
+from feedforge.sources.landed import BATCH_INVENTORY_SQL, CURRENT_COPIES_SQL
+
+ORACLE_SQL: dict[str, str] = {
+    "quote_token": QUOTED_CELL_CODE_SQL,
+    "redelivered_file_dedup": CURRENT_COPIES_SQL,
+    "batch_inventory": BATCH_INVENTORY_SQL,
+    "ingest_run_summary": INGEST_RUN_SUMMARY_SQL,
+    "load_reconciliation": LOAD_RECONCILIATION_SQL,
+    "target_duplicate_loads": TARGET_DUPLICATE_LOADS_SQL,
+    "required_field_violations": REQUIRED_FIELD_VIOLATIONS_SQL,
+    "ingest_latency": INGEST_LATENCY_SQL,
+}

@@ -98,3 +98,34 @@ def landing_lag_quantiles(landed: DataFrame, accuracy: int = 10000) -> DataFrame
     q = F.percentile_approx(lag, [0.5, 0.95], accuracy)
     return (per_file.groupBy("stem").agg(F.count("*").alias("files"), q.alias("q"))
             .select("stem", "files", F.col("q")[0].alias("p50_minutes"), F.col("q")[1].alias("p95_minutes")))
+
+
+# Reference statements (DuckDB, input tables registered as views) for tests.
+
+CURRENT_COPIES_SQL = """
+WITH per_file AS (
+  SELECT batch, file, max(landed_at) AS current_landed_at, count(DISTINCT landed_at) AS copies
+  FROM landed_lines GROUP BY batch, file)
+SELECT DISTINCT l.batch, l.file, l.line_no, l.line, l.landed_at, p.copies
+FROM landed_lines l
+JOIN per_file p ON l.batch = p.batch AND l.file = p.file AND l.landed_at = p.current_landed_at
+"""
+
+BATCH_INVENTORY_SQL = """
+WITH per_file AS (
+  SELECT batch, file, max(landed_at) AS current_landed_at, count(DISTINCT landed_at) AS copies
+  FROM landed_lines GROUP BY batch, file),
+current_rows AS (
+  SELECT l.batch, count(DISTINCT (l.file, l.line_no)) AS current_rows
+  FROM landed_lines l
+  JOIN per_file p ON l.batch = p.batch AND l.file = p.file AND l.landed_at = p.current_landed_at
+  GROUP BY l.batch)
+SELECT b.batch, f.files, f.deliveries, b.rows, coalesce(c.current_rows, 0) AS current_rows,
+       f.redelivered_files, b.first_landed_at, b.last_landed_at
+FROM (SELECT batch, count(*) AS rows, min(landed_at) AS first_landed_at, max(landed_at) AS last_landed_at
+      FROM landed_lines GROUP BY batch) b
+JOIN (SELECT batch, count(*) AS files, sum(copies) AS deliveries,
+             count(*) FILTER (WHERE copies > 1) AS redelivered_files
+      FROM per_file GROUP BY batch) f USING (batch)
+LEFT JOIN current_rows c USING (batch)
+"""
