@@ -48,11 +48,15 @@ def with_feed(landed: DataFrame, files: DataFrame, how: str = "inner") -> DataFr
 
 
 def tokenized(lines: DataFrame) -> DataFrame:
-    """Add ``stripped`` and the split ``tokens``, ``quoted``, ``unclosed`` (needs ``delimiter``)."""
+    """Add ``stripped`` and the split ``tokens``, ``quoted``, ``unclosed`` (needs ``delimiter``).
+
+    The split is produced by a one-row generator (``inline``): the optimizer cannot
+    push filters on its output below it, so the fold runs once per line instead of
+    once more inside every join condition or filter that mentions its result.
+    """
     df = lines.withColumn("stripped", T.strip_line(F.col("line")))
     t = T.tokenize(F.col("stripped"), F.col("delimiter"))
-    return df.withColumn("_t", t).select("*", F.col("_t.tokens").alias("tokens"), F.col("_t.quoted").alias("quoted"),
-                                         F.col("_t.unclosed").alias("unclosed")).drop("_t")
+    return df.select("*", F.inline(F.array(t)))
 
 
 def tokenize_lines(landed: DataFrame, files: DataFrame) -> DataFrame:

@@ -43,8 +43,9 @@ def current_copies(landed: DataFrame) -> DataFrame:
     cur = (landed.join(latest, ["batch", "file"])
            .where(F.col("landed_at") == F.col("current_landed_at"))
            .drop("current_landed_at"))
-    # Rows equal in batch, file, landed_at and line_no are copies of one row.
-    return cur.dropDuplicates(["batch", "file", "line_no"])
+    # Rows equal in batch, file, landed_at and line_no are copies of one row, so a
+    # plain distinct (a hash aggregate on all columns) removes the repeats.
+    return cur.distinct()
 
 
 def redelivered_file_dedup(landed: DataFrame) -> DataFrame:
