@@ -42,8 +42,10 @@ def render_slots(slots: DataFrame, strategies: Mapping[str, S.Strategy] | None =
     """Add ``kind``, ``tokens``, ``n_tokens`` and ``line`` to slot rows.
 
     ``slots`` needs ``row_id``, ``stream``, ``seed``, ``k``, ``kinds``, ``fields`` and
-    ``delimiter``; ``width`` (the field-list lengths present, when known) enables the
-    compiled form of the built-in strategies.
+    ``delimiter``.  By default the strategies run as ``transform`` lambdas, which
+    plan and start at once; passing ``width`` (the field-list lengths present, see
+    ``plan_width``) selects the unrolled, compiled form, which pays a compile cost
+    per executor and only wins on long runs.
     """
     strat = dict(strategies) if strategies is not None else dict(S.BUILTIN)
     row_id, seed, stream = F.col("row_id"), F.col("seed"), F.col("stream")
@@ -146,7 +148,7 @@ def generate_dataset(files: DataFrame, path: str, n: int, valid_pct: float = 100
     desc = Desc.valid_descriptors(files).where(F.col("path") == path)
     m = whole_blocks(n) if whole_blocks_count else n
     plan = dataset_plan(desc, m, valid_pct, kinds, seed, run_ts, block)
-    out = render_slots(mix.expand_slots(plan), strat, block, plan_width(plan)).select(
+    out = render_slots(mix.expand_slots(plan), strat, block).select(
         "batch", "row_id", "kind", "n_tokens", "line")
     if out_dir is not None:
         write_batches(out, out_dir)
@@ -178,7 +180,7 @@ def generate_catalog(files: DataFrame, arguments: Sequence[str], n: int, valid_p
     desc = Desc.valid_descriptors(files).join(paths, "path")
     m = whole_blocks(n) if whole_blocks_count else n
     plan = dataset_plan(desc, m, valid_pct, kinds, seed, run_ts, block)
-    out = render_slots(mix.expand_slots(plan), strat, block, plan_width(plan)).select("batch", "row_id", "kind", "line")
+    out = render_slots(mix.expand_slots(plan), strat, block).select("batch", "row_id", "kind", "line")
     if out_dir is not None:
         write_batches(out, out_dir)
     return out
@@ -207,7 +209,7 @@ def generate_for_keys(rows: DataFrame, key: str, descriptor: DataFrame, valid_pc
         "row_id", F.lit(spec["stream"]).alias("stream"), F.lit(spec["seed"]).alias("seed"),
         F.lit(spec["k"]).alias("k"), F.array(*[F.lit(x) for x in spec["kinds"]]).cast("array<string>").alias("kinds"),
         lit_fields.alias("fields"), F.lit(spec["delimiter"]).alias("delimiter"))
-    return render_slots(slots, strat, block, [len(spec["fields"])]).select(F.col("row_id").alias(key), "kind", "line")
+    return render_slots(slots, strat, block).select(F.col("row_id").alias(key), "kind", "line")
 
 
 def kind_rows(descriptors: DataFrame, n: int, kind: str, seed: int = DEFAULT_SEED,
@@ -218,7 +220,7 @@ def kind_rows(descriptors: DataFrame, n: int, kind: str, seed: int = DEFAULT_SEE
                               F.lit(int(seed)).cast("bigint").alias("seed"), F.lit(int(n)).cast("bigint").alias("n"),
                               "fields", "delimiter")
     slots = mix.expand_slots(plan).withColumn("_kind", F.lit(kind))
-    out = S.add_tokens(slots, F.col("_kind"), {kind: strat[kind]}, plan_width(plan), F.col("seed"), F.col("stream"),
+    out = S.add_tokens(slots, F.col("_kind"), {kind: strat[kind]}, None, F.col("seed"), F.col("stream"),
                        F.col("row_id"))
     return out.select(F.col("stream").alias("name_file"), "row_id", "tokens", "fields")
 
@@ -299,7 +301,7 @@ def replay_requests(requests: DataFrame, files: DataFrame, out_dir: str) -> Data
     winner = plan.groupBy("out_key", "batch").agg(
         F.max_by("request_id", F.struct("submitted_at", "request_id")).alias("request_id"))
     write_plan = plan.join(winner, ["out_key", "batch", "request_id"])
-    lines = render_slots(mix.expand_slots(write_plan, key_cols=("out_key", "batch")), width=plan_width(write_plan))
+    lines = render_slots(mix.expand_slots(write_plan, key_cols=("out_key", "batch")))
     write_batches(lines.select("out_key", "batch", "line"), out_dir, extra_partitions=("out_key",))
     per = plan.groupBy("request_id").agg(
         F.count_distinct("batch").cast("int").alias("n_batches"), F.sum("n").cast("bigint").alias("n_lines"),

@@ -28,8 +28,13 @@ def expand_slots(plan: DataFrame, n_col: str = "n", key_cols=("batch",)) -> Data
     n = F.col(n_col).cast("bigint")
     checked = plan.withColumn(n_col, F.when(n < 0, F.raise_error(F.concat(
         F.lit("row count must not be negative, got "), n.cast("string")))).otherwise(n))
-    total = checked.agg(F.sum(n_col)).first()[0] or 0
-    parts = max(1, min(MAX_PARTITIONS, math.ceil(total / ROWS_PER_PARTITION)))
+    stats = checked.agg(F.sum(n_col).alias("rows"),
+                        F.sum(F.ceil(F.col(n_col) / CHUNK)).alias("chunks")).first()
+    total, n_chunks = stats["rows"] or 0, stats["chunks"] or 0
+    # At least one task per core, at most one per chunk, about ROWS_PER_PARTITION rows each.
+    parallelism = plan.sparkSession.sparkContext.defaultParallelism
+    parts = max(math.ceil(total / ROWS_PER_PARTITION), parallelism)
+    parts = max(1, min(MAX_PARTITIONS, parts, n_chunks))
     chunks = (checked.where(F.col(n_col) > 0)
               .withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"),
                                                           F.ceil(F.col(n_col) / CHUNK).cast("bigint") - 1))))

@@ -129,11 +129,12 @@ def drop_last(cs: Column) -> Column:
 
 # ---------------------------------------------------------------- unrolled form
 #
-# Lambdas inside ``transform`` run interpreted.  When the widest descriptor of a plan
-# is known (it comes from the small plan table), the built-in strategies are unrolled
-# by field position instead: each position's hash, words and tokens become flat
-# columns that whole-stage code generation compiles.  Positions past a row's field
-# count stay null and are sliced off.
+# Lambdas inside ``transform`` run interpreted.  As an option for long generation
+# runs, the built-in strategies can be unrolled by field position instead: each
+# position's hash, words and tokens become flat columns that code generation
+# compiles.  Positions past a row's field count stay null and are sliced off.  The
+# compiled form is only slightly faster per row and costs a sizeable compile per
+# executor, so it is opt-in.
 
 MAX_UNROLLED_FIELDS = 128
 

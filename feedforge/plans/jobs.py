@@ -247,7 +247,7 @@ def _all_fault_plans(valid, n, configs, seed=SEED):
 def fault_share_check(spark, tables_dir, n: int = 100000, seed: int = SEED):
     valid = _valid(spark, tables_dir)
     plan = _all_fault_plans(valid, n, [list(R.FAULT_KINDS), ["null_fault", "wrong_type"]], seed)
-    rows = G.render_slots(mix.expand_slots(plan, key_cols=("batch", "faults")), width=G.plan_width(plan))
+    rows = G.render_slots(mix.expand_slots(plan, key_cols=("batch", "faults")))
     return (rows.groupBy(F.col("stream").alias("name_file"), "faults", "kind").agg(F.count("*").alias("rows"))
             .withColumn("share", F.col("rows") / F.lit(float(n))))
 
@@ -274,7 +274,7 @@ def fault_detection_matrix(spark, tables_dir, seed: int = SEED):
     faulty = G.dataset_plan(valid, 10000, 0.0, list(R.FAULT_KINDS), seed, RUN_TS)
     clean = G.dataset_plan(valid, 1000, 100.0, list(R.FAULT_KINDS), seed, RUN_TS)
     plan = faulty.unionByName(clean)
-    rows = G.render_slots(mix.expand_slots(plan), width=G.plan_width(plan))
+    rows = G.render_slots(mix.expand_slots(plan))
     feed = P.feed_catalog(_files(spark, tables_dir)).select(
         F.col("stem").alias("stream"), "n_fields", "header_text").withColumn("header", F.lit(None).cast("int"))
     lines = rows.select("batch", "stream", "kind", "line", "fields", "delimiter",
