@@ -1,10 +1,9 @@
 """Token rules for delimited lines: stripping, quote-aware splitting and token classes.
 
-Splitting is a left fold (``aggregate``) over the pieces of ``split(line, delim)``:
-a piece that opens a double quote is glued to the following pieces, delimiter
-included, until a piece ends with the closing quote.  This matches scanning the line
-left to right, where a quoted token runs to the next quote followed by the delimiter
-or the end of the line.  Everything stays a JVM expression.
+Splitting scans the line left to right: a token starting with a double quote runs to
+the next quote followed by the delimiter or the end of the line, any other token runs
+to the next delimiter.  The scan is written as regular expressions evaluated in the
+JVM, so no row leaves it.
 """
 
 from __future__ import annotations
@@ -32,50 +31,36 @@ def delimiter_regex(delim: Column) -> Column:
     return F.concat(F.lit("\\Q"), delim, F.lit("\\E"))
 
 
+def _token_regex(d: Column) -> Column:
+    """One token: a quoted token running to the first quote followed by the delimiter
+    or the end, or an unquoted token (not starting with a quote) up to the delimiter.
+    Written as unrolled loops with possessive quantifiers: no backtracking, and the
+    regex engine iterates instead of recursing, so values of any length are safe."""
+    return F.concat(F.lit('("[^"]*+(?:"(?!'), d, F.lit(r'|\z)[^"]*+)*+"(?='), d, F.lit(r'|\z)|(?!")(?:(?!'), d,
+                    F.lit(').)*+)'))
+
+
 def tokenize(line: Column, delim: Column) -> Column:
     """Quote-aware split of an already stripped line.
 
     Returns ``struct<tokens: array<string>, quoted: array<boolean>, unclosed: boolean>``.
     Quoted tokens lose their quotes; an empty token is null; an unclosed quote gives
     null ``tokens`` and ``quoted`` and ``unclosed`` true.
+
+    One ``regexp_extract_all`` pass finds each token with the delimiter that ends it;
+    a match may only start at the beginning of the line or right after a delimiter.
+    The line is fully split exactly when the raw tokens joined by the delimiter give
+    back the line; otherwise a quote never closed and the scan skipped text.
     """
-    pieces = F.split(line, delimiter_regex(delim), -1)
-    init = F.struct(
-        F.array().cast("array<string>").alias("t"),
-        F.array().cast("array<boolean>").alias("q"),
-        F.lit(None).cast("string").alias("o"),
-    )
-
-    def step(acc, p):
-        t, q, o = acc["t"], acc["q"], acc["o"]
-        n = F.length(p)
-        opens = F.startswith(p, F.lit('"'))
-        closes = F.endswith(p, F.lit('"'))
-        inner = F.substring(p, F.lit(2), n - 2)
-        return (
-            F.when(o.isNull() & opens & (n >= 2) & closes,
-                   F.struct(F.array_append(t, inner).alias("t"), F.array_append(q, F.lit(True)).alias("q"),
-                            F.lit(None).cast("string").alias("o")))
-            .when(o.isNull() & opens,
-                  F.struct(t.alias("t"), q.alias("q"), F.substring(p, F.lit(2), n).alias("o")))
-            .when(o.isNull(),
-                  F.struct(F.array_append(t, F.nullif(p, F.lit(""))).alias("t"),
-                           F.array_append(q, F.lit(False)).alias("q"), F.lit(None).cast("string").alias("o")))
-            .when(closes,
-                  F.struct(F.array_append(t, F.concat(o, delim, F.substring(p, F.lit(1), n - 1))).alias("t"),
-                           F.array_append(q, F.lit(True)).alias("q"), F.lit(None).cast("string").alias("o")))
-            .otherwise(F.struct(t.alias("t"), q.alias("q"), F.concat(o, delim, p).alias("o")))
-        )
-
-    def finish(acc):
-        open_ = acc["o"].isNotNull()
-        return F.struct(
-            F.when(~open_, acc["t"]).alias("tokens"),
-            F.when(~open_, acc["q"]).alias("quoted"),
-            open_.alias("unclosed"),
-        )
-
-    return F.aggregate(pieces, init, step, finish)
+    d = delimiter_regex(delim)
+    each = F.concat(F.lit("(?s)(?:(?<="), d, F.lit(")|^)"), _token_regex(d), F.lit("(?:"), d, F.lit(r"|\z)"))
+    raw = F.call_function("regexp_extract_all", line, each, F.lit(1))
+    closed = F.call_function("array_join", raw, delim) == line
+    tokens = F.transform(raw, lambda t: F.when(F.startswith(t, F.lit('"')), F.substring(t, F.lit(2), F.length(t) - 2))
+                         .otherwise(F.nullif(t, F.lit(""))))
+    quoted = F.transform(raw, lambda t: F.startswith(t, F.lit('"')))
+    return F.struct(F.when(closed, tokens).alias("tokens"), F.when(closed, quoted).alias("quoted"),
+                    (~closed).alias("unclosed"))
 
 
 def is_int_token(tok: Column, quoted: Column) -> Column:

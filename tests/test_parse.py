@@ -27,6 +27,17 @@ def test_tokenize_quotes_and_nulls(spark):
     assert got[6] == (['ab"c', "q"], [False, True], False)
 
 
+def test_tokenize_leading_empty_and_long_values(spark):
+    assert split(spark, [",b", ",", "a,"])[0:3] == [([None, "b"], [False, False], False),
+                                                    ([None, None], [False, False], False),
+                                                    (["a", None], [False, False], False)]
+    long = "x" * 100000
+    got = split(spark, [f'"{long}",b', "a," * 30000 + "z", f'"a{long}'])
+    assert [len(t or "") for t in got[0][0]] == [100000, 1]
+    assert len(got[1][0]) == 30001
+    assert got[2] == (None, None, True)
+
+
 def test_tokenize_multichar_and_tab(spark):
     assert split(spark, ['"a"|"||b||'], "||")[0] == (['a"|', "b", None], [True, False, False], False)
     assert split(spark, ["1\t\"x\ty\"\t"], "\t")[0] == (["1", "x\ty", None], [False, True, False], False)
