@@ -234,16 +234,20 @@ def target_lineage_orphans(contact: DataFrame, profiles: DataFrame, log: DataFra
 
 
 def load_reconciliation(log: DataFrame, contact: DataFrame, profiles: DataFrame) -> DataFrame:
-    per = (contact.groupBy("load_attempt_id").agg(F.count("*").alias("n"),
-                                                  F.collect_set("src_batch").alias("batches"))
-           .withColumn("target", F.lit(CONTACT_TABLE))
-           .unionByName(profiles.groupBy("load_attempt_id").agg(F.count("*").alias("n"),
-                                                                F.collect_set("src_batch").alias("batches"))
-                        .withColumn("target", F.lit(PROFILE_TABLE))))
+    def per_attempt(t, name):
+        # a distinct count and the smallest name say whether all rows share one batch,
+        # with bounded state per attempt
+        return (t.groupBy("load_attempt_id").agg(F.count("*").alias("n"),
+                                                 F.count_distinct("src_batch").alias("n_batches"),
+                                                 F.min("src_batch").alias("one_batch"))
+                .withColumn("target", F.lit(name)))
+
+    per = per_attempt(contact, CONTACT_TABLE).unionByName(per_attempt(profiles, PROFILE_TABLE))
     ok = log.where((F.col("status") == "SUCCEEDED") & F.col("target_table").isin(CONTACT_TABLE, PROFILE_TABLE))
     j = ok.join(per, (ok["attempt_id"] == per["load_attempt_id"]) & (ok["target_table"] == per["target"]), "left")
     in_target = F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
-    matches = F.coalesce(F.forall(F.col("batches"), lambda b: b == F.col("batch")), F.lit(True))
+    matches = F.when(F.col("n").isNull(), F.lit(True)).otherwise(
+        (F.col("n_batches") == 1) & (F.col("one_batch") == F.col("batch")))
     return j.select("attempt_id", "batch", "target_table", "rows_appended", in_target.alias("rows_in_target"),
                     matches.alias("batch_matches"),
                     F.when(F.col("rows_appended").isNotNull(), F.col("rows_appended") == in_target).alias("counts_match"))
