@@ -291,13 +291,17 @@ def replay_requests(requests: DataFrame, files: DataFrame, out_dir: str) -> Data
     from feedforge.sources import requests as R
     from feedforge.sources.batches import write_batches
 
-    req = R.validate_requests(requests, files)
+    # The verdicts and the per-batch plan feed several actions (sizing, writing,
+    # counting); a reliable checkpoint in the shared checkpoint folder computes each
+    # once and cuts their lineage.
+    req = R.validate_requests(requests, files).select("request_id", "reason").checkpoint()
     plan = (R.accepted_outputs(requests, files)
             .select("request_id", "path", "batch", "submitted_at",
                     F.regexp_replace("out_dir", "/+$", "").alias("out_key"),
                     F.col("name_file").alias("stream"),
                     F.coalesce(F.col("draw_key"), F.col("request_id")).alias("seed"),
-                    mix.whole_blocks_count(F.col("row_count")).alias("n"), "k", "kinds", "fields", "delimiter"))
+                    mix.whole_blocks_count(F.col("row_count")).alias("n"), "k", "kinds", "fields", "delimiter")
+            .checkpoint())
     winner = plan.groupBy("out_key", "batch").agg(
         F.max_by("request_id", F.struct("submitted_at", "request_id")).alias("request_id"))
     write_plan = plan.join(winner, ["out_key", "batch", "request_id"])
@@ -306,7 +310,7 @@ def replay_requests(requests: DataFrame, files: DataFrame, out_dir: str) -> Data
     per = plan.groupBy("request_id").agg(
         F.count_distinct("batch").cast("int").alias("n_batches"), F.sum("n").cast("bigint").alias("n_lines"),
         F.sum((F.col("n") / 10 * (10 - F.col("k"))).cast("bigint")).alias("n_valid"))
-    return (req.select("request_id", "reason").join(per, "request_id", "left")
+    return (req.join(per, "request_id", "left")
             .select("request_id", F.when(F.col("reason").isNull(), "ok").otherwise("rejected").alias("status"),
                     "reason", F.coalesce("n_batches", F.lit(0)).cast("int").alias("n_batches"),
                     F.coalesce("n_lines", F.lit(0)).cast("bigint").alias("n_lines"),
