@@ -64,7 +64,9 @@ def batch_inventory(landed: DataFrame) -> DataFrame:
         F.count(F.when(F.col("copies") > 1, 1)).alias("redelivered_files"))
     rows = landed.groupBy("batch").agg(F.count("*").alias("rows"), F.min("landed_at").alias("first_landed_at"),
                                        F.max("landed_at").alias("last_landed_at"))
-    current = current_copies(landed).groupBy("batch").agg(F.count("*").alias("current_rows"))
+    # Counting current rows needs the keys only: the line text is never read.
+    keys = landed.select("batch", "file", "line_no", "landed_at")
+    current = current_copies(keys).groupBy("batch").agg(F.count("*").alias("current_rows"))
     return (rows.join(files, "batch").join(current, "batch", "left")
             .select("batch", "files", F.col("deliveries").cast("bigint").alias("deliveries"), "rows",
                     F.coalesce("current_rows", F.lit(0)).cast("bigint").alias("current_rows"),

@@ -12,6 +12,7 @@ B2 = "feed001.dat.90.0-10.0.202406160930"
 
 @pytest.fixture()
 def landed(spark):
+    # made-up landed lines, some deliberately corrupt
     t1, t2 = dt.datetime(2024, 6, 15, 8, 0), dt.datetime(2024, 6, 16, 8, 0)
     good = '0.5,0.25,,"2024-01-01","x","",",c"'
     rows = [(B1, "p0", 1, good, t1), (B1, "p0", 2, "0.1,falsename", t1),

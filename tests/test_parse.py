@@ -60,6 +60,7 @@ def test_token_classes(spark):
 
 @pytest.fixture()
 def landed(spark):
+    # made-up landed lines: redelivered copies, a corrupt quote and malformed batch names
     t1, t2 = dt.datetime(2024, 6, 15, 8, 0), dt.datetime(2024, 6, 16, 8, 0)
     b = "feed001.dat.80.0-20.0.202406150930"
     rows = [

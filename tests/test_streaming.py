@@ -13,6 +13,7 @@ GOOD = '0.5,0.25,,"a","b","",",c"'
 
 
 def landed_rows():
+    # made-up landed lines, some deliberately corrupt
     d1, d2, d3 = dt.datetime(2024, 6, 15, 8), dt.datetime(2024, 6, 16, 8), dt.datetime(2024, 6, 17, 8)
     return [
         (B1, "p0", 1, GOOD, d1), (B1, "p0", 2, GOOD, d1), (B1, "p0", 3, GOOD, d1),
