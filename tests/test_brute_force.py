@@ -134,3 +134,52 @@ def test_batch_name_parse_matches_re(spark, data_root, folder):
         if ok:
             assert (r["stem"], r["valid_pct"], r["fault_pct"], r["name_minute"]) == (
                 m.group(1), float(m.group(2)), float(m.group(3)), minute)
+
+
+def letter(tok, q):
+    if tok is None:
+        return "E"
+    if q:
+        return "S"
+    if tok == "falsename":
+        return "X"
+    if re.fullmatch(r"-?[0-9]+", tok) and -2 ** 31 <= int(tok) < 2 ** 31:
+        return "I"
+    if re.fullmatch(r"-?[0-9]+(\.[0-9]+)?([eE]-?[0-9]+)?", tok):
+        return "D"
+    return "O"
+
+
+def shape_class(letters, fields):
+    exp = ["D" if f["hive_type"] == "double" else "I" if f["hive_type"] == "int" else "S" for f in fields]
+    n = len(fields)
+    if letters == exp:
+        return "valid_shape"
+    if len(letters) == 2 * n and letters[1::2] == ["X"] * n and letters[0::2] == exp:
+        return "extra_columns_shape"
+    if len(letters) == n and all(x != "E" and x != e for x, e in zip(letters, exp)):
+        return "wrong_type_shape"
+    if len(letters) == n and "E" in letters and all(
+            x == "E" or x == ("D" if f["nullable"] else "S") for x, f in zip(letters, fields)):
+        return "null_fault_shape"
+    return "other"
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_line_shapes_match_python(spark, data_root, folder):
+    from feedforge.operators import profile as Prof
+    from feedforge.operators.parse import with_feed
+
+    d = os.path.join(data_root, folder)
+    files = jobs._files(spark, d)
+    cur = L.current_copies(table(spark, d, "landed_lines"))
+    lines = {(r["batch"], r["file"], r["line_no"]): r for r in with_feed(cur, files).collect()}
+    got = Prof.line_shape_profile(table(spark, d, "landed_lines"), files).collect()
+    assert got
+    for g in got:
+        r = lines[(g["batch"], g["file"], g["line_no"])]
+        toks, quoted, unclosed = scan_tokens(strip(r["line"]), r["delimiter"])
+        assert not unclosed
+        letters = [letter(t, q) for t, q in zip(toks, quoted)]
+        assert g["shape"] == "".join(letters)
+        assert g["shape_class"] == shape_class(letters, r["fields"]), r["line"]
