@@ -183,3 +183,48 @@ def test_line_shapes_match_python(spark, data_root, folder):
         letters = [letter(t, q) for t, q in zip(toks, quoted)]
         assert g["shape"] == "".join(letters)
         assert g["shape_class"] == shape_class(letters, r["fields"]), r["line"]
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_inferred_schema_matches_python(spark, data_root, folder):
+    from collections import Counter, defaultdict
+
+    from feedforge.operators import profile as Prof
+    from feedforge.operators.parse import feed_catalog
+
+    d = os.path.join(data_root, folder)
+    files = jobs._files(spark, d)
+    feeds = {r["stem"]: r for r in feed_catalog(files).collect()}
+    cur = L.with_name_parts(L.current_copies(table(spark, d, "landed_lines"))).where("well_formed").collect()
+    per_stem = defaultdict(list)
+    for r in cur:
+        feed = feeds.get(r["stem"])
+        delim = feed["delimiter"] if feed else ","
+        s = strip(r["line"])
+        if s == "":
+            continue
+        if feed and r["line_no"] == 1 and feed["header"] == 1 and s == feed["header_text"]:
+            continue
+        toks, quoted, unclosed = scan_tokens(s, delim)
+        if not unclosed:
+            per_stem[r["stem"]].append(list(zip(toks, quoted)))
+    expected = {}
+    for stem, rows in per_stem.items():
+        counts = Counter(len(x) for x in rows)
+        n = min(counts, key=lambda k: (-counts[k], k))
+        used = [x for x in rows if len(x) == n]
+        for pos in range(n):
+            col = [x[pos] for x in used]
+            vals = [letter(t, q) for t, q in col if t is not None]
+            if not vals:
+                t = "string"
+            elif all(v == "I" for v in vals):
+                t = "int"
+            elif all(v in ("I", "D") for v in vals):
+                t = "double"
+            else:
+                t = "string"
+            expected[(stem, pos)] = (n, t, any(tok is None for tok, _ in col), len(used))
+    got = {(r["stem"], r["pos"]): (r["n_fields"], r["hive_type"], r["nullable"], r["lines"])
+           for r in Prof.infer_line_schema(table(spark, d, "landed_lines"), files).collect()}
+    assert got == expected
