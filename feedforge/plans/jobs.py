@@ -53,24 +53,28 @@ def random_string(spark: SparkSession, tables_dir: str, seed: int = SEED) -> Dat
 
 
 def random_double(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
+    """Two-decimal number in [0, 1] per order key, rounded half up, with its printed token."""
     h = D.cell_hash(seed, "orders", F.col("o_orderkey"), 0, "v")
     return table(spark, tables_dir, "orders").select("o_orderkey", D.double_value(h).alias("value"),
                                                      D.double_token(h).alias("token"))
 
 
 def random_int(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
+    """Uniform signed 32-bit integer per order key, with its decimal token."""
     h = D.cell_hash(seed, "orders", F.col("o_orderkey"), 0, "v")
     return table(spark, tables_dir, "orders").select("o_orderkey", D.int_value(h).alias("value"),
                                                      D.int_token(h).alias("token"))
 
 
 def random_null(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
+    """Each order's total price, or null on a fair coin that ignores the value."""
     h = D.cell_hash(seed, "orders", F.col("o_orderkey"), 0, "v")
     return table(spark, tables_dir, "orders").select("o_orderkey", D.random_null(F.col("o_totalprice"), h)
                                                      .cast("double").alias("value"))
 
 
 def quote_token(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each contact row's cell code wrapped in double quotes, unescaped; null stays null."""
     return table(spark, tables_dir, "contact_history").select("cell_code", D.quote_token(F.col("cell_code"))
                                                               .alias("token"))
 
@@ -87,35 +91,43 @@ def delimited_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def descriptor_scan(spark, tables_dir):
+    """Every descriptor file parsed into its top-level settings and its first failing check."""
     return Desc.descriptor_scan(_files(spark, tables_dir))
 
 
 def descriptor_multi_scan(spark, tables_dir):
+    """Descriptor files reached by each distinct request argument (files, or folders one level deep)."""
     args = R.request_arguments(_requests(spark, tables_dir)).select("arg")
     return Desc.resolve_arguments(args, _files(spark, tables_dir))
 
 
 def field_catalog(spark, tables_dir):
+    """Ordered (name, type, nullable, pivot) records of each parseable descriptor."""
     return Desc.field_catalog(_files(spark, tables_dir))
 
 
 def descriptor_options(spark, tables_dir):
+    """Delimiter, quote setting, header flag and output stem of each parseable descriptor."""
     return Desc.descriptor_options(_files(spark, tables_dir))
 
 
 def descriptor_validation(spark, tables_dir):
+    """Pass or fail per descriptor file, failing stems declared twice."""
     return Desc.descriptor_validation(_files(spark, tables_dir))
 
 
 def duplicate_name_files(spark, tables_dir):
+    """Output stems declared by more than one descriptor file."""
     return Desc.duplicate_name_files(_files(spark, tables_dir))
 
 
 def descriptor_to_ddl(spark, tables_dir):
+    """Typed schema text (`name` TYPE [NOT NULL], ...) of each parseable descriptor."""
     return Desc.descriptor_to_ddl(_files(spark, tables_dir))
 
 
 def descriptor_summary(spark, tables_dir):
+    """Field counts by type, required and pivot fields, and declared-count agreement."""
     return Desc.descriptor_summary(_files(spark, tables_dir))
 
 
@@ -123,22 +135,27 @@ def descriptor_summary(spark, tables_dir):
 
 
 def fault_select(spark, tables_dir):
+    """Allowed fault kinds of each request, old spellings accepted, unknown names rejected."""
     return R.fault_select(_requests(spark, tables_dir))
 
 
 def request_validation(spark, tables_dir):
+    """Verdict per request with its parsed count, share and fault kinds."""
     return R.request_validation(_requests(spark, tables_dir), _files(spark, tables_dir))
 
 
 def batch_name(spark, tables_dir):
+    """Name of every batch an accepted request will write, per reached descriptor."""
     return R.batch_names(_requests(spark, tables_dir), _files(spark, tables_dir))
 
 
 def request_row_plan(spark, tables_dir):
+    """Rows, valid and faulty rows per accepted request and descriptor, exact and in whole blocks."""
     return R.request_row_plan(_requests(spark, tables_dir), _files(spark, tables_dir))
 
 
 def batch_name_collisions(spark, tables_dir):
+    """Batch names two request outputs would share, with the request whose write survives."""
     return R.batch_name_collisions(_requests(spark, tables_dir), _files(spark, tables_dir))
 
 
@@ -154,12 +171,14 @@ def row_source(spark, tables_dir, whole_blocks: bool = False):
 
 
 def quality_mix(spark, tables_dir, block: int = 10):
+    """Which slots of each request's batch are faulty: the last k of every block."""
     s = _request_slots(spark, tables_dir)
     k = R.faulty_per_block(F.col("valid_pct"), block)
     return s.select("request_id", "row_id", mix.is_faulty(F.col("row_id"), k, block).alias("is_faulty"))
 
 
 def fault_assign(spark, tables_dir):
+    """The fault kind of every slot, drawn uniformly from the request's allowed kinds."""
     s = _request_slots(spark, tables_dir).where(F.col("fault_error").isNull())
     seed = F.coalesce(F.col("draw_key"), F.col("request_id"))
     kind = mix.assign_kind(F.col("row_id"), F.col("k"), F.col("kinds"), seed, F.lit("request"))
@@ -174,18 +193,22 @@ def _valid(spark, tables_dir):
 
 
 def valid_rows(spark, tables_dir, n: int = 1000, seed: int = SEED):
+    """Valid tokens for 1000 rows of every valid descriptor."""
     return G.kind_rows(_valid(spark, tables_dir), n, "valid", seed).drop("fields")
 
 
 def wrong_type_rows(spark, tables_dir, n: int = 1000, seed: int = SEED):
+    """Wrong-typed tokens for 1000 rows of every valid descriptor."""
     return G.kind_rows(_valid(spark, tables_dir), n, "wrong_type", seed).drop("fields")
 
 
 def extra_column_rows(spark, tables_dir, n: int = 1000, seed: int = SEED):
+    """Valid tokens each followed by the extra literal column, 1000 rows per descriptor."""
     return G.kind_rows(_valid(spark, tables_dir), n, "extra_columns", seed).drop("fields")
 
 
 def null_fault_rows(spark, tables_dir, n: int = 1000, seed: int = SEED):
+    """Null-fault tokens for 1000 rows of every valid descriptor."""
     return G.kind_rows(_valid(spark, tables_dir), n, "null_fault", seed).drop("fields")
 
 
@@ -212,6 +235,7 @@ def custom_fault(spark, tables_dir, n: int = 10000, seed: int = SEED):
 
 def generate_catalog(spark, tables_dir, arguments=("/meta/ref/", "/meta/crm/feed003.dat.schema"), n: int = 1000,
                      valid_pct: float = 80.0, faults=None, seed: int = SEED, run_ts=RUN_TS):
+    """One batch per descriptor reached from files and folders, written as batch folders."""
     out = new_scratch(spark, "catalog")
     return G.generate_catalog(_files(spark, tables_dir), list(arguments), n, valid_pct, faults, seed, run_ts,
                               out_dir=out)
@@ -232,6 +256,7 @@ def orders_contact_slice(spark, tables_dir, valid_pct: float = 80.0, seed: int =
 
 
 def inject_faults_into_table(spark, tables_dir, valid_pct: float = 80.0, faults=None, seed: int = SEED):
+    """Contact rows rendered as lines, a share of them turned into labelled faults."""
     ch = table(spark, tables_dir, "contact_history")
     return G.inject_faults(ch, [c for c, _ in I.CONTACT_COLUMNS], valid_pct, faults, seed, ",", "contact_history")
 
@@ -245,6 +270,7 @@ def _all_fault_plans(valid, n, configs, seed=SEED):
 
 
 def fault_share_check(spark, tables_dir, n: int = 100000, seed: int = SEED):
+    """Fault kind shares of large all-faulty batches, for every valid descriptor."""
     valid = _valid(spark, tables_dir)
     plan = _all_fault_plans(valid, n, [list(R.FAULT_KINDS), ["null_fault", "wrong_type"]], seed)
     rows = G.render_slots(mix.expand_slots(plan, key_cols=("batch", "faults")))
@@ -253,6 +279,7 @@ def fault_share_check(spark, tables_dir, n: int = 100000, seed: int = SEED):
 
 
 def null_coin_rate_check(spark, tables_dir, n: int = 100000, seed: int = SEED):
+    """Null rate and survivor token types of the null fault per descriptor field."""
     r = G.kind_rows(_valid(spark, tables_dir), n, "null_fault", seed)
     cells = F.transform("fields", lambda f, i: F.struct(i.cast("int").alias("pos"), f["nullable"].alias("nullable"),
                                                         F.get(F.col("tokens"), i).alias("tok")))
@@ -326,30 +353,37 @@ def round_trip_generate_load(spark, tables_dir):
 
 
 def batch_name_parse(spark, tables_dir):
+    """Stem, declared shares and run minute of every landed batch name."""
     return L.batch_name_parse(_landed(spark, tables_dir))
 
 
 def pattern_scan(spark, tables_dir, pattern: str = L.DEFAULT_PATTERN):
+    """Landed lines of the batches a name pattern selects, with the captured stem."""
     return L.pattern_scan(_landed(spark, tables_dir), pattern)
 
 
 def redelivered_file_dedup(spark, tables_dir):
+    """Latest landed copy of every batch file, repeated rows once."""
     return L.redelivered_file_dedup(_landed(spark, tables_dir))
 
 
 def batch_inventory(spark, tables_dir):
+    """Files, deliveries, row counts and landing times per landed batch."""
     return L.batch_inventory(_landed(spark, tables_dir))
 
 
 def latest_batch_per_stem(spark, tables_dir):
+    """Newest well-formed batch of each output stem."""
     return L.latest_batch_per_stem(_landed(spark, tables_dir))
 
 
 def late_batches(spark, tables_dir):
+    """Batches whose first file landed more than a day after their run minute."""
     return L.late_batches(_landed(spark, tables_dir))
 
 
 def landing_lag_quantiles(spark, tables_dir):
+    """Median and 95th percentile landing lag per stem."""
     return L.landing_lag_quantiles(_landed(spark, tables_dir))
 
 
@@ -370,10 +404,12 @@ def orphan_batches(spark, tables_dir):
 
 
 def tokenize_lines(spark, tables_dir):
+    """Landed lines split into tokens by their feed's delimiter, quotes honoured."""
     return P.tokenize_lines(_landed(spark, tables_dir), _files(spark, tables_dir))
 
 
 def typed_parse_lines(spark, tables_dir):
+    """Landed lines classed as data, header or empty, with typed values or the reason they fail."""
     return P.typed_parse_lines(_landed(spark, tables_dir), _files(spark, tables_dir))
 
 
@@ -386,14 +422,17 @@ def quarantine_bad_lines(spark, tables_dir):
 
 
 def header_line_detection(spark, tables_dir):
+    """Header lines at the top of landed files, declared or not."""
     return P.header_line_detection(_landed(spark, tables_dir), _files(spark, tables_dir))
 
 
 def unbalanced_quote_lines(spark, tables_dir):
+    """Landed lines with a quote that never closes."""
     return P.unbalanced_quote_lines(_landed(spark, tables_dir), _files(spark, tables_dir))
 
 
 def non_ascii_lines(spark, tables_dir):
+    """Landed lines holding characters outside printable ASCII, with the first one."""
     return P.non_ascii_lines(_landed(spark, tables_dir), _files(spark, tables_dir))
 
 
@@ -401,42 +440,52 @@ def non_ascii_lines(spark, tables_dir):
 
 
 def line_shape_profile(spark, tables_dir):
+    """Token shape of every current data line and the fault shape it matches."""
     return Prof.line_shape_profile(_landed(spark, tables_dir), _files(spark, tables_dir))
 
 
 def token_count_histogram(spark, tables_dir):
+    """Current data lines per stem by token count, next to the field count."""
     return Prof.token_count_histogram(_landed(spark, tables_dir), _files(spark, tables_dir))
 
 
 def field_type_violations(spark, tables_dir):
+    """Tokens per stem and field that do not fit the declared type."""
     return Prof.field_type_violations(_landed(spark, tables_dir), _files(spark, tables_dir))
 
 
 def null_rate_by_field(spark, tables_dir):
+    """Share of empty tokens per stem and field."""
     return Prof.null_rate_by_field(_landed(spark, tables_dir), _files(spark, tables_dir))
 
 
 def field_cardinality_profile(spark, tables_dir):
+    """Estimated distinct values per stem and field."""
     return Prof.field_cardinality_profile(_landed(spark, tables_dir), _files(spark, tables_dir))
 
 
 def token_length_quantiles(spark, tables_dir):
+    """Token length quantiles and maximum per stem and field."""
     return Prof.token_length_quantiles(_landed(spark, tables_dir), _files(spark, tables_dir))
 
 
 def infer_line_schema(spark, tables_dir):
+    """Field count and narrowest type per position inferred from the lines of each stem."""
     return Prof.infer_line_schema(_landed(spark, tables_dir), _files(spark, tables_dir))
 
 
 def schema_drift_report(spark, tables_dir):
+    """Positions where a stem's inferred schema disagrees with its descriptor."""
     return Prof.schema_drift_report(_landed(spark, tables_dir), _files(spark, tables_dir))
 
 
 def batch_quality_report(spark, tables_dir):
+    """Line kinds and parse outcomes per batch, next to its declared valid share."""
     return Prof.batch_quality_report(_landed(spark, tables_dir), _files(spark, tables_dir))
 
 
 def declared_vs_observed_share(spark, tables_dir):
+    """Valid-shaped share per batch against the share its name declares."""
     return Prof.declared_vs_observed_share(_landed(spark, tables_dir), _files(spark, tables_dir))
 
 
@@ -444,37 +493,45 @@ def declared_vs_observed_share(spark, tables_dir):
 
 
 def ingest_run_summary(spark, tables_dir):
+    """Attempts, outcomes, rows and time span of each loader invocation."""
     return I.ingest_run_summary(table(spark, tables_dir, "ingest_log"))
 
 
 def target_lineage_orphans(spark, tables_dir):
+    """Target rows whose load attempt is missing, failed or names another batch."""
     return I.target_lineage_orphans(table(spark, tables_dir, "contact_history"),
                                     table(spark, tables_dir, "insurance_profiles"),
                                     table(spark, tables_dir, "ingest_log"))
 
 
 def load_reconciliation(spark, tables_dir):
+    """Logged row counts of successful loads against the rows in the targets."""
     return I.load_reconciliation(table(spark, tables_dir, "ingest_log"), table(spark, tables_dir, "contact_history"),
                                  table(spark, tables_dir, "insurance_profiles"))
 
 
 def target_duplicate_loads(spark, tables_dir):
+    """Batches appended to the contact table by more than one load."""
     return I.target_duplicate_loads(table(spark, tables_dir, "contact_history"))
 
 
 def required_field_violations(spark, tables_dir):
+    """Contact rows with null required keys, per source batch."""
     return I.required_field_violations(table(spark, tables_dir, "contact_history"))
 
 
 def ingest_latency(spark, tables_dir):
+    """Minutes each successful load waited after its batch first landed."""
     return I.ingest_latency(table(spark, tables_dir, "ingest_log"), _landed(spark, tables_dir))
 
 
 def batches_pending_ingest(spark, tables_dir, pattern: str = L.DEFAULT_PATTERN):
+    """Pattern-selected batches never loaded successfully, with their last attempt."""
     return I.batches_pending_ingest(_landed(spark, tables_dir), table(spark, tables_dir, "ingest_log"), pattern)
 
 
 def failed_ingest_retry_list(spark, tables_dir):
+    """Batches whose every load attempt failed or stopped."""
     return I.failed_ingest_retry_list(table(spark, tables_dir, "ingest_log"), _landed(spark, tables_dir))
 
 
@@ -513,6 +570,7 @@ def ingest_append_batches(spark, tables_dir, pattern: str = I.CONTACT_PATTERN, r
 
 def insurance_profile_load(spark, tables_dir, pattern: str = I.PROFILE_PATTERN, run_ts=RUN_TS,
                            attempt_id: int = 1_000_000):
+    """Load matching profile batches; returns the profile table afterwards."""
     _, dirs, cols = _contact_load(spark, tables_dir, pattern, run_ts, attempt_id, table_name=I.PROFILE_TABLE,
                                   target_table="insurance_profiles")
     return I.read_target(spark, dirs["target"], cols)

@@ -228,3 +228,54 @@ def test_inferred_schema_matches_python(spark, data_root, folder):
     got = {(r["stem"], r["pos"]): (r["n_fields"], r["hive_type"], r["nullable"], r["lines"])
            for r in Prof.infer_line_schema(table(spark, d, "landed_lines"), files).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_typed_parse_matches_python(spark, data_root, folder):
+    from feedforge.operators import parse as P
+
+    d = os.path.join(data_root, folder)
+    files = jobs._files(spark, d)
+    feeds = {r["stem"]: r for r in P.feed_catalog(files).collect()}
+    landed = table(spark, d, "landed_lines")
+    raw = {(r["batch"], r["file"], r["line_no"], r["landed_at"]): r for r in
+           L.with_name_parts(landed).where("well_formed").collect()}
+    for g in P.typed_parse_lines(landed, files).collect():
+        r = raw[(g["batch"], g["file"], g["line_no"], g["landed_at"])]
+        feed = feeds[r["stem"]]
+        s = strip(r["line"])
+        if s == "":
+            assert g["line_kind"] == "empty"
+            continue
+        if r["line_no"] == 1 and feed["header"] == 1 and s == feed["header_text"]:
+            assert g["line_kind"] == "header"
+            continue
+        assert g["line_kind"] == "data"
+        toks, quoted, unclosed = scan_tokens(s, feed["delimiter"])
+        fields = feed["fields"]
+        if unclosed:
+            reason = "unclosed_quote"
+        elif len(toks) != len(fields):
+            reason = "wrong_token_count"
+        else:
+            bad = False
+            for (t, q), f in zip(zip(toks, quoted), fields):
+                if t is None:
+                    continue
+                kind = letter(t, q)
+                if f["hive_type"] == "double" and kind not in ("I", "D"):
+                    bad = True
+                if f["hive_type"] == "int" and kind != "I":
+                    bad = True
+            reason = "wrong_type" if bad else None
+        assert g["reason"] == reason, r["line"]
+        if reason is None:
+            for v, (t, q), f in zip(g["values"], zip(toks, quoted), fields):
+                if t is None:
+                    assert v is None
+                elif f["hive_type"] == "string":
+                    assert v == t
+                elif f["hive_type"] == "int":
+                    assert v == str(int(t))
+                else:
+                    assert float(v) == float(t)
