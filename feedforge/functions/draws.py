@@ -30,11 +30,17 @@ def _c(x) -> Column:
 WORD_MASK = (1 << 60) - 1
 
 
-def cell_hash(seed, stream, row_id, pos, tag) -> Column:
-    """``struct<w1, w2>``: two independent 64-bit hashes of the cell's coordinates."""
+def cell_words(seed, stream, row_id, pos, tag) -> tuple[Column, Column]:
+    """Two independent 64-bit hashes of the cell's coordinates."""
     parts = [_c(seed).cast("bigint"), _c(stream).cast("string"), _c(row_id).cast("bigint"),
              _c(pos).cast("int"), _c(tag).cast("string")]
-    return F.struct(F.xxhash64(*parts, F.lit("a")).alias("w1"), F.xxhash64(*parts, F.lit("b")).alias("w2"))
+    return F.xxhash64(*parts, F.lit("a")), F.xxhash64(*parts, F.lit("b"))
+
+
+def cell_hash(seed, stream, row_id, pos, tag) -> Column:
+    """``struct<w1, w2>``: the two hashes of ``cell_words`` as one value."""
+    w1, w2 = cell_words(seed, stream, row_id, pos, tag)
+    return F.struct(w1.alias("w1"), w2.alias("w2"))
 
 
 def word_a(h: Column) -> Column:

@@ -24,12 +24,13 @@ BUILTIN_KINDS = ("valid", "null_fault", "wrong_type", "extra_columns")
 
 
 def cells(fields: Column, seed, stream, row_id) -> Column:
-    hashed = F.transform(fields, lambda f, i: F.struct(
-        f["hive_type"].alias("t"), f["nullable"].alias("nl"),
-        D.cell_hash(seed, stream, row_id, i, "v").alias("h")))
-    return F.transform(hashed, lambda c: F.struct(
-        c["t"].alias("t"), c["nl"].alias("nl"), D.word_a(c["h"]).alias("a"), D.word_b(c["h"]).alias("b"),
-        D.null_coin(c["h"]).alias("coin")))
+    """One struct per field, built in a single pass straight from the two hash words."""
+    def one(f, i):
+        w1, w2 = D.cell_words(seed, stream, row_id, i, "v")
+        return F.struct(f["hive_type"].alias("t"), f["nullable"].alias("nl"),
+                        w1.bitwiseAND(F.lit(D.WORD_MASK)).alias("a"), w2.bitwiseAND(F.lit(D.WORD_MASK)).alias("b"),
+                        (w1 < F.lit(0)).alias("coin"))
+    return F.transform(fields, one)
 
 
 def double_token(c: Column) -> Column:
