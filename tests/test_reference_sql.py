@@ -28,7 +28,7 @@ def rows(seq):
     return sorted((tuple(norm(x) for x in r) for r in seq), key=repr)
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
 def test_job_matches_reference(spark, data_root, folder, name):
     d = os.path.join(data_root, folder)
