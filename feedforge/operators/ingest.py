@@ -327,3 +327,46 @@ FROM ingest_log l
 JOIN (SELECT batch, min(landed_at) AS first_landed_at FROM landed_lines GROUP BY batch) f USING (batch)
 WHERE l.status = 'SUCCEEDED'
 """
+
+TARGET_LINEAGE_ORPHANS_SQL = """
+WITH t AS (
+  SELECT 'crm_contact_hist' AS target, load_attempt_id, src_batch, count(*) AS rows
+  FROM contact_history GROUP BY load_attempt_id, src_batch
+  UNION ALL
+  SELECT 'ins_profile', load_attempt_id, src_batch, count(*)
+  FROM insurance_profiles GROUP BY load_attempt_id, src_batch),
+j AS (
+  SELECT t.target, t.load_attempt_id, t.src_batch, t.rows, l.status AS log_status,
+         CASE WHEN l.attempt_id IS NULL THEN 'missing_attempt'
+              WHEN l.status <> 'SUCCEEDED' THEN 'not_succeeded'
+              WHEN l.batch <> t.src_batch OR l.target_table <> t.target THEN 'mismatch' END AS issue
+  FROM t LEFT JOIN ingest_log l ON l.attempt_id = t.load_attempt_id)
+SELECT * FROM j WHERE issue IS NOT NULL
+"""
+
+FAILED_INGEST_RETRY_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY batch, target_table ORDER BY started_at DESC, attempt_id DESC) AS r,
+         count(*) OVER (PARTITION BY batch, target_table) AS attempts,
+         sum(CASE WHEN status = 'SUCCEEDED' THEN 1 ELSE 0 END) OVER (PARTITION BY batch, target_table) AS ok
+  FROM ingest_log)
+SELECT batch, target_table, attempts, attempt_id AS last_attempt_id, status AS last_status,
+       started_at AS last_started_at, (status = 'RUNNING' AND ended_at IS NULL) AS stale,
+       batch IN (SELECT batch FROM landed_lines) AS still_landed
+FROM ranked WHERE r = 1 AND ok = 0
+"""
+
+PENDING_INGEST_SQL = """
+WITH sel AS (
+  SELECT batch, regexp_extract(batch, '^(feed0[0-9]{2}\\.dat).*$', 1) AS stem, count(*) AS rows
+  FROM landed_lines WHERE regexp_full_match(batch, '(feed0[0-9]{2}\\.dat).*')
+  GROUP BY batch),
+ranked AS (
+  SELECT batch, status, row_number() OVER (PARTITION BY batch ORDER BY started_at DESC, attempt_id DESC) AS r,
+         count(*) OVER (PARTITION BY batch) AS attempts,
+         sum(CASE WHEN status = 'SUCCEEDED' THEN 1 ELSE 0 END) OVER (PARTITION BY batch) AS ok
+  FROM ingest_log)
+SELECT s.batch, s.stem, s.rows, coalesce(k.attempts, 0) AS attempts, k.status AS last_status
+FROM sel s LEFT JOIN (SELECT * FROM ranked WHERE r = 1) k USING (batch)
+WHERE coalesce(k.ok, 0) = 0
+"""

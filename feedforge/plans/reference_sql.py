@@ -3,7 +3,8 @@ as views under their names.  Each statement lives beside the code of its job; th
 module only names them by job."""
 
 from feedforge.functions.draws import QUOTED_CELL_CODE_SQL
-from feedforge.operators.ingest import (INGEST_LATENCY_SQL, INGEST_RUN_SUMMARY_SQL, LOAD_RECONCILIATION_SQL,
+from feedforge.operators.ingest import (FAILED_INGEST_RETRY_SQL, INGEST_LATENCY_SQL, INGEST_RUN_SUMMARY_SQL,
+                                        LOAD_RECONCILIATION_SQL, PENDING_INGEST_SQL, TARGET_LINEAGE_ORPHANS_SQL,
                                         REQUIRED_FIELD_VIOLATIONS_SQL, TARGET_DUPLICATE_LOADS_SQL)
 from feedforge.sources.landed import BATCH_INVENTORY_SQL, CURRENT_COPIES_SQL
 
@@ -16,4 +17,7 @@ ORACLE_SQL: dict[str, str] = {
     "target_duplicate_loads": TARGET_DUPLICATE_LOADS_SQL,
     "required_field_violations": REQUIRED_FIELD_VIOLATIONS_SQL,
     "ingest_latency": INGEST_LATENCY_SQL,
+    "target_lineage_orphans": TARGET_LINEAGE_ORPHANS_SQL,
+    "failed_ingest_retry_list": FAILED_INGEST_RETRY_SQL,
+    "batches_pending_ingest": PENDING_INGEST_SQL,
 }
