@@ -6,7 +6,8 @@ from feedforge.functions.draws import QUOTED_CELL_CODE_SQL
 from feedforge.operators.ingest import (FAILED_INGEST_RETRY_SQL, INGEST_LATENCY_SQL, INGEST_RUN_SUMMARY_SQL,
                                         LOAD_RECONCILIATION_SQL, PENDING_INGEST_SQL, TARGET_LINEAGE_ORPHANS_SQL,
                                         REQUIRED_FIELD_VIOLATIONS_SQL, TARGET_DUPLICATE_LOADS_SQL)
-from feedforge.sources.landed import BATCH_INVENTORY_SQL, CURRENT_COPIES_SQL
+from feedforge.sources.landed import (BATCH_INVENTORY_SQL, CURRENT_COPIES_SQL, LATE_BATCHES_SQL,
+                                      LATEST_BATCH_PER_STEM_SQL)
 
 ORACLE_SQL: dict[str, str] = {
     "quote_token": QUOTED_CELL_CODE_SQL,
@@ -20,4 +21,6 @@ ORACLE_SQL: dict[str, str] = {
     "target_lineage_orphans": TARGET_LINEAGE_ORPHANS_SQL,
     "failed_ingest_retry_list": FAILED_INGEST_RETRY_SQL,
     "batches_pending_ingest": PENDING_INGEST_SQL,
+    "latest_batch_per_stem": LATEST_BATCH_PER_STEM_SQL,
+    "late_batches": LATE_BATCHES_SQL,
 }

@@ -132,3 +132,30 @@ JOIN (SELECT batch, count(*) AS files, sum(copies) AS deliveries,
       FROM per_file GROUP BY batch) f USING (batch)
 LEFT JOIN current_rows c USING (batch)
 """
+
+# Well-formed batch names with their stem and run minute (DuckDB regular expressions).
+_PARSED_NAMES_SQL = r"""
+  SELECT batch,
+         regexp_extract(batch, '^(.+?)\.([0-9]+(?:\.[0-9]+)?(?:E-?[0-9]+)?)-([0-9]+(?:\.[0-9]+)?(?:E-?[0-9]+)?)\.([0-9]{12})$', 1) AS stem,
+         try_strptime(regexp_extract(batch, '\.([0-9]{12})$', 1), '%Y%m%d%H%M') AS name_minute
+  FROM (SELECT DISTINCT batch FROM landed_lines)
+  WHERE regexp_full_match(batch, '(.+?)\.([0-9]+(?:\.[0-9]+)?(?:E-?[0-9]+)?)-([0-9]+(?:\.[0-9]+)?(?:E-?[0-9]+)?)\.([0-9]{12})')
+"""
+
+LATEST_BATCH_PER_STEM_SQL = f"""
+WITH p AS ({_PARSED_NAMES_SQL}),
+ok AS (SELECT * FROM p WHERE name_minute IS NOT NULL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY stem ORDER BY name_minute DESC, batch DESC) AS r,
+                  count(*) OVER (PARTITION BY stem) AS batches FROM ok)
+SELECT stem, batch, name_minute, batches FROM ranked WHERE r = 1
+"""
+
+LATE_BATCHES_SQL = f"""
+WITH p AS ({_PARSED_NAMES_SQL}),
+first AS (SELECT batch, min(landed_at) AS first_landed_at FROM landed_lines GROUP BY batch)
+SELECT p.batch, p.stem, p.name_minute, f.first_landed_at,
+       CAST(floor((epoch_us(f.first_landed_at) - epoch_us(p.name_minute)) / 60000000.0) AS BIGINT) AS lag_minutes
+FROM p JOIN first f USING (batch)
+WHERE p.name_minute IS NOT NULL
+  AND floor((epoch_us(f.first_landed_at) - epoch_us(p.name_minute)) / 60000000.0) > 1440
+"""
