@@ -19,6 +19,8 @@ SLICE_BYTES = 2 << 20
 
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
+#: For comparing wording alone: separates at ASCII punctuation too.
+MARKS = SPACE | np.array([i < 128 and not chr(i).isalnum() for i in range(256)])
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A"):ord("Z") + 1] += 32
 
@@ -26,7 +28,6 @@ LOWER[ord("A"):ord("Z") + 1] += 32
 BASE = np.uint64(0x9E3779B97F4A7C15)
 LINE_CODES = np.random.default_rng(20240607).integers(1, 2**63, 256).astype(np.uint64)
 LINE_CODES[0x0A] = 0
-WORD_CODES = np.where(SPACE, np.uint64(0), LINE_CODES)
 
 
 class Words(NamedTuple):
@@ -67,11 +68,12 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYT
             at = to
 
 
-def split_words(texts: pa.Array, lower: bool = False) -> Words:
+def split_words(texts: pa.Array, lower: bool = False, blank: np.ndarray = SPACE) -> Words:
+    """Words of all texts; ``blank`` marks the bytes that separate them."""
     data, offsets = utf8(texts)
     if lower:
         data = LOWER[data]
-    ink = ~SPACE[data]
+    ink = ~blank[data]
     edges = offsets[offsets < len(data)]
     opens, closes = ink.copy(), ink.copy()
     opens[1:] &= ~ink[:-1]
@@ -112,8 +114,8 @@ def hash_spans(data: np.ndarray, start: np.ndarray, codes: np.ndarray) -> np.nda
     return mixed(np.add.reduceat(codes[data] * powers(int(gaps.max()))[within], start - start[0]))
 
 
-def hash_words(words: Words) -> np.ndarray:
-    return hash_spans(words.data, words.start, WORD_CODES)
+def hash_words(words: Words, blank: np.ndarray = SPACE) -> np.ndarray:
+    return hash_spans(words.data, words.start, np.where(blank, np.uint64(0), LINE_CODES))
 
 
 def hash_lines(words: Words) -> tuple[np.ndarray, np.ndarray]:
