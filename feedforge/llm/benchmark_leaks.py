@@ -129,23 +129,37 @@ def build_index(items: DataFrame, rows: DataFrame) -> Index:
     return Index(vocabulary, weights, (basis * weights[:, None]).astype(np.float32), vectors.astype(np.float32), ids, terms)
 
 
-def common_subsequences(index: Index, part: np.ndarray, place: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """For each candidate, the part's words that a longest common subsequence with ``place[begin:end]`` uses, as bits."""
-    size = len(index.vocabulary)
-    keys, masks = {}, []
-    for i in np.unique(part):
-        for bit, term in enumerate(index.terms[i].tolist()):
-            keys[i * size + term] = keys.get(i * size + term, 0) | 1 << bit
-    known = np.array(sorted(keys), np.int64)
-    masks = np.array([keys[k] for k in known.tolist()], np.uint64)
-    row = np.full(len(part), 2**64 - 1, np.uint64)  # a bit turns 0 where the common subsequence grows
-    for step in range(int((end - begin).max(initial=0))):
-        live = np.flatnonzero(begin + step < end)
-        at, found = places_in(known, part[live] * size + place[begin[live] + step])
-        live, match = live[at], masks[found]
-        both = row[live] & match
-        row[live] = (row[live] + both) | (row[live] & ~match)
-    return ~row
+def sums_of(rows: np.ndarray, place: np.ndarray, opens: np.ndarray) -> np.ndarray:
+    """Sum of ``rows[place]`` over each stretch of ``place``; one step adds one word to every stretch that has it."""
+    lengths = np.diff(opens, append=len(place))
+    order = np.argsort(-lengths, kind="stable")
+    total = np.zeros((len(opens), rows.shape[1]), rows.dtype)
+    for step in range(int(lengths.max(initial=0))):
+        live = int(np.count_nonzero(lengths > step))
+        total[:live] += rows[place[opens[order[:live]] + step]]
+    out = np.empty_like(total)
+    out[order] = total
+    return out
+
+
+def common_subsequences(terms: np.ndarray, size: int, place: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """For each region ``place[begin:end]``, the words of an item's part that a longest common subsequence uses, as bits.
+
+    Regions with too few of the part's words to matter get no bits.
+    """
+    bits = np.zeros(size, np.uint64)
+    np.bitwise_or.at(bits, terms, np.uint64(1) << np.arange(len(terms), dtype=np.uint64))
+    held = np.zeros(len(place) + 1, np.int32)
+    np.cumsum((bits != 0)[place], dtype=np.int32, out=held[1:])
+    out = np.zeros(len(begin), np.uint64)
+    live = np.flatnonzero(held[end] - held[begin] >= REWORDED * len(terms))
+    if len(live):
+        at, row = begin[live], np.full(len(live), 2**64 - 1, np.uint64)  # a bit turns 0 where the subsequence grows
+        for step in range(int((end[live] - at).max())):
+            now = np.where(at + step < end[live], bits[place[np.minimum(at + step, len(place) - 1)]], np.uint64(0))
+            row = (row + (row & now)) | (row & ~now)
+        out[live] = ~row
+    return out
 
 
 def search(index: Index, texts: pa.Array) -> dict[tuple[int, int], tuple[float, float]]:
@@ -160,7 +174,7 @@ def search(index: Index, texts: pa.Array) -> dict[tuple[int, int], tuple[float,
     offset = np.concatenate([[0], np.cumsum(stretches)])
     stretch = offset[row] + (at - first[row]) // half
     opens = np.flatnonzero(np.diff(stretch, prepend=-1))
-    sums = np.add.reduceat(index.basis[place], opens, axis=0)
+    sums = sums_of(index.basis, place, opens)
     numbers = stretch[opens]
     after = np.searchsorted(numbers, numbers + 1)
     follows = (after < len(numbers)) & (numbers[np.minimum(after, len(numbers) - 1)] == numbers + 1)
@@ -170,8 +184,8 @@ def search(index: Index, texts: pa.Array) -> dict[tuple[int, int], tuple[float,
     passages /= np.maximum(np.linalg.norm(passages, axis=1, keepdims=True), 1e-9)
     found: dict[tuple[int, int], tuple[float, float]] = {}
     sizes = np.array([len(t) for t in index.terms])
-    for start in range(0, len(passages), 20_000):
-        cosines = passages[start:start + 20_000] @ index.vectors.T
+    for start in range(0, len(passages), 50_000):
+        cosines = passages[start:start + 50_000] @ index.vectors.T
         which, part = np.nonzero(cosines >= COSINE)
         value, which = cosines[which, part], (which + start) % len(numbers)
         middle = at[opens[which]]
@@ -179,7 +193,11 @@ def search(index: Index, texts: pa.Array) -> dict[tuple[int, int], tuple[float,
         reach = 2 * sizes[part] + 2 * PASSAGE
         begin = np.searchsorted(at, np.maximum(middle - reach, first[text]))
         end = np.searchsorted(at, np.minimum(middle + reach, first[text + 1]))
-        bits = common_subsequences(index, part, place, begin, end)
+        bits = np.zeros(len(part), np.uint64)
+        by_part = np.argsort(part, kind="stable")
+        for same in np.split(by_part, np.flatnonzero(np.diff(part[by_part])) + 1) if len(part) else []:
+            terms = index.terms[part[same[0]]]
+            bits[same] = common_subsequences(terms, len(index.vocabulary), place, begin[same], end[same])
         share = np.bitwise_count(bits) / sizes[part]
         tail = np.maximum(np.ceil(ANSWER * sizes[part]), 1).astype(np.uint64)
         answer = np.bitwise_count(bits >> (sizes[part].astype(np.uint64) - tail)) / tail
