@@ -142,21 +142,26 @@ def sums_of(rows: np.ndarray, place: np.ndarray, opens: np.ndarray) -> np.ndarra
     return out
 
 
-def common_subsequences(terms: np.ndarray, size: int, place: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+def common_subsequences(terms: np.ndarray, place: np.ndarray, of_term: tuple[np.ndarray, np.ndarray], begin: np.ndarray,
+                        end: np.ndarray) -> np.ndarray:
     """For each region ``place[begin:end]``, the words of an item's part that a longest common subsequence uses, as bits.
 
-    Regions with too few of the part's words to matter get no bits.
+    ``of_term`` lists where each word of the vocabulary stands.  Only these places count, as no other word can
+    match; regions with too few of them get no bits.
     """
-    bits = np.zeros(size, np.uint64)
-    np.bitwise_or.at(bits, terms, np.uint64(1) << np.arange(len(terms), dtype=np.uint64))
-    held = np.zeros(len(place) + 1, np.int32)
-    np.cumsum((bits != 0)[place], dtype=np.int32, out=held[1:])
+    own_terms, which = np.unique(terms, return_inverse=True)
+    bits = np.zeros(len(own_terms), np.uint64)
+    np.bitwise_or.at(bits, which, np.uint64(1) << np.arange(len(terms), dtype=np.uint64))
+    order, starts = of_term
+    own = np.sort(np.concatenate([order[starts[t]:starts[t + 1]] for t in own_terms]))
+    match = bits[np.searchsorted(own_terms, place[own])]
+    begin, end = np.searchsorted(own, begin), np.searchsorted(own, end)
     out = np.zeros(len(begin), np.uint64)
-    live = np.flatnonzero(held[end] - held[begin] >= REWORDED * len(terms))
+    live = np.flatnonzero(end - begin >= REWORDED * len(terms))
     if len(live):
-        at, row = begin[live], np.full(len(live), 2**64 - 1, np.uint64)  # a bit turns 0 where the subsequence grows
-        for step in range(int((end[live] - at).max())):
-            now = np.where(at + step < end[live], bits[place[np.minimum(at + step, len(place) - 1)]], np.uint64(0))
+        at, stop, row = begin[live], end[live], np.full(len(live), 2**64 - 1, np.uint64)
+        for step in range(int((stop - at).max())):  # a bit turns 0 where the subsequence grows
+            now = np.where(at + step < stop, match[np.minimum(at + step, len(match) - 1)], np.uint64(0))
             row = (row + (row & now)) | (row & ~now)
         out[live] = ~row
     return out
@@ -194,10 +199,11 @@ def search(index: Index, texts: pa.Array) -> dict[tuple[int, int], tuple[float,
         begin = np.searchsorted(at, np.maximum(middle - reach, first[text]))
         end = np.searchsorted(at, np.minimum(middle + reach, first[text + 1]))
         bits = np.zeros(len(part), np.uint64)
+        order = np.argsort(place, kind="stable")
+        of_term = order, np.searchsorted(place[order], np.arange(len(index.vocabulary) + 1))
         by_part = np.argsort(part, kind="stable")
         for same in np.split(by_part, np.flatnonzero(np.diff(part[by_part])) + 1) if len(part) else []:
-            terms = index.terms[part[same[0]]]
-            bits[same] = common_subsequences(terms, len(index.vocabulary), place, begin[same], end[same])
+            bits[same] = common_subsequences(index.terms[part[same[0]]], place, of_term, begin[same], end[same])
         share = np.bitwise_count(bits) / sizes[part]
         tail = np.maximum(np.ceil(ANSWER * sizes[part]), 1).astype(np.uint64)
         answer = np.bitwise_count(bits >> (sizes[part].astype(np.uint64) - tail)) / tail
