@@ -14,7 +14,7 @@ MINUTE_FORMAT = "yyyyMMddHHmm"
 # A number in a batch name: digits, optional fraction, optional exponent.
 NUMBER = r"[0-9]+(?:\.[0-9]+)?(?:E-?[0-9]+)?"
 # Whole-name pattern; the lazy stem is the shortest prefix for which the rest matches.
-BATCH_NAME_PATTERN = rf"^(.+?)\.({NUMBER})-({NUMBER})\.([0-9]{{12}})$"
+BATCH_NAME_PATTERN = rf"^(.+?)\.({NUMBER})-({NUMBER})\.([0-9]{{12}})\z"
 
 
 def utc_minute_text(ts: Column) -> Column:

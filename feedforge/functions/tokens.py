@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 BOM = "\ufeff"  # byte-order mark some writers put first
 # Unquoted integer and decimal-number tokens.  A number is digits with an optional
 # fraction and an optional exponent, as in batch names.
-INT_PATTERN = r"^-?[0-9]+$"
-DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?([eE]-?[0-9]+)?$"
+INT_PATTERN = r"^-?[0-9]+\z"
+DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?([eE]-?[0-9]+)?\z"
 SUPPORTED_TYPES = ("double", "string", "int")
 
 
@@ -40,21 +40,27 @@ def _token_regex(d: Column) -> Column:
                     F.lit(').)*+)'))
 
 
-def tokenize(line: Column, delim: Column) -> Column:
-    """Quote-aware split of an already stripped line.
+def raw_tokens(line: Column, delim: Column) -> Column:
+    """Every token of a stripped line as written, quotes included, found in one pass.
+
+    A match may only start at the beginning of the line or right after a delimiter.
+    """
+    d = delimiter_regex(delim)
+    each = F.concat(F.lit("(?s)(?:(?<="), d, F.lit(")|^)"), _token_regex(d), F.lit("(?:"), d, F.lit(r"|\z)"))
+    return F.call_function("regexp_extract_all", line, each, F.lit(1))
+
+
+def tokenize(line: Column, delim: Column, raw: Column | None = None) -> Column:
+    """Quote-aware split of an already stripped line, from its ``raw_tokens`` if given.
 
     Returns ``struct<tokens: array<string>, quoted: array<boolean>, unclosed: boolean>``.
     Quoted tokens lose their quotes; an empty token is null; an unclosed quote gives
     null ``tokens`` and ``quoted`` and ``unclosed`` true.
 
-    One ``regexp_extract_all`` pass finds each token with the delimiter that ends it;
-    a match may only start at the beginning of the line or right after a delimiter.
     The line is fully split exactly when the raw tokens joined by the delimiter give
     back the line; otherwise a quote never closed and the scan skipped text.
     """
-    d = delimiter_regex(delim)
-    each = F.concat(F.lit("(?s)(?:(?<="), d, F.lit(")|^)"), _token_regex(d), F.lit("(?:"), d, F.lit(r"|\z)"))
-    raw = F.call_function("regexp_extract_all", line, each, F.lit(1))
+    raw = raw_tokens(line, delim) if raw is None else raw
     closed = F.call_function("array_join", raw, delim) == line
     tokens = F.transform(raw, lambda t: F.when(F.startswith(t, F.lit('"')), F.substring(t, F.lit(2), F.length(t) - 2))
                          .otherwise(F.nullif(t, F.lit(""))))
@@ -88,11 +94,11 @@ def typed_text(hive_type: Column, tok: Column) -> Column:
 
 
 def shape_letter(tok: Column, quoted: Column) -> Column:
-    """X falsename, I 32-bit integer, D other decimal number, S quoted, E null, O other."""
+    """X falsename, I integer, D other decimal number, S quoted, E null, O other."""
     return (F.when(tok.isNull(), F.lit("E"))
             .when(quoted, F.lit("S"))
             .when(tok == F.lit("falsename"), F.lit("X"))
-            .when(is_int_token(tok, quoted), F.lit("I"))
+            .when(tok.rlike(INT_PATTERN), F.lit("I"))
             .when(is_decimal_token(tok, quoted), F.lit("D"))
             .otherwise(F.lit("O")))
 

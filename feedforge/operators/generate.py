@@ -21,7 +21,7 @@ from feedforge.functions import draws as D
 from feedforge.functions import names
 from feedforge.operators import mix, strategies as S
 from feedforge.sources import descriptors as Desc
-from feedforge.sources.batches import write_batches
+from feedforge.sources.batches import write_batches, write_partitions
 from feedforge.sources.requests import FAULT_ALIASES, FAULT_KINDS
 
 DEFAULT_SEED = 42
@@ -93,9 +93,12 @@ def _check_descriptors(files: DataFrame, paths: DataFrame) -> None:
     """Raise naming the first reached descriptor that cannot drive generation, or two
     reached descriptors that share an output stem.  Only reached descriptors come to
     the driver (bounded metadata)."""
-    verdicts = Desc.validate_descriptors(Desc.parse_descriptors(files)).select("path", "name_file", "reason")
-    rows = paths.join(verdicts, "path", "left").select("path", "name_file", "reason").collect()
+    verdicts = Desc.validate_descriptors(Desc.parse_descriptors(files)).select(
+        "path", "name_file", "reason", F.lit(True).alias("known"))
+    rows = paths.join(verdicts, "path", "left").select("path", "name_file", "reason", "known").collect()
     for r in sorted(rows, key=lambda r: r["path"]):
+        if not r["known"]:
+            raise ValueError(f"there is no descriptor file {r['path']}")
         if r["reason"] is not None:
             raise ValueError(f"descriptor {r['path']} cannot be used: {r['reason']}")
     seen: dict[str, str] = {}
@@ -151,7 +154,7 @@ def generate_dataset(files: DataFrame, path: str, n: int, valid_pct: float = 100
     out = render_slots(mix.expand_slots(plan), strat, block).select(
         "batch", "row_id", "kind", "n_tokens", "line")
     if out_dir is not None:
-        write_batches(out, out_dir)
+        write_batches(out, out_dir, [r["batch"] for r in plan.select("batch").distinct().collect()])
     return out
 
 
@@ -182,7 +185,7 @@ def generate_catalog(files: DataFrame, arguments: Sequence[str], n: int, valid_p
     plan = dataset_plan(desc, m, valid_pct, kinds, seed, run_ts, block)
     out = render_slots(mix.expand_slots(plan), strat, block).select("batch", "row_id", "kind", "line")
     if out_dir is not None:
-        write_batches(out, out_dir)
+        write_batches(out, out_dir, [r["batch"] for r in plan.select("batch").distinct().collect()])
     return out
 
 
@@ -289,7 +292,6 @@ def replay_requests(requests: DataFrame, files: DataFrame, out_dir: str) -> Data
     verdict row per request: ``(request_id, status, reason, n_batches, n_lines, n_valid)``.
     """
     from feedforge.sources import requests as R
-    from feedforge.sources.batches import write_batches
 
     # The verdicts and the per-batch plan feed several actions (sizing, writing,
     # counting); a reliable checkpoint in the shared checkpoint folder computes each
@@ -306,7 +308,7 @@ def replay_requests(requests: DataFrame, files: DataFrame, out_dir: str) -> Data
         F.max_by("request_id", F.struct("submitted_at", "request_id")).alias("request_id"))
     write_plan = plan.join(winner, ["out_key", "batch", "request_id"])
     lines = render_slots(mix.expand_slots(write_plan, key_cols=("out_key", "batch")))
-    write_batches(lines.select("out_key", "batch", "line"), out_dir, extra_partitions=("out_key",))
+    write_partitions(lines.select("out_key", "batch", "line"), out_dir, ("out_key", "batch"))
     per = plan.groupBy("request_id").agg(
         F.count_distinct("batch").cast("int").alias("n_batches"), F.sum("n").cast("bigint").alias("n_lines"),
         F.sum((F.col("n") / 10 * (10 - F.col("k"))).cast("bigint")).alias("n_valid"))

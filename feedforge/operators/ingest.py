@@ -7,19 +7,20 @@ The parsed lines are written once to the work folder and every output is derived
 from that copy, so the parse runs once and a lost executor never forces a re-parse
 of the landed data.
 
-Targets are Parquet folders partitioned by ``src_batch``: an append adds files, and a
-batch reload replaces exactly the folders of the reloaded batches through dynamic
-partition overwrite, leaving every other batch untouched.
+Targets are Parquet folders partitioned by ``src_batch`` and ``load_attempt_id``.  A load
+replaces the partitions of its own attempt, so that running an attempt again after a stop
+leaves each row once.  A batch reload also empties the batch's partitions of earlier attempts;
+an emptied partition holds one row without ``loaded_at``, which reads leave out.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from feedforge.functions.names import minutes_between
-from feedforge.operators.parse import bounded_broadcast, feed_catalog, parsed_lines, with_feed
+from feedforge.operators.parse import feed_catalog, parsed_lines, with_feed
 from feedforge.sources.batches import select_batches
 from feedforge.sources.landed import current_copies
 
@@ -35,6 +36,7 @@ CONTACT_COLUMNS = [("customer_key", "double"), ("treatment_key", "double"), ("co
 PROFILE_COLUMNS = [(c, "string") for c in (
     "person_ref", "age_band", "client_state", "cnt_acc", "cnt_life", "cnt_care", "cnt_base", "cnt_funeral",
     "cnt_other", "ten_acc", "ten_life", "ten_care", "ten_base", "ten_funeral", "ten_other")]
+PARTITIONS = ("src_batch", "load_attempt_id")
 LINEAGE_COLUMNS = [("src_batch", "string"), ("loaded_at", "timestamp"), ("load_attempt_id", "bigint")]
 TARGET_COLUMNS = {CONTACT_TABLE: CONTACT_COLUMNS, PROFILE_TABLE: PROFILE_COLUMNS}
 
@@ -61,23 +63,30 @@ def target_rows(parsed: DataFrame, columns, run_ts, attempt_id) -> DataFrame:
 
 def read_target(spark: SparkSession, path: str, columns) -> DataFrame:
     order = [n for n, _ in [*columns, *LINEAGE_COLUMNS]]
-    return spark.read.schema(target_schema(columns)).parquet(path).select(*order)
+    return (spark.read.schema(target_schema(columns)).parquet(path).where(F.col("loaded_at").isNotNull())
+            .select(*order))
 
 
 def init_target(existing: DataFrame, path: str, columns) -> None:
     """Create a target folder holding ``existing`` rows, partitioned by source batch."""
     order = [n for n, _ in [*columns, *LINEAGE_COLUMNS]]
-    existing.select(*order).write.mode("errorifexists").partitionBy("src_batch").parquet(path)
+    existing.select(*order).write.mode("errorifexists").partitionBy(*PARTITIONS).parquet(path)
 
 
 def append_rows(rows: DataFrame, path: str) -> None:
-    rows.write.mode("append").partitionBy("src_batch").parquet(path)
+    """Add rows; those that the same attempt wrote for the same batch before are replaced."""
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*PARTITIONS).parquet(path))
 
 
-def replace_batches(rows: DataFrame, path: str) -> None:
-    """Replace the target folders of the batches present in ``rows``."""
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("src_batch").parquet(path))
+def replace_batches(rows: DataFrame, batches: DataFrame, path: str, columns, staging_path: str) -> None:
+    """Put ``rows`` in the place of everything the target holds for ``batches``, in one write."""
+    held = (read_target(rows.sparkSession, path, columns).join(batches.withColumnRenamed("batch", "src_batch"), "src_batch", "left_semi")
+            .select(*PARTITIONS).distinct())
+    emptied = stage(held, staging_path).select(
+        *(F.lit(None).cast(t).alias(n) for n, t in columns), "src_batch", F.lit(None).cast("timestamp").alias("loaded_at"),
+        "load_attempt_id")
+    append_rows(rows.unionByName(emptied), path)
 
 
 def stage(df: DataFrame, path: str) -> DataFrame:
@@ -127,31 +136,26 @@ def load_batches(spark: SparkSession, lines: DataFrame, table_name: str, target_
     """Parse ``lines`` once, append (or replace per batch) the rows that parse,
     quarantine the rest and log one SUCCEEDED attempt per loaded batch.
 
-    Attempt ids are ``attempt_id`` plus the batch's rank by name, so every batch gets
-    its own attempt.  Returns the rows written to the target.
+    Rows and log entries carry ``attempt_id``; running the same attempt again replaces its
+    rows.  With ``replace``, batches of which no line parses lose their old rows too.
+    Returns the rows written to the target.
     """
     columns = TARGET_COLUMNS[table_name]
     parsed = stage(parsed_lines(lines).select("batch", "file", "line_no", "landed_at", "line", "line_kind",
                                               "reason", "values"), staging_path)
-    batches = parsed.select("batch").distinct()
-    # One row per loaded batch: numbering them in a single window is cheap, and the
-    # result is broadcast back when its size allows.
-    ranked = batches.select("batch", (F.lit(attempt_id) + F.row_number().over(Window.orderBy("batch")) - 1)
-                            .alias("attempt"))
-    parsed = parsed.join(bounded_broadcast(ranked), "batch")
-    rows = target_rows(parsed, columns, run_ts, F.col("attempt"))
+    rows = target_rows(parsed, columns, run_ts, attempt_id)
     if replace:
-        replace_batches(rows, target_path)
+        replace_batches(rows, parsed.select("batch").distinct(), target_path, columns, f"{staging_path}-replaced")
     else:
         append_rows(rows, target_path)
     bad = parsed.where(F.col("reason").isNotNull()).select("batch", "file", "line_no", "landed_at", "line", "reason")
     bad.write.mode("append").parquet(quarantine_path)
     ts = F.to_timestamp(F.lit(run_ts)) if isinstance(run_ts, str) else F.lit(run_ts)
-    log = parsed.groupBy("batch", "attempt").agg(
+    log = parsed.groupBy("batch").agg(
         F.count(F.when(F.col("line_kind") == "data", 1)).alias("lines_read"),
         F.count(F.when((F.col("line_kind") == "data") & F.col("reason").isNull(), 1)).alias("rows_appended"),
         F.count(F.when(F.col("reason").isNotNull(), 1)).alias("rows_rejected"))
-    log = log.select(F.col("attempt").cast("bigint").alias("attempt_id"),
+    log = log.select(F.lit(attempt_id).cast("bigint").alias("attempt_id"),
                      F.lit(run_id if run_id is not None else attempt_id).cast("bigint").alias("run_id"),
                      F.lit(app_name).cast("string").alias("app_name"), F.lit(pattern).alias("pattern"),
                      F.lit("OVERWRITE" if replace else "APPEND").alias("mode"), "batch",

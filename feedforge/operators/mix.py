@@ -17,7 +17,6 @@ from feedforge.functions import draws as D
 
 CHUNK = 1 << 16
 ROWS_PER_PARTITION = 100_000
-MAX_PARTITIONS = 100_000
 
 
 def expand_slots(plan: DataFrame, n_col: str = "n", key_cols=("batch",)) -> DataFrame:
@@ -34,7 +33,7 @@ def expand_slots(plan: DataFrame, n_col: str = "n", key_cols=("batch",)) -> Data
     # At least one task per core, at most one per chunk, about ROWS_PER_PARTITION rows each.
     parallelism = plan.sparkSession.sparkContext.defaultParallelism
     parts = max(math.ceil(total / ROWS_PER_PARTITION), parallelism)
-    parts = max(1, min(MAX_PARTITIONS, parts, n_chunks))
+    parts = max(1, min(parts, n_chunks))
     chunks = (checked.where(F.col(n_col) > 0)
               .withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"),
                                                           F.ceil(F.col(n_col) / CHUNK).cast("bigint") - 1))))

@@ -2,8 +2,7 @@
 
 A line's descriptor is found through its batch name: the stem of a well-formed name
 must equal the ``nameFile`` of a descriptor that passes validation.  The descriptor
-catalog is small, fixed-size metadata (one row per feed), so it is broadcast to the
-line scan; its size is checked before the hint is given.
+catalog holds one row per feed; Spark decides from its size how to join it.
 """
 
 from __future__ import annotations
@@ -16,16 +15,6 @@ from feedforge.functions import tokens as T
 from feedforge.sources import descriptors as Desc
 from feedforge.sources.landed import current_copies
 
-# Upper bound on descriptor rows broadcast to line scans.
-MAX_BROADCAST_DESCRIPTORS = 100_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_DESCRIPTORS) -> DataFrame:
-    """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df`` unchanged
-    (a shuffle join, with adaptive execution free to re-plan it)."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def feed_catalog(files: DataFrame) -> DataFrame:
     """Valid descriptors keyed by output stem, with the header text their files may carry."""
     d = Desc.valid_descriptors(files)
@@ -43,20 +32,22 @@ def with_stem(landed: DataFrame) -> DataFrame:
 
 def with_feed(landed: DataFrame, files: DataFrame, how: str = "inner") -> DataFrame:
     """Lines of batches whose well-formed stem has a valid descriptor, with its settings."""
-    cat = bounded_broadcast(feed_catalog(files))
+    cat = feed_catalog(files)
     return with_stem(landed).join(cat, "stem", how)
 
 
 def tokenized(lines: DataFrame) -> DataFrame:
     """Add ``stripped`` and the split ``tokens``, ``quoted``, ``unclosed`` (needs ``delimiter``).
 
-    The split is produced by a one-row generator (``inline``): the optimizer cannot
-    push filters on its output below it, so the fold runs once per line instead of
-    once more inside every join condition or filter that mentions its result.
+    The raw tokens and the split each come from a one-row generator (``inline``).  The
+    optimizer neither pushes filters below it nor copies its input into later
+    expressions, so the regular expression runs once per line.
     """
     df = lines.withColumn("stripped", T.strip_line(F.col("line")))
-    t = T.tokenize(F.col("stripped"), F.col("delimiter"))
-    return df.select("*", F.inline(F.array(t)))
+    raw = T.raw_tokens(F.col("stripped"), F.col("delimiter"))
+    df = df.select("*", F.inline(F.array(F.struct(raw.alias("raw_tokens")))))
+    t = T.tokenize(F.col("stripped"), F.col("delimiter"), F.col("raw_tokens"))
+    return df.select("*", F.inline(F.array(t))).drop("raw_tokens")
 
 
 def tokenize_lines(landed: DataFrame, files: DataFrame) -> DataFrame:
@@ -131,7 +122,7 @@ def unbalanced_quote_lines(landed: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def non_ascii_lines(landed: DataFrame, files: DataFrame) -> DataFrame:
-    cat = bounded_broadcast(feed_catalog(files).select("stem", "delimiter"))
+    cat = feed_catalog(files).select("stem", "delimiter")
     df = with_stem(landed).join(cat, "stem", "left")
     s = T.strip_line(F.col("line"))
     tab_ok = F.coalesce(F.contains(F.col("delimiter"), F.lit("\t")), F.lit(False))

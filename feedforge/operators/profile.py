@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from feedforge.functions import names
 from feedforge.functions import tokens as T
-from feedforge.operators.parse import bounded_broadcast, feed_catalog, parsed_lines, tokenized, with_feed, with_stem
+from feedforge.operators.parse import feed_catalog, parsed_lines, tokenized, with_feed, with_stem
 from feedforge.sources.landed import current_copies
 
 
@@ -118,7 +118,7 @@ def token_length_quantiles(landed: DataFrame, files: DataFrame, accuracy: int =
 
 def infer_line_schema(landed: DataFrame, files: DataFrame) -> DataFrame:
     """Field count (most common token count) and narrowest type per position, per stem."""
-    cat = bounded_broadcast(feed_catalog(files).select("stem", "delimiter", "header", "header_text", "n_fields", "fields"))
+    cat = feed_catalog(files).select("stem", "delimiter", "header", "header_text", "n_fields", "fields")
     cur = with_stem(current_copies(landed)).where(F.col("stem").isNotNull())
     df = cur.join(cat, "stem", "left").withColumn("delimiter", F.coalesce("delimiter", F.lit(",")))
     t = tokenized(df)
@@ -191,10 +191,10 @@ def batch_quality_report(landed: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def declared_vs_observed_share(landed: DataFrame, files: DataFrame) -> DataFrame:
-    p = current_parsed(landed, files).where(F.col("line_kind") == "data")
-    shaped = p.withColumn("_vs", F.when(F.col("unclosed"), F.lit(False)).otherwise(
+    is_data = F.col("line_kind") == "data"
+    shaped = current_parsed(landed, files).withColumn("_vs", F.when(~is_data | F.col("unclosed"), F.lit(False)).otherwise(
         shape_class(shape_letters()) == "valid_shape"))
-    agg = shaped.groupBy("batch", "stem").agg(F.count("*").alias("data_lines"),
+    agg = shaped.groupBy("batch", "stem").agg(F.count(F.when(is_data, 1)).alias("data_lines"),
                                               F.count(F.when(F.col("_vs"), 1)).alias("valid_shaped"))
     pn = names.parse_batch_name(F.col("batch"))
     agg = agg.withColumn("declared_pct", pn["valid_pct"]).where(

@@ -305,7 +305,7 @@ def fault_detection_matrix(spark, tables_dir, seed: int = SEED):
     feed = P.feed_catalog(_files(spark, tables_dir)).select(
         F.col("stem").alias("stream"), "n_fields", "header_text").withColumn("header", F.lit(None).cast("int"))
     lines = rows.select("batch", "stream", "kind", "line", "fields", "delimiter",
-                        (F.col("row_id") + 1).alias("line_no")).join(P.bounded_broadcast(feed), "stream")
+                        (F.col("row_id") + 1).alias("line_no")).join(feed, "stream")
     parsed = P.parsed_lines(lines)
     agg = parsed.groupBy(F.col("stream").alias("name_file"), "kind").agg(
         F.count("*").alias("lines"), F.count(F.when(F.col("reason").isNotNull(), 1)).alias("flagged"))
@@ -395,7 +395,7 @@ def orphan_batches(spark, tables_dir):
     passing = P.feed_catalog(files).select("stem", F.lit(True).alias("_passes"))
     declared = (Desc.parse_descriptors(files).where(F.coalesce(F.col("name_file"), F.lit("")) != "")
                 .select(F.col("name_file").alias("stem")).distinct().withColumn("_declared", F.lit(True)))
-    j = counts.join(F.broadcast(passing), "stem", "left").join(F.broadcast(declared), "stem", "left")
+    j = counts.join(passing, "stem", "left").join(declared, "stem", "left")
     reason = (F.when(~F.col("well_formed"), F.lit("bad_batch_name"))
               .when(F.col("_passes").isNull() & F.col("_declared").isNotNull(), F.lit("invalid_descriptor"))
               .when(F.col("_passes").isNull(), F.lit("no_descriptor")))
@@ -546,12 +546,16 @@ def _init_log(spark, tables_dir, path):
 
 
 def _contact_load(spark, tables_dir, pattern, run_ts, attempt_id, replace=False, skip_committed=False,
-                  table_name=I.CONTACT_TABLE, target_table="contact_history"):
+                  table_name=I.CONTACT_TABLE, target_table="contact_history", target=None, log=None):
+    """Load into the ``target`` and ``log`` folders, or else into new ones that begin as the given tables."""
     files, landed = _files(spark, tables_dir), _landed(spark, tables_dir)
     dirs = _load_folders(spark, "load")
     columns = I.TARGET_COLUMNS[table_name]
-    I.init_target(table(spark, tables_dir, target_table), dirs["target"], columns)
-    _init_log(spark, tables_dir, dirs["log"])
+    if target is None:
+        I.init_target(table(spark, tables_dir, target_table), dirs["target"], columns)
+    if log is None:
+        _init_log(spark, tables_dir, dirs["log"])
+    dirs |= {"target": target or dirs["target"], "log": log or dirs["log"]}
     lines = I.selected_lines(landed, files, pattern, table_name)
     if skip_committed:
         done = I.committed_batches(spark.read.parquet(dirs["log"]), table_name)
@@ -562,9 +566,9 @@ def _contact_load(spark, tables_dir, pattern, run_ts, attempt_id, replace=False,
 
 
 def ingest_append_batches(spark, tables_dir, pattern: str = I.CONTACT_PATTERN, run_ts=RUN_TS,
-                          attempt_id: int = 1_000_000):
+                          attempt_id: int = 1_000_000, target: str | None = None, log: str | None = None):
     """Load matching contact batches; returns the contact table afterwards."""
-    _, dirs, cols = _contact_load(spark, tables_dir, pattern, run_ts, attempt_id)
+    _, dirs, cols = _contact_load(spark, tables_dir, pattern, run_ts, attempt_id, target=target, log=log)
     return I.read_target(spark, dirs["target"], cols)
 
 
@@ -577,16 +581,16 @@ def insurance_profile_load(spark, tables_dir, pattern: str = I.PROFILE_PATTERN,
 
 
 def resume_ingest_after_stop(spark, tables_dir, pattern: str = I.CONTACT_PATTERN, run_ts=RUN_TS,
-                             attempt_id: int = 1_000_000):
+                             attempt_id: int = 1_000_000, target: str | None = None, log: str | None = None):
     """Load only the selected batches with no succeeded attempt; returns the rows added."""
-    rows, _, _ = _contact_load(spark, tables_dir, pattern, run_ts, attempt_id, skip_committed=True)
+    rows, _, _ = _contact_load(spark, tables_dir, pattern, run_ts, attempt_id, skip_committed=True, target=target, log=log)
     return rows
 
 
 def batch_overwrite_load(spark, tables_dir, pattern: str = I.CONTACT_PATTERN, run_ts=RUN_TS,
-                         attempt_id: int = 1_000_000):
+                         attempt_id: int = 1_000_000, target: str | None = None, log: str | None = None):
     """Reload matching batches, replacing their rows; returns the contact table afterwards."""
-    _, dirs, cols = _contact_load(spark, tables_dir, pattern, run_ts, attempt_id, replace=True)
+    _, dirs, cols = _contact_load(spark, tables_dir, pattern, run_ts, attempt_id, replace=True, target=target, log=log)
     return I.read_target(spark, dirs["target"], cols)
 
 

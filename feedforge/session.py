@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import SparkSession
 
 # Settings every feedforge session should carry.  The codegen limit keeps wide
@@ -35,17 +33,14 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
 def work_dir(spark: SparkSession) -> str:
     """The shared folder that jobs write intermediate tables and outputs under.
 
-    On a cluster this is ``spark.checkpoint.dir`` (a shared file system path set by
-    the cluster).  Only when the session names none, as in local tests, a fresh
-    folder is created and registered as the checkpoint folder.
+    This is ``spark.checkpoint.dir``, a path that all executors reach, or else the checkpoint
+    folder set on the Spark context.
     """
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
         d = spark.sparkContext.getCheckpointDir()
     if not d:
-        d = tempfile.mkdtemp(prefix="feedforge-")
-        spark.sparkContext.setCheckpointDir(d)
-        d = spark.sparkContext.getCheckpointDir()
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     return d.rstrip("/")
 
 

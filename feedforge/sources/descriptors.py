@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedforge.functions.tokens import SUPPORTED_TYPES
+from feedforge.session import new_scratch
 
 FIELD_TYPE = "array<struct<name:string,hive_type:string,nullable:boolean,pivot:boolean>>"
 
@@ -49,23 +50,17 @@ def is_hidden(path: Column) -> Column:
     return F.startswith(n, F.lit("_")) | F.startswith(n, F.lit("."))
 
 
-# Most descriptor files a catalog may hold before parsing stays distributed.
-MAX_LOCAL_DESCRIPTORS = 100_000
-
-
 def load_catalog(files: DataFrame) -> DataFrame:
-    """Parse the descriptor files once and keep the result as a small local table.
+    """Parse the descriptor files once and read the result back from the shared work folder.
 
-    The descriptor folders hold one file per feed, a fixed-size metadata table, so
-    the parsed rows are brought to the driver once (after a size check) and every
-    later step of a job plans against that small relation instead of re-parsing.
-    Larger catalogs stay distributed.
+    Later steps of a job then plan against a small table of known size instead of parsing
+    the files again.
     """
+    spark = files.sparkSession
+    path = new_scratch(spark, "descriptors")
     parsed = parse_descriptors(files)
-    if files.limit(MAX_LOCAL_DESCRIPTORS + 1).count() > MAX_LOCAL_DESCRIPTORS:
-        return parsed
-    rows = parsed.collect()
-    return files.sparkSession.createDataFrame(rows, parsed.schema)
+    parsed.write.parquet(path)
+    return spark.read.schema(parsed.schema).parquet(path)
 
 
 def parse_descriptors(files: DataFrame) -> DataFrame:
@@ -221,11 +216,10 @@ def resolve_arguments(args: DataFrame, files: DataFrame) -> DataFrame:
     An argument reaches a file it names exactly, or, after dropping one trailing ``/``,
     the direct, non-hidden files of the folder it names.  Returns
     ``(arg, path, found, error)``, with one ``found = false`` row for an argument that
-    reaches nothing.  The descriptor side is small metadata and is broadcast.
+    reaches nothing.
     """
     scan = parse_descriptors(files).select("path", "error", folder(F.col("path")).alias("folder"),
                                            is_hidden(F.col("path")).alias("hidden"))
-    scan = F.broadcast(scan)
     a = args.select("arg").distinct()
     by_file = a.join(scan, a["arg"] == scan["path"]).select("arg", "path", "error")
     a2 = a.withColumn("as_folder", F.regexp_replace("arg", "/$", ""))

@@ -21,12 +21,12 @@ DEFAULT_BLOCK = 10
 
 def parse_row_count(arg: Column) -> Column:
     """Optional ``+`` then ASCII digits, at most 2147483647; else null."""
-    return F.when(arg.rlike(r"^\+?[0-9]+$"), F.regexp_replace(arg, r"^\+", "").try_cast("int"))
+    return F.when(arg.rlike(r"^\+?[0-9]+\z"), F.regexp_replace(arg, r"^\+", "").try_cast("int"))
 
 
 def parse_valid_pct(arg: Column) -> Column:
     """``struct<valid_pct, pct_clamped>``: unreadable or out-of-range shares become 100."""
-    v = F.when(arg.rlike(r"^[+-]?[0-9]+(\.[0-9]+)?$"), arg.try_cast("double"))
+    v = F.when(arg.rlike(r"^[+-]?[0-9]+(\.[0-9]+)?\z"), arg.try_cast("double"))
     bad = v.isNull() | (v < 0) | (v > 100)
     return F.struct(F.when(bad, F.lit(100.0)).otherwise(v).alias("valid_pct"), bad.alias("pct_clamped"))
 

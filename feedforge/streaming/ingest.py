@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedforge.operators import ingest as I
-from feedforge.operators.parse import bounded_broadcast, parsed_lines, with_feed
+from feedforge.operators.parse import parsed_lines, with_feed
 from feedforge.sources.batches import select_batches
 
 LANDED_SCHEMA = "batch string, file string, line_no bigint, line string, landed_at timestamp"
@@ -51,7 +51,7 @@ def merge_micro_batch(batch_df: DataFrame, epoch_id: int, files: DataFrame, stat
     keys = new.select("file_key").distinct()
     merged = new
     if _exists(spark, kept_path):
-        stored = spark.read.schema(KEPT_SCHEMA).parquet(kept_path).join(bounded_broadcast(keys), "file_key")
+        stored = spark.read.schema(KEPT_SCHEMA).parquet(kept_path).join(keys, "file_key")
         merged = new.unionByName(stored)
     latest = merged.groupBy("file_key").agg(F.max("landed_at").alias("_latest"))
     current = (merged.join(latest, "file_key").where(F.col("landed_at") == F.col("_latest")).drop("_latest")

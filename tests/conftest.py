@@ -43,14 +43,10 @@ def descriptor(name_file, fields, delimiter=",", **extra):
     return json.dumps(body)
 
 
-CONTACT_FIELDS = [("CustomerID", "double", False, False), ("TreatmentInstID", "double", False, False),
-                  ("ContactStatusID", "double", True, False), ("ContactDateTime", "string", True, False),
-                  ("UpdateDateTime", "string", True, False), ("UserDefinedFields", "string", True, False),
-                  ("CELLCODE", "string", True, False)]
-PROFILE_FIELDS = [(n, "string", True, False) for n in (
-    ["ID_PRS", "AGE_PPH", "LB_STATUT_CLI"]
-    + [f"NBR_CNT_{s}" for s in ("ACCIDENT", "DECES", "DEPENDANCE", "NIV1", "OBSEQUES", "AUTRES_PREV")]
-    + [f"ANCIENNETE_{s}" for s in ("ACCIDENT", "DECES", "DEPENDANCE", "NIV1", "OBSEQUES", "AUTRES_PREV")])]
+CONTACT_FIELDS = [("parcel", "double", False, False), ("route", "double", False, False), ("weight", "double", True, False),
+                  ("picked_up", "string", True, False), ("delivered", "string", True, False), ("remark", "string", True, False),
+                  ("depot", "string", True, False)]
+PROFILE_FIELDS = [(f"answer_{i}", "string", True, False) for i in range(1, 16)]
 COVERAGE_FIELDS = [("id", "int", False, True), ("quantity", "int", True, False), ("code", "string", False, False),
                    ("ratio[a,b]", "double", True, False)]
 

@@ -76,10 +76,10 @@ def test_allowed_kinds_only(spark, catalog):
 
 
 def test_same_rows_whatever_the_split(spark, catalog, monkeypatch):
-    a = G.generate_dataset(catalog, F1, 3000, 70, None, 42).orderBy("row_id").collect()
+    a = G.generate_dataset(catalog, F1, 3000, 70, None, 42, run_ts="2024-01-02 03:04:00").orderBy("row_id").collect()
     monkeypatch.setattr(mix, "ROWS_PER_PARTITION", 97)
     monkeypatch.setattr(mix, "CHUNK", 50)
-    b = G.generate_dataset(catalog, F1, 3000, 70, None, 42).orderBy("row_id").collect()
+    b = G.generate_dataset(catalog, F1, 3000, 70, None, 42, run_ts="2024-01-02 03:04:00").orderBy("row_id").collect()
     assert [tuple(r) for r in a] == [tuple(r) for r in b]
     c = G.generate_dataset(catalog, F1, 3000, 70, None, 43).orderBy("row_id").collect()
     assert sum(x["line"] != y["line"] for x, y in zip(a, c)) > 2900
@@ -138,6 +138,11 @@ def test_catalog_writes_one_folder_per_batch(spark, catalog, scratch):
     counts = {r["batch"]: r["count"] for r in read_batches(spark, out).groupBy("batch").count().collect()}
     assert counts == {"feed001.dat.100.0-0.0.202401020304": 30, "feed001.dat.80.0-20.0.202401020304": 100,
                       "other003.dat.80.0-20.0.202401020304": 100}
+    # a batch without lines replaces the lines of an earlier one
+    G.generate_dataset(catalog, F1, 0, 100, None, 7, run_ts="2024-01-02 03:04:00", out_dir=out)
+    assert {r["batch"] for r in read_batches(spark, out).select("batch").distinct().collect()} == set(batches)
+    with pytest.raises(ValueError, match="no descriptor file"):
+        G.generate_dataset(catalog, "/meta/none.schema", 10)
 
 
 def test_generate_for_keys(spark, catalog):

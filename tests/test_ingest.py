@@ -53,7 +53,7 @@ def test_append_keeps_rows_and_doubles_on_rerun(spark, landed, catalog, scratch)
     assert [(r["batch"], r["line_no"], r["reason"]) for r in q] == [(B1, 3, "wrong_type")]
     log = {r["batch"]: r for r in spark.read.parquet(d["log"]).collect()}
     assert (log[B1]["lines_read"], log[B1]["rows_appended"], log[B1]["rows_rejected"]) == (3, 2, 1)
-    assert log[B1]["attempt_id"] != log[B2]["attempt_id"]
+    assert log[B1]["attempt_id"] == log[B2]["attempt_id"] == row["load_attempt_id"] == 100
     load(spark, landed, catalog, d, attempt=200, staging="staging2")
     assert I.read_target(spark, d["target"], I.CONTACT_COLUMNS).where(F.col("src_batch") == B1).count() == 4
 
@@ -70,6 +70,27 @@ def test_overwrite_is_idempotent(spark, landed, catalog, scratch):
     assert once == twice and len(once) == 4
 
 
+def test_attempt_stopped_before_its_log_can_run_again(spark, landed, catalog, scratch):
+    d = dirs(scratch)
+    I.init_target(spark.createDataFrame([], I.target_schema(I.CONTACT_COLUMNS)), d["target"], I.CONTACT_COLUMNS)
+    lines = I.selected_lines(landed, catalog, I.CONTACT_PATTERN, I.CONTACT_TABLE)
+    I.append_rows(I.target_rows(I.parsed_lines(lines), I.CONTACT_COLUMNS, dt.datetime(2024, 7, 1), 100), d["target"])
+    load(spark, landed, catalog, d)
+    assert I.read_target(spark, d["target"], I.CONTACT_COLUMNS).count() == 4
+    assert spark.read.parquet(d["log"]).count() == 2
+
+
+def test_overwrite_clears_batches_that_no_longer_parse(spark, landed, catalog, scratch):
+    d = dirs(scratch)
+    existing = spark.createDataFrame([(1.0, 2.0, None, None, None, None, "old", b, dt.datetime(2024, 1, 1), 7)
+                                      for b in (B1, B2, "other")], I.target_schema(I.CONTACT_COLUMNS))
+    I.init_target(existing, d["target"], I.CONTACT_COLUMNS)
+    # lines cut off for the test, so that none of them parses
+    load(spark, landed.withColumn("line", F.lit("cut off")), catalog, d, replace=True)
+    left = I.read_target(spark, d["target"], I.CONTACT_COLUMNS)
+    assert [r["src_batch"] for r in left.collect()] == ["other"]
+
+
 def test_committed_batches_are_skipped(spark, landed, catalog):
     log = spark.createDataFrame([(1, 1, None, "p", "APPEND", B1, "crm_contact_hist", dt.datetime(2024, 1, 1), None,
                                   "SUCCEEDED", 1, 1, 0),

@@ -72,7 +72,7 @@ def landed(spark):
         (b, "p0", 2, "\"x\",0.2,0.3,\"a\",\"b\",\"c\",\"d\"", t2),
         (b, "p0", 3, "", t2),
         (b, "p0", 4, "0.1,0.2,0.3,\"unclosed,\"b\",\"c\",\"d", t2),
-        ("feed002.dat.85.5-14.5.202401311240", "p0", 1, ",".join(f'{n}' for n in ["ID_PRS", "AGE_PPH"]), t1),
+        ("feed002.dat.85.5-14.5.202401311240", "p0", 1, "answer_1,answer_2", t1),
         ("FEED001.DAT.80.0-20.0.202406150930", "p0", 1, "0.1", t1),
         ("feed001.dat.80.0-20.0.2024061509", "p0", 1, "0.1", t1),
         ("feed001.dat.80.0-20.0.202413150930", "p0", 1, "0.1", t1),
@@ -120,11 +120,7 @@ def test_quarantine_and_orphans(landed, catalog):
 
 
 def test_header_detection(spark, catalog):
-    header = ",".join(["ID_PRS", "AGE_PPH", "LB_STATUT_CLI"]
-                      + [f"NBR_CNT_{s}" for s in ("ACCIDENT", "DECES", "DEPENDANCE", "NIV1", "OBSEQUES",
-                                                 "AUTRES_PREV")]
-                      + [f"ANCIENNETE_{s}" for s in ("ACCIDENT", "DECES", "DEPENDANCE", "NIV1", "OBSEQUES",
-                                                    "AUTRES_PREV")])
+    header = ",".join(f"answer_{i}" for i in range(1, 16))
     t = dt.datetime(2024, 1, 1)
     rows = [("feed002.dat.80.0-20.0.202401010000", "a", 1, "﻿" + header + "\r", t),
             ("feed002.dat.80.0-20.0.202401010000", "a", 2, header, t),
