@@ -32,25 +32,16 @@ def join_tokens(tokens: Column, delimiter: Column) -> Column:
     return F.call_function("array_join", tokens, delimiter, F.lit(""))
 
 
-def plan_width(plan: DataFrame) -> list[int]:
-    """Field-list lengths present in a plan (a small table: one row per batch)."""
-    return [r[0] for r in plan.select(F.size("fields")).distinct().collect() if r[0] is not None]
-
-
-def render_slots(slots: DataFrame, strategies: Mapping[str, S.Strategy] | None = None, block: int = 10,
-                 width: int | None = None) -> DataFrame:
+def render_slots(slots: DataFrame, strategies: Mapping[str, S.Strategy] | None = None, block: int = 10) -> DataFrame:
     """Add ``kind``, ``tokens``, ``n_tokens`` and ``line`` to slot rows.
 
     ``slots`` needs ``row_id``, ``stream``, ``seed``, ``k``, ``kinds``, ``fields`` and
-    ``delimiter``.  By default the strategies run as ``transform`` lambdas, which
-    plan and start at once; passing ``width`` (the field-list lengths present, see
-    ``plan_width``) selects the unrolled, compiled form, which pays a compile cost
-    per executor and only wins on long runs.
+    ``delimiter``.
     """
     strat = dict(strategies) if strategies is not None else dict(S.BUILTIN)
     row_id, seed, stream = F.col("row_id"), F.col("seed"), F.col("stream")
     df = slots.withColumn("kind", mix.assign_kind(row_id, F.col("k"), F.col("kinds"), seed, stream, block))
-    df = S.add_tokens(df, F.col("kind"), strat, width, seed, stream, row_id)
+    df = df.withColumn("tokens", S.render(F.col("kind"), S.cells(F.col("fields"), seed, stream, row_id), strat))
     return (df.withColumn("n_tokens", F.size("tokens").cast("int"))
             .withColumn("line", join_tokens(F.col("tokens"), F.col("delimiter"))))
 
@@ -222,10 +213,9 @@ def kind_rows(descriptors: DataFrame, n: int, kind: str, seed: int = DEFAULT_SEE
     plan = descriptors.select(F.col("name_file").alias("stream"), F.col("name_file").alias("batch"),
                               F.lit(int(seed)).cast("bigint").alias("seed"), F.lit(int(n)).cast("bigint").alias("n"),
                               "fields", "delimiter")
-    slots = mix.expand_slots(plan).withColumn("_kind", F.lit(kind))
-    out = S.add_tokens(slots, F.col("_kind"), {kind: strat[kind]}, None, F.col("seed"), F.col("stream"),
-                       F.col("row_id"))
-    return out.select(F.col("stream").alias("name_file"), "row_id", "tokens", "fields")
+    cells = S.cells(F.col("fields"), F.col("seed"), F.col("stream"), F.col("row_id"))
+    return mix.expand_slots(plan).select(F.col("stream").alias("name_file"), "row_id", strat[kind](cells).alias("tokens"),
+                                         "fields")
 
 
 def typed_fields_of(df: DataFrame, columns: Sequence[str]) -> list[tuple[str, str]]:
@@ -296,8 +286,8 @@ def replay_requests(requests: DataFrame, files: DataFrame, out_dir: str) -> Data
     # The verdicts and the per-batch plan feed several actions (sizing, writing,
     # counting); a reliable checkpoint in the shared checkpoint folder computes each
     # once and cuts their lineage.
-    req = R.validate_requests(requests, files).select("request_id", "reason").checkpoint()
-    plan = (R.accepted_outputs(requests, files)
+    req = R.validate_requests(requests, files).checkpoint()
+    plan = (R.outputs_of(req, files)
             .select("request_id", "path", "batch", "submitted_at",
                     F.regexp_replace("out_dir", "/+$", "").alias("out_key"),
                     F.col("name_file").alias("stream"),
@@ -312,7 +302,7 @@ def replay_requests(requests: DataFrame, files: DataFrame, out_dir: str) -> Data
     per = plan.groupBy("request_id").agg(
         F.count_distinct("batch").cast("int").alias("n_batches"), F.sum("n").cast("bigint").alias("n_lines"),
         F.sum((F.col("n") / 10 * (10 - F.col("k"))).cast("bigint")).alias("n_valid"))
-    return (req.join(per, "request_id", "left")
+    return (req.select("request_id", "reason").join(per, "request_id", "left")
             .select("request_id", F.when(F.col("reason").isNull(), "ok").otherwise("rejected").alias("status"),
                     "reason", F.coalesce("n_batches", F.lit(0)).cast("int").alias("n_batches"),
                     F.coalesce("n_lines", F.lit(0)).cast("bigint").alias("n_lines"),

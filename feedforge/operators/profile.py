@@ -9,7 +9,7 @@ hot stem costs no more than a cold one after the partial aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedforge.functions import names
@@ -20,7 +20,8 @@ from feedforge.sources.landed import current_copies
 
 def current_parsed(landed: DataFrame, files: DataFrame) -> DataFrame:
     """Current copies of batches whose stem has a descriptor, tokenized and classified."""
-    return parsed_lines(with_feed(current_copies(landed), files))
+    known = with_stem(landed).join(feed_catalog(files).select("stem"), "stem", "left_semi").drop("stem")
+    return parsed_lines(with_feed(current_copies(known), files))
 
 
 def data_lines(parsed: DataFrame) -> DataFrame:
@@ -117,7 +118,10 @@ def token_length_quantiles(landed: DataFrame, files: DataFrame, accuracy: int =
 
 
 def infer_line_schema(landed: DataFrame, files: DataFrame) -> DataFrame:
-    """Field count (most common token count) and narrowest type per position, per stem."""
+    """Field count (most common token count) and narrowest type per position, per stem.
+
+    Lines are split once: types are gathered for every token count, then the most common count is kept.
+    """
     cat = feed_catalog(files).select("stem", "delimiter", "header", "header_text", "n_fields", "fields")
     cur = with_stem(current_copies(landed)).where(F.col("stem").isNotNull())
     df = cur.join(cat, "stem", "left").withColumn("delimiter", F.coalesce("delimiter", F.lit(",")))
@@ -125,19 +129,17 @@ def infer_line_schema(landed: DataFrame, files: DataFrame) -> DataFrame:
     header = (F.col("line_no") == 1) & F.coalesce(F.col("header") == 1, F.lit(False)) & (
         F.col("stripped") == F.col("header_text"))
     lines = t.where(~F.col("unclosed") & (F.col("stripped") != "") & ~F.coalesce(header, F.lit(False)))
-    lines = lines.select("stem", "tokens", "quoted", F.size("tokens").alias("n"))
-    counts = lines.groupBy("stem", "n").count()
-    mode = counts.groupBy("stem").agg(F.max_by("n", F.struct("count", -F.col("n"))).alias("n_fields"))
-    used = lines.join(mode, "stem").where(F.col("n") == F.col("n_fields"))
-    cells = used.select("stem", "n_fields", F.posexplode(F.arrays_zip("tokens", "quoted")).alias("pos", "c"))
+    cells = lines.select("stem", F.size("tokens").alias("n_fields"),
+                         F.posexplode(F.arrays_zip("tokens", "quoted")).alias("pos", "c"))
     tok, q = F.col("c.tokens"), F.col("c.quoted")
-    agg = cells.groupBy("stem", "pos").agg(
-        F.first("n_fields").alias("n_fields"),
+    agg = cells.groupBy("stem", "n_fields", "pos").agg(
         F.bool_and(tok.isNull() | T.is_int_token(tok, q)).alias("all_int"),
         F.bool_and(tok.isNull() | T.is_decimal_token(tok, q)).alias("all_dec"),
         F.bool_or(tok.isNotNull()).alias("any_value"),
         F.bool_or(tok.isNull()).alias("nullable"),
         F.count("*").alias("lines"))
+    rank = F.struct("lines", -F.col("n_fields"))
+    agg = agg.withColumn("usual", F.max(rank).over(Window.partitionBy("stem"))).where(F.col("usual") == rank)
     hive = (F.when(~F.col("any_value"), F.lit("string")).when(F.col("all_int"), F.lit("int"))
             .when(F.col("all_dec"), F.lit("double")).otherwise(F.lit("string")))
     return agg.select("stem", F.col("n_fields").cast("int").alias("n_fields"), F.col("pos").cast("int").alias("pos"),

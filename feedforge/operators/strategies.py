@@ -126,135 +126,3 @@ def drop_last(cs: Column) -> Column:
     """Example custom fault: the valid tokens without the last one."""
     v = valid_tokens(cs)
     return F.slice(v, 1, F.size(v) - 1)
-
-
-# ---------------------------------------------------------------- unrolled form
-#
-# Lambdas inside ``transform`` run interpreted.  As an option for long generation
-# runs, the built-in strategies can be unrolled by field position instead: each
-# position's hash, words and tokens become flat columns that code generation
-# compiles.  Positions past a row's field count stay null and are sliced off.  The
-# compiled form is only slightly faster per row and costs a sizeable compile per
-# executor, so it is opt-in.
-
-MAX_UNROLLED_FIELDS = 128
-
-
-MASK_SQL = str(D.WORD_MASK)
-
-
-def _hash_sql(i: int, salt: str) -> str:
-    return (f"xxhash64(CAST(seed AS BIGINT), CAST(stream AS STRING), CAST(row_id AS BIGINT), CAST({i} AS INT), "
-            f"'v', '{salt}')")
-
-
-def _cell_sql(width: int) -> list[str]:
-    """Per-position words ``_a{i}``, ``_b{i}``, coin ``_c{i}``, type ``_t{i}`` and
-    nullable flag ``_n{i}``, as SQL text (same draws as ``draws.cell_hash``)."""
-    out = []
-    for i in range(width):
-        live = f"{i} < size(fields)"
-        out += [f"CASE WHEN {live} THEN {_hash_sql(i, 'a')} & {MASK_SQL} END AS _a{i}",
-                f"CASE WHEN {live} THEN {_hash_sql(i, 'b')} & {MASK_SQL} END AS _b{i}",
-                f"CASE WHEN {live} THEN {_hash_sql(i, 'a')} < 0 END AS _c{i}",
-                f"get(fields, {i}).hive_type AS _t{i}",
-                f"get(fields, {i}).nullable AS _n{i}"]
-    return out
-
-
-def _double_sql(a: str) -> str:
-    return f"CAST(FLOOR((pmod({a}, 200) + 1) / 2) / 100.0D AS STRING)"
-
-
-def _int_sql(a: str) -> str:
-    return f"CAST(CAST(pmod({a}, 4294967296) - 2147483648 AS INT) AS STRING)"
-
-
-def _string_sql(a: str, b: str) -> str:
-    letters = [f"char({D.PRINTABLE_FIRST} + pmod({w} div {D.PRINTABLE_COUNT ** k}, {D.PRINTABLE_COUNT}))"
-               for w in (a, b) for k in range(D.STRING_LENGTH // 2)]
-    s = f"concat({', '.join(letters)})"
-    for ch in D.REMOVED_CHARS:
-        lit = ch.replace("\\", "\\\\").replace("'", "\\'")
-        s = f"replace({s}, '{lit}', '')"
-    return f"concat('\"', {s}, '\"')"
-
-
-def _primitive_sql(width: int, kind: str) -> list[str]:
-    """Per position, the one primitive token the row's kind needs (double ``_d``, int
-    ``_i`` or string ``_s``), each expression written once and evaluated only when
-    needed; the others stay null."""
-    out = []
-    for i in range(width):
-        a, b, c, t, nl = f"_a{i}", f"_b{i}", f"_c{i}", f"_t{i}", f"_n{i}"
-        as_valid = f"{kind} IN ('valid', 'extra_columns')"
-        need_d = (f"({as_valid} AND {t} = 'double') OR ({kind} = 'wrong_type' AND {t} = 'string') "
-                  f"OR ({kind} = 'null_fault' AND NOT {c} AND {nl})")
-        need_s = (f"({as_valid} AND {t} = 'string') OR ({kind} = 'wrong_type' AND {t} <> 'string') "
-                  f"OR ({kind} = 'null_fault' AND NOT {c} AND NOT {nl})")
-        need_i = f"{as_valid} AND {t} = 'int'"
-        out += [f"CASE WHEN {need_d} THEN {_double_sql(a)} END AS _d{i}",
-                f"CASE WHEN {need_i} THEN {_int_sql(a)} END AS _i{i}",
-                f"CASE WHEN {need_s} THEN {_string_sql(a, b)} END AS _s{i}"]
-    return out
-
-
-def _builtin_tokens_sql(width: int, kind: str) -> str:
-    toks = [f"coalesce(_d{i}, _i{i}, _s{i})" for i in range(width)]
-    extra = ", ".join(f"{t}, '{D.EXTRA_TOKEN}'" for t in toks)
-    return (f"CASE WHEN {kind} = 'extra_columns' THEN slice(array({extra}), 1, 2 * size(fields)) "
-            f"ELSE slice(array({', '.join(toks)}), 1, size(fields)) END")
-
-
-def _unrolled_cells(width: int) -> Column:
-    structs = ", ".join(f"named_struct('t', _t{i}, 'nl', _n{i}, 'a', _a{i}, 'b', _b{i}, 'coin', _c{i})"
-                        for i in range(width))
-    return F.expr(f"slice(array({structs}), 1, size(fields))")
-
-
-WIDTH_BUCKETS = (8, 16, 32, 64, 128)
-
-
-def add_tokens(df, kind: Column, strategies: Mapping[str, Strategy], widths,
-               seed: Column, stream: Column, row_id: Column):
-    """Add ``tokens`` for each row's kind.
-
-    ``widths`` are the field-list lengths present in ``df`` (from the small plan
-    table), or None.  Rows are split into width buckets and each bucket is unrolled
-    to its own width, so generated code stays small; lists wider than
-    ``MAX_UNROLLED_FIELDS`` (or unknown widths) use the lambda form.
-    """
-    if widths is None:
-        return _add_tokens_width(df, kind, strategies, None, seed, stream, row_id)
-    widths = sorted({int(w) for w in widths}) or [0]
-    out, lo = None, -1
-    for cap in [*WIDTH_BUCKETS, None]:
-        hi = cap if cap is not None else max(widths)
-        if not any(lo < w <= hi for w in widths):
-            lo = hi
-            continue
-        part = df.where((F.size("fields") > lo) & (F.size("fields") <= hi))
-        part = _add_tokens_width(part, kind, strategies, hi if cap is not None else None, seed, stream, row_id)
-        out = part if out is None else out.unionByName(part)
-        lo = hi
-        if cap is None or hi >= max(widths):
-            break
-    return out
-
-
-def _add_tokens_width(df, kind: Column, strategies: Mapping[str, Strategy], width: int | None,
-                      seed: Column, stream: Column, row_id: Column):
-    """Tokens for rows with at most ``width`` fields.  The unrolled form needs the
-    cell coordinates in columns named ``seed``, ``stream`` and ``row_id``."""
-    if width is None or width > MAX_UNROLLED_FIELDS:
-        return df.withColumn("tokens", render(kind, cells(F.col("fields"), seed, stream, row_id), strategies))
-    width = max(width, 1)
-    df = df.withColumn("_kind", kind).selectExpr("*", *_cell_sql(width))
-    df = df.selectExpr("*", *_primitive_sql(width, "_kind"))
-    builtin = F.expr(_builtin_tokens_sql(width, "_kind"))
-    expr = None
-    for name, fn in strategies.items():
-        col = builtin if fn is BUILTIN.get(name) else fn(_unrolled_cells(width))
-        expr = F.when(F.col("_kind") == name, col) if expr is None else expr.when(F.col("_kind") == name, col)
-    helper = [f"_{p}{i}" for i in range(width) for p in "abctndis"]
-    return df.withColumn("tokens", expr).drop(*helper, "_kind")

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedforge.functions.names import batch_name
 from feedforge.sources.descriptors import parse_descriptors, resolve_arguments, validate_descriptors
 
 # Fault kinds in their canonical order, and the old command-line spellings.
@@ -81,7 +82,7 @@ def request_arguments(requests: DataFrame) -> DataFrame:
 def request_reach(requests: DataFrame, files: DataFrame) -> DataFrame:
     """(request_id, arg, path, found, reason) for every descriptor argument of every
     request; ``reason`` is the reached descriptor's validation verdict."""
-    verdicts = F.broadcast(validate_descriptors(parse_descriptors(files)).select("path", "reason"))
+    verdicts = validate_descriptors(parse_descriptors(files)).select("path", "reason")
     args = request_arguments(requests)
     reach = resolve_arguments(args, files)
     return (args.join(reach, "arg").join(verdicts, "path", "left")
@@ -108,17 +109,21 @@ def request_validation(requests: DataFrame, files: DataFrame) -> DataFrame:
         "request_id", "row_count", "valid_pct", "pct_clamped", "kinds", "ok", "reason")
 
 
-def accepted_outputs(requests: DataFrame, files: DataFrame, block=DEFAULT_BLOCK) -> DataFrame:
-    """One row per (accepted request, reached descriptor) with the descriptor's settings."""
-    from feedforge.functions.names import batch_name
-
-    ok = validate_requests(requests, files, block).where("ok")
-    reach = request_reach(requests, files).where("found").select("request_id", "path").distinct()
-    desc = F.broadcast(parse_descriptors(files).select("path", "name_file", "delimiter", "fields", "n_fields"))
+def outputs_of(validated: DataFrame, files: DataFrame) -> DataFrame:
+    """One row per (accepted request, reached descriptor) with the descriptor's settings, from the result of
+    ``validate_requests``."""
+    ok = validated.where("ok")
+    args = request_arguments(ok)
+    reach = args.join(resolve_arguments(args, files).where("found"), "arg").select("request_id", "path").distinct()
+    desc = parse_descriptors(files).select("path", "name_file", "delimiter", "fields", "n_fields")
     out = ok.join(reach, "request_id").join(desc, "path")
     return out.withColumn("batch", batch_name(F.col("name_file"), F.col("valid_pct"), F.col("submitted_at")))
 
 
+def accepted_outputs(requests: DataFrame, files: DataFrame, block=DEFAULT_BLOCK) -> DataFrame:
+    return outputs_of(validate_requests(requests, files, block), files)
+
+
 def batch_names(requests: DataFrame, files: DataFrame) -> DataFrame:
     return accepted_outputs(requests, files).select("request_id", "path", "batch")
 

@@ -1,12 +1,12 @@
-"""Continuous ingest of landed lines into the contact table.
-
-Landed lines arrive as files.  Each micro-batch merges its lines with the lines
-already kept for the same (batch, file): the copy with the latest ``landed_at`` wins
-and rows listed twice count once, so a file landing again replaces the rows of its
-earlier copy instead of adding to them, whatever order the copies arrive in.  The
-kept lines and the target rows are partitioned by file, and each micro-batch
-overwrites exactly the file partitions it touched.  Replaying a micro-batch after a
-restart recomputes the same partitions, so rows are neither lost nor repeated.
+"""Continuous ingest of landed lines into a target table.
+
+Landed lines arrive as files.  Each micro-batch parses its own lines and writes the good rows, the bad lines and
+the list of file copies that it saw, each to a folder of its own number; a micro-batch that runs again replaces
+those folders.  Its cost depends on the new lines only, never on what was loaded before.
+
+A file can land again and then replaces its earlier copy.  `read_ingested` settles that: of each (batch, file) it
+keeps the rows of the copy with the latest ``landed_at``, whatever order the copies arrived in, and rows that are
+listed twice count once.
 """
 
 from __future__ import annotations
@@ -19,62 +19,25 @@ from feedforge.operators.parse import parsed_lines, with_feed
 from feedforge.sources.batches import select_batches
 
 LANDED_SCHEMA = "batch string, file string, line_no bigint, line string, landed_at timestamp"
-KEPT_SCHEMA = LANDED_SCHEMA + ", file_key string"
-
-
-def _with_markers(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Add one ``live = false`` row per touched file so that every touched partition is
-    rewritten, even when the file's current copy yields no rows."""
-    markers = keys.select("file_key", F.lit(False).alias("live"))
-    return rows.withColumn("live", F.lit(True)).unionByName(markers, allowMissingColumns=True)
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
-
-
-def _overwrite(df: DataFrame, path: str, partition: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path))
-
-
-def merge_micro_batch(batch_df: DataFrame, epoch_id: int, files: DataFrame, state_dir: str,
-                      table_name: str = I.CONTACT_TABLE) -> None:
-    """Fold one micro-batch of landed lines into the kept lines, target and quarantine."""
-    spark = batch_df.sparkSession
-    kept_path, target_path, quarantine_path = (f"{state_dir}/kept", f"{state_dir}/target",
-                                               f"{state_dir}/quarantine")
-    new = batch_df.select("batch", "file", "line_no", "line", "landed_at").withColumn(
-        "file_key", F.concat_ws("|", "batch", "file"))
-    keys = new.select("file_key").distinct()
-    merged = new
-    if _exists(spark, kept_path):
-        stored = spark.read.schema(KEPT_SCHEMA).parquet(kept_path).join(keys, "file_key")
-        merged = new.unionByName(stored)
-    latest = merged.groupBy("file_key").agg(F.max("landed_at").alias("_latest"))
-    current = (merged.join(latest, "file_key").where(F.col("landed_at") == F.col("_latest")).drop("_latest")
-               .dropDuplicates(["batch", "file", "line_no"]))
-    # The merge reads the partitions it replaces, so it is staged first.
-    staged = f"{state_dir}/staged/epoch={epoch_id}"
-    current.write.mode("overwrite").parquet(staged)
-    current = spark.read.schema(KEPT_SCHEMA).parquet(staged)
-    _overwrite(current, kept_path, "file_key")
-    parsed = parsed_lines(with_feed(current, files).where(F.col("table_name") == table_name))
-    _overwrite(_with_markers(rows_with_key(parsed, table_name, epoch_id), keys), target_path, "file_key")
-    bad = parsed.where(F.col("reason").isNotNull()).select(
-        "batch", "file", "line_no", "landed_at", "line", "reason", F.concat_ws("|", "batch", "file").alias("file_key"))
-    _overwrite(_with_markers(bad, keys), quarantine_path, "file_key")
-
-
-def rows_with_key(parsed: DataFrame, table_name: str, epoch_id: int) -> DataFrame:
-    columns = I.TARGET_COLUMNS[table_name]
-    ok = parsed.where((F.col("line_kind") == "data") & F.col("reason").isNull())
-    cols = [F.get(F.col("values"), i).cast(t).alias(n) for i, (n, t) in enumerate(columns)]
-    return ok.select(*cols, F.col("batch").alias("src_batch"), F.current_timestamp().alias("loaded_at"),
-                     F.lit(epoch_id).cast("bigint").alias("load_attempt_id"),
-                     F.concat_ws("|", "batch", "file").alias("file_key"))
+PLACE = ["batch", "file", "line_no", "landed_at"]
+
+
+def append_micro_batch(landed: DataFrame, epoch_id: int, files: DataFrame, state_dir: str,
+                       table_name: str = I.CONTACT_TABLE) -> None:
+    """Write the rows, bad lines and file copies of one micro-batch of landed lines.
+
+    The copies are written last: rows whose copy is not listed yet are not read.
+    """
+    parsed = parsed_lines(with_feed(landed, files).where(F.col("table_name") == table_name))
+    good = parsed.where((F.col("line_kind") == "data") & F.col("reason").isNull()).select(
+        *PLACE, *[F.get("values", i).cast(t).alias(n) for i, (n, t) in enumerate(I.TARGET_COLUMNS[table_name])],
+        F.col("batch").alias("src_batch"), F.current_timestamp().alias("loaded_at"),
+        F.lit(epoch_id).cast("bigint").alias("load_attempt_id"))
+    parts = {"target": good,
+             "quarantine": parsed.where(F.col("reason").isNotNull()).select(*PLACE, "line", "reason"),
+             "copies": landed.select("batch", "file", "landed_at").distinct()}
+    for name, rows in parts.items():
+        rows.write.mode("overwrite").parquet(f"{state_dir}/{name}/epoch={epoch_id}")
 
 
 def start_ingest(spark: SparkSession, source_dir: str, files: DataFrame, state_dir: str, checkpoint: str,
@@ -85,23 +48,26 @@ def start_ingest(spark: SparkSession, source_dir: str, files: DataFrame, state_d
         .parquet(source_dir)
     selected = select_batches(stream, pattern).drop("stem")
     writer = (selected.writeStream.foreachBatch(
-        lambda df, epoch: merge_micro_batch(df, epoch, files, state_dir, table_name))
+        lambda df, epoch: append_micro_batch(df, epoch, files, state_dir, table_name))
         .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def read_ingested(spark: SparkSession, state_dir: str, table_name: str = I.CONTACT_TABLE) -> DataFrame:
-    columns = I.TARGET_COLUMNS[table_name]
-    schema = I.target_schema(columns) + ", live boolean, file_key string"
-    path = f"{state_dir}/target"
-    if not _exists(spark, path):
-        return spark.createDataFrame([], I.target_schema(columns))
-    order = [n for n, _ in [*columns, *I.LINEAGE_COLUMNS]]
-    return spark.read.schema(schema).parquet(path).where("live").select(*order)
+    """The target's rows from the latest copy of every file; of a repeated row, the one loaded first.
+
+    The stream must have finished a micro-batch.
+    """
+    columns = [n for n, _ in [*I.TARGET_COLUMNS[table_name], *I.LINEAGE_COLUMNS]]
+    latest = (spark.read.parquet(f"{state_dir}/copies").groupBy("batch", "file")
+              .agg(F.max("landed_at").alias("landed_at")))
+    rows = spark.read.parquet(f"{state_dir}/target").join(latest, ["batch", "file", "landed_at"], "left_semi")
+    first = rows.groupBy("batch", "file", "line_no").agg(F.min_by(F.struct(*columns), "load_attempt_id").alias("row"))
+    return first.select("row.*")
 
 
 def stage_landing(landed: DataFrame, source_dir: str) -> None:
-    """Lay landed lines out as files per landing day, the way a landing zone fills."""
-    (landed.withColumn("landed_day", F.to_date("landed_at")).repartition("landed_day")
+    """Lay landed lines out as files per landing day, the way a landing zone fills; a busy day takes several files."""
+    (landed.withColumn("landed_day", F.to_date("landed_at")).repartitionByRange("landed_at", "batch", "file", "line_no")
      .write.mode("errorifexists").partitionBy("landed_day").parquet(source_dir))

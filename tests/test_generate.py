@@ -26,15 +26,9 @@ def shape(tok):
     return "I"
 
 
-def kind_shapes(spark, catalog, kind, path, n=300, width=True):
+def kind_shapes(spark, catalog, kind, path, n=300):
     d = Desc.valid_descriptors(catalog).where(F.col("path") == path)
-    widths = G.plan_width(d) if width else None
-    plan = d.select(F.col("name_file").alias("stream"), F.col("name_file").alias("batch"),
-                    F.lit(42).cast("bigint").alias("seed"), F.lit(n).cast("bigint").alias("n"), "fields")
-    slots = mix.expand_slots(plan).withColumn("_k", F.lit(kind))
-    out = S.add_tokens(slots, F.col("_k"), {kind: S.BUILTIN[kind]}, widths, F.col("seed"), F.col("stream"),
-                       F.col("row_id"))
-    return [r["tokens"] for r in out.orderBy("row_id").collect()]
+    return [r["tokens"] for r in G.kind_rows(d, n, kind).orderBy("row_id").collect()]
 
 
 @pytest.mark.parametrize("kind,path,expected", [
@@ -55,11 +49,6 @@ def test_null_fault_shapes(spark, catalog):
         assert [shape(t) for t in toks] == [s if t is not None else "?" for t, s in zip(toks, "SDSD")]
 
 
-def test_unrolled_and_lambda_forms_agree(spark, catalog):
-    for kind in S.BUILTIN:
-        assert kind_shapes(spark, catalog, kind, F1, 100, True) == kind_shapes(spark, catalog, kind, F1, 100, False)
-
-
 def test_dataset_mix_and_kinds(spark, catalog):
     df = G.generate_dataset(catalog, F1, 2000, 80, None, 42).collect()
     assert len(df) == 2000

@@ -9,8 +9,25 @@ import duckdb
 import pytest
 
 from feedforge.plans import jobs
-from feedforge.plans.reference_sql import ORACLE_SQL
-
+from feedforge.functions import draws
+from feedforge.operators import ingest
+from feedforge.sources import landed
+
+STATEMENTS = [
+    (jobs.quote_token, draws.QUOTED_CELL_CODE_SQL),
+    (jobs.redelivered_file_dedup, landed.CURRENT_COPIES_SQL),
+    (jobs.batch_inventory, landed.BATCH_INVENTORY_SQL),
+    (jobs.latest_batch_per_stem, landed.LATEST_BATCH_PER_STEM_SQL),
+    (jobs.late_batches, landed.LATE_BATCHES_SQL),
+    (jobs.ingest_run_summary, ingest.INGEST_RUN_SUMMARY_SQL),
+    (jobs.load_reconciliation, ingest.LOAD_RECONCILIATION_SQL),
+    (jobs.target_duplicate_loads, ingest.TARGET_DUPLICATE_LOADS_SQL),
+    (jobs.required_field_violations, ingest.REQUIRED_FIELD_VIOLATIONS_SQL),
+    (jobs.ingest_latency, ingest.INGEST_LATENCY_SQL),
+    (jobs.target_lineage_orphans, ingest.TARGET_LINEAGE_ORPHANS_SQL),
+    (jobs.failed_ingest_retry_list, ingest.FAILED_INGEST_RETRY_SQL),
+    (jobs.batches_pending_ingest, ingest.PENDING_INGEST_SQL),
+]
 TABLES = ["landed_lines", "ingest_log", "contact_history", "insurance_profiles"]
 
 
@@ -29,13 +46,13 @@ def rows(seq):
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
-@pytest.mark.parametrize("name", sorted(ORACLE_SQL))
-def test_job_matches_reference(spark, data_root, folder, name):
+@pytest.mark.parametrize("job,statement", STATEMENTS, ids=[job.__name__ for job, _ in STATEMENTS])
+def test_job_matches_reference(spark, data_root, folder, job, statement):
     d = os.path.join(data_root, folder)
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{d}/{t}.parquet')")
-    expected = rows(con.execute(ORACLE_SQL[name]).fetchall())
-    got = rows(getattr(jobs, name)(spark, d).collect())
+    expected = rows(con.execute(statement).fetchall())
+    got = rows(job(spark, d).collect())
     assert got == expected

@@ -2,6 +2,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from feedforge.operators.generate import replay_requests
 from feedforge.sources import requests as R
 
 REQ_SCHEMA = ("request_id bigint, submitted_at timestamp, submitted_by string, row_count_arg string, "
@@ -71,3 +72,16 @@ def test_batch_names(spark, catalog):
     coll = R.batch_name_collisions(requests(spark, rows + [rows[0]]), catalog).collect()
     assert [(c["batch"], c["n_writers"], c["request_ids"], c["survivor"]) for c in coll] == [
         ("feed001.dat.80.0-20.0.202401020304", 2, [0, 3], 3)]
+
+
+def test_replay_writes_the_later_of_two_equal_batches(spark, catalog, scratch):
+    arg = ["/meta/crm/feed001.dat.schema"]
+    rows = [("100", "80", None, arg), ("x", "80", None, arg), ("21", "80", "wrong_type", arg),
+            ("10", "100", None, ["/meta/crm/", "/meta/ref/other003.dat.schema"])]
+    got = replay_requests(requests(spark, rows), catalog, scratch + "/out").orderBy("request_id").collect()
+    assert [tuple(r) for r in got] == [(0, "ok", None, 1, 100, 80), (1, "rejected", "bad_count", 0, 0, 0),
+                                       (2, "ok", None, 1, 20, 16), (3, "ok", None, 2, 20, 20)]
+    written = spark.read.text(scratch + "/out").groupBy("batch").count().collect()
+    assert {r["batch"]: r["count"] for r in written} == {
+        "feed001.dat.80.0-20.0.202401020304": 20, "feed001.dat.100.0-0.0.202401020304": 10,
+        "other003.dat.100.0-0.0.202401020304": 10}

@@ -47,5 +47,5 @@ def test_restart_neither_loses_nor_repeats(spark, catalog, scratch):
     assert key(SI.read_ingested(spark, state).collect()) == expected
     # replaying a micro-batch (as after a crash before its commit) changes nothing
     again = spark.createDataFrame(rows[6:], LANDED)
-    SI.merge_micro_batch(again, 99, catalog, state)
+    SI.append_micro_batch(again, 99, catalog, state)
     assert key(SI.read_ingested(spark, state).collect()) == expected
