@@ -55,11 +55,11 @@ def start_ingest(spark: SparkSession, source_dir: str, files: DataFrame, state_d
 
 
 def read_ingested(spark: SparkSession, state_dir: str, table_name: str = I.CONTACT_TABLE) -> DataFrame:
-    """The target's rows from the latest copy of every file; of a repeated row, the one loaded first.
-
-    The stream must have finished a micro-batch.
-    """
+    """The target's rows from the latest copy of every file; of a repeated row, the one loaded first."""
     columns = [n for n, _ in [*I.TARGET_COLUMNS[table_name], *I.LINEAGE_COLUMNS]]
+    copies = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{state_dir}/copies")
+    if not copies.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(copies):
+        return spark.createDataFrame([], I.target_schema(I.TARGET_COLUMNS[table_name]))
     latest = (spark.read.parquet(f"{state_dir}/copies").groupBy("batch", "file")
               .agg(F.max("landed_at").alias("landed_at")))
     rows = spark.read.parquet(f"{state_dir}/target").join(latest, ["batch", "file", "landed_at"], "left_semi")

@@ -35,6 +35,7 @@ def test_restart_neither_loses_nor_repeats(spark, catalog, scratch):
     expected = key(I.target_rows(parsed_lines(expected_lines), I.CONTACT_COLUMNS, dt.datetime(2024, 7, 1), 1)
                    .collect())
     src, state, ckpt = f"{scratch}/landing", f"{scratch}/state", f"{scratch}/ckpt"
+    assert SI.read_ingested(spark, state).count() == 0
     # first run sees the first two landing days only, then stops
     SI.stage_landing(spark.createDataFrame(rows[:6], LANDED), src)
     SI.start_ingest(spark, src, catalog, state, ckpt, max_files_per_trigger=1).awaitTermination()
