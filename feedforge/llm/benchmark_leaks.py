@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedforge.llm.listed import unlisted
 from feedforge.llm.saved import saved
 from feedforge.llm.words import MARKS, hash_words, slices, split_words
 
@@ -249,7 +250,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``docs``, all columns unchanged, without those that hold a benchmark item."""
     leaked = find_leaks(docs, benchmark, doc_id, text).select(F.col("id").alias(doc_id)).distinct()
-    return docs.join(leaked, doc_id, "left_anti").select(*docs.columns)
+    return unlisted(docs, doc_id, leaked)
 
 
 def document_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

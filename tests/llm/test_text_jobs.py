@@ -9,7 +9,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from feedforge.llm import (benchmark_leaks, byte_pairs, language_model, license_scan, near_duplicates, repeated_lines,
+from feedforge.llm import (benchmark_leaks, byte_pairs, language_model, license_scan, listed, near_duplicates, repeated_lines,
                            repeated_windows, repetition_rules, toxicity, web_archive)
 from feedforge.session import new_scratch
 
@@ -114,6 +114,19 @@ def test_near_duplicates(docs, texts):
 
 
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a vocabulary")
+def test_listed_ids(spark, docs, monkeypatch):
+    rows = docs.select(F.when(F.col("doc_id") % 7 > 0, F.col("doc_id")).alias("doc_id"), "text", F.lit(1).alias("word"))
+    ids = spark.range(0, 1000, 3).toDF("doc_id")
+    all_ids = [r.doc_id for r in rows.collect()]
+    for bits in (26, 7):  # with few bits, some ids share theirs
+        monkeypatch.setattr(listed, "BITS", bits)
+        inside, outside = listed.listed(rows, "doc_id", ids), listed.unlisted(rows, "doc_id", ids)
+        assert inside.columns == outside.columns == rows.columns
+        assert sorted(r.doc_id for r in inside.collect()) == [i for i in sorted(filter(None, all_ids)) if i % 3 == 0]
+        assert (sorted((r.doc_id for r in outside.collect()), key=str)
+                == sorted((i for i in all_ids if i is None or i % 3), key=str))
+
+
 def test_byte_pairs(spark, docs, texts):
     ranks = byte_pairs.read_ranks()
     whole = byte_pairs.encoding(ranks)
