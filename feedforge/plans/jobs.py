@@ -17,13 +17,16 @@ from pyspark.sql import functions as F
 from feedforge.functions import draws as D
 from feedforge.operators import generate as G
 from feedforge.operators import ingest as I
-from feedforge.operators import mix, parse as P, profile as Prof, strategies as S
+from feedforge.operators import lineage, mix, parse as P, profile as Prof, strategies as S
+from feedforge.operators.lookalikes import lookalikes
+from feedforge.operators.pending import load_pending
 from feedforge.plans.tables import table
 from feedforge.session import new_scratch
 from feedforge.sources import descriptors as Desc
 from feedforge.sources import landed as L
 from feedforge.sources import requests as R
 from feedforge.sources.batches import read_batches, select_batches
+from feedforge.sources.versions import descriptor_changes
 
 SEED = 42
 CONTACT_DESCRIPTOR = "/meta/crm/feed001.dat.schema"
@@ -131,6 +134,11 @@ def descriptor_summary(spark, tables_dir):
     return Desc.descriptor_summary(_files(spark, tables_dir))
 
 
+def descriptor_change_log(spark, tables_dir):
+    """Fields added, removed or retyped from each version of a stem's descriptor to the next."""
+    return descriptor_changes(table(spark, tables_dir, "descriptor_files"), table(spark, tables_dir, "descriptor_history"))
+
+
 # ------------------------------------------------------------ requests
 
 
@@ -154,6 +162,11 @@ def request_row_plan(spark, tables_dir):
     return R.request_row_plan(_requests(spark, tables_dir), _files(spark, tables_dir))
 
 
+def generation_cost_estimate(spark, tables_dir):
+    """Expected bytes of each accepted request's batches."""
+    return R.generation_cost(_requests(spark, tables_dir), _files(spark, tables_dir))
+
+
 def batch_name_collisions(spark, tables_dir):
     """Batch names two request outputs would share, with the request whose write survives."""
     return R.batch_name_collisions(_requests(spark, tables_dir), _files(spark, tables_dir))
@@ -535,6 +548,29 @@ def failed_ingest_retry_list(spark, tables_dir):
     return I.failed_ingest_retry_list(table(spark, tables_dir, "ingest_log"), _landed(spark, tables_dir))
 
 
+def batch_lineage_report(spark, tables_dir):
+    """Every written batch with its request, landed copies, load attempts and target rows."""
+    return lineage.batch_lineage(*(table(spark, tables_dir, t) for t in (
+        "write_log", "run_requests", "landed_lines", "ingest_log", "contact_history", "insurance_profiles")))
+
+
+def repair_target_loads(spark, tables_dir, out_dir: str | None = None):
+    """Write both targets without double and stray loads; returns what was done with each load."""
+    tables = (table(spark, tables_dir, t) for t in ("contact_history", "insurance_profiles", "ingest_log"))
+    return lineage.repair_targets(*tables, out_dir or new_scratch(spark, "repair"))
+
+
+def lookalike_contacts(spark, tables_dir, n: int | None = None, seed: int = SEED):
+    """Made-up contact rows with the value frequencies of the real ones."""
+    return lookalikes(table(spark, tables_dir, "contact_history"), [c for c, _ in I.CONTACT_COLUMNS], n, seed)
+
+
+def load_all_pending_feeds(spark, tables_dir, out_dir: str | None = None, run_ts=RUN_TS, attempt_id: int = 1_000_000):
+    """Load the pending batches of all feeds, each into its descriptor's table; returns counts per batch."""
+    return load_pending(_landed(spark, tables_dir), _files(spark, tables_dir), table(spark, tables_dir, "ingest_log"),
+                        out_dir or new_scratch(spark, "pending"), run_ts, attempt_id)
+
+
 def _load_folders(spark, name):
     root = new_scratch(spark, name)
     return {k: f"{root}/{k}" for k in ("target", "log", "quarantine", "staging")}

@@ -63,9 +63,10 @@ def load_catalog(files: DataFrame) -> DataFrame:
     return spark.read.schema(parsed.schema).parquet(path)
 
 
-def parse_descriptors(files: DataFrame) -> DataFrame:
-    """One row per descriptor file with every top-level setting, the typed field list
-    and the first failing check (``error``; null when the file can drive generation).
+def parse_descriptors(files: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per descriptor file with every top-level setting, the field list (null if a
+    check other than that of its types fails) and the first failing check (``error``; null
+    when the file can drive generation).  Columns named in ``keep`` are carried along.
     An already parsed catalog is returned unchanged."""
     if "error" in files.columns and "body" not in files.columns:
         return files
@@ -77,12 +78,12 @@ def parse_descriptors(files: DataFrame) -> DataFrame:
     one_object = (F.startswith(trimmed, F.lit("{")) & F.endswith(trimmed, F.lit("}"))
                   & F.startswith(F.schema_of_variant(obj), F.lit("OBJECT"))
                   & F.variant_get(wrapped, "$[1]", "variant").isNull())
-    df = files.select("path", F.when(one_object, obj).alias("v"))
+    df = files.select("path", *keep, F.when(one_object, obj).alias("v"))
     v = F.col("v")
     fields_type = _jtype(v, "fields")
     elems = F.when(F.startswith(fields_type, F.lit("ARRAY")), F.variant_get(v, "$['fields']", "array<variant>"))
     df = df.select(
-        "path", "v",
+        "path", *keep, "v",
         _jstring(v, "nameFile").alias("name_file"),
         _jstring(v, "delimiter").alias("delimiter"),
         _jstring(v, "quoteChar").alias("quote_char"),
@@ -115,11 +116,11 @@ def parse_descriptors(files: DataFrame) -> DataFrame:
         F.variant_get(x, "$['nullable']", "boolean").alias("nullable"),
         F.variant_get(x, "$['pivot']", "boolean").alias("pivot")))
     return df.select(
-        "path", "name_file", "delimiter", "quote_char", "table_name", "source_group",
+        "path", *keep, "name_file", "delimiter", "quote_char", "table_name", "source_group",
         "header", "footer", "fields_number",
         F.when(e.isNotNull(), F.size(e)).alias("n_fields"),
         error.alias("error"),
-        F.when(error.isNull(), fields).cast(FIELD_TYPE).alias("fields"),
+        F.when(error.isNull() | (error == "unknown_type"), fields).cast(FIELD_TYPE).alias("fields"),
     )
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedforge.functions.draws import EXTRA_TOKEN, PRINTABLE_COUNT, REMOVED_CHARS, STRING_LENGTH
 from feedforge.functions.names import batch_name
 from feedforge.sources.descriptors import parse_descriptors, resolve_arguments, validate_descriptors
 
@@ -138,6 +139,44 @@ def valid_exact(n: Column, k: Column, block=DEFAULT_BLOCK) -> Column:
     return (F.floor(n / b) * (b - k) + F.least(F.pmod(n, b), b - k)).cast("bigint")
 
 
+def mean_int_size() -> float:
+    """Mean printed length of a uniform signed 32-bit integer."""
+    digits = sum((top - 10**k + 1) for top in (2**31 - 1, 2**31) for k in range(10))
+    return (1 + digits + 2**31) / 2**32  # zero has one digit, half of all numbers a sign
+
+
+# Mean sizes of drawn tokens: a tenth of the doubles have one decimal; strings lose 2 of 94 characters and gain quotes.
+DOUBLE_SIZE, INT_SIZE, STRING_SIZE = 3.9, mean_int_size(), STRING_LENGTH * (1 - len(REMOVED_CHARS) / PRINTABLE_COUNT) + 2
+
+
+def mean_line_sizes(fields: Column, delimiter: Column) -> dict[str, Column]:
+    """Mean bytes of a line of each kind, its newline included."""
+    def line(size, tokens=F.size(fields)):
+        sizes = F.aggregate(fields, F.lit(0.0), lambda total, f: total + size(f))
+        return sizes + (tokens - 1) * F.octet_length(delimiter) + 1
+
+    def valid(f):
+        return (F.when(f["hive_type"] == "double", F.lit(DOUBLE_SIZE)).when(f["hive_type"] == "int", F.lit(INT_SIZE))
+                .otherwise(F.lit(STRING_SIZE)))
+
+    return {"valid": line(valid),
+            "null_fault": line(lambda f: F.when(f["nullable"], F.lit(DOUBLE_SIZE / 2)).otherwise(F.lit(STRING_SIZE / 2))),
+            "wrong_type": line(lambda f: F.when(f["hive_type"] == "string", F.lit(DOUBLE_SIZE)).otherwise(F.lit(STRING_SIZE))),
+            "extra_columns": line(lambda f: valid(f) + len(EXTRA_TOKEN), 2 * F.size(fields))}
+
+
+def generation_cost(requests: DataFrame, files: DataFrame) -> DataFrame:
+    """Batches, lines and expected bytes that each accepted request will write."""
+    sizes = mean_line_sizes(F.col("fields"), F.col("delimiter"))
+    faulty = sum((F.when(F.array_contains("kinds", kind), sizes[kind]).otherwise(F.lit(0.0)) for kind in FAULT_KINDS), F.lit(0.0))
+    lines = whole_block_rows(F.col("row_count"))
+    bad = (lines / 10 * F.col("k")).cast("bigint")
+    size = (lines - bad) * sizes["valid"] + F.when(bad > 0, bad * faulty / F.size("kinds")).otherwise(F.lit(0.0))
+    return accepted_outputs(requests, files).groupBy("request_id").agg(
+        F.first("out_dir").alias("out_dir"), F.count("*").cast("int").alias("n_batches"), F.sum(lines).alias("n_lines"),
+        F.sum(size).alias("bytes"))
+
+
 def request_row_plan(requests: DataFrame, files: DataFrame) -> DataFrame:
     out = accepted_outputs(requests, files)
     n = F.col("row_count")

@@ -43,6 +43,12 @@ def descriptor(name_file, fields, delimiter=",", **extra):
     return json.dumps(body)
 
 
+@pytest.fixture(scope="session")
+def describe():
+    """The function that writes descriptor bodies."""
+    return descriptor
+
+
 CONTACT_FIELDS = [("parcel", "double", False, False), ("route", "double", False, False), ("weight", "double", True, False),
                   ("picked_up", "string", True, False), ("delivered", "string", True, False), ("remark", "string", True, False),
                   ("depot", "string", True, False)]

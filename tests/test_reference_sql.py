@@ -10,7 +10,7 @@ import pytest
 
 from feedforge.plans import jobs
 from feedforge.functions import draws
-from feedforge.operators import ingest
+from feedforge.operators import ingest, lineage
 from feedforge.sources import landed
 
 STATEMENTS = [
@@ -27,8 +27,10 @@ STATEMENTS = [
     (jobs.target_lineage_orphans, ingest.TARGET_LINEAGE_ORPHANS_SQL),
     (jobs.failed_ingest_retry_list, ingest.FAILED_INGEST_RETRY_SQL),
     (jobs.batches_pending_ingest, ingest.PENDING_INGEST_SQL),
+    (jobs.batch_lineage_report, lineage.BATCH_LINEAGE_SQL),
+    (jobs.repair_target_loads, lineage.LOAD_ACTIONS_SQL),
 ]
-TABLES = ["landed_lines", "ingest_log", "contact_history", "insurance_profiles"]
+TABLES = ["landed_lines", "ingest_log", "contact_history", "insurance_profiles", "write_log", "run_requests"]
 
 
 def norm(v):
