@@ -19,8 +19,10 @@ from feedforge.llm.words import MARKS, hash_words, slices, split_words
 ITEMS = 2_000
 #: Words in a passage of text, which begins at every half of it.
 PASSAGE = 32
-#: Words found in a larger share of all texts say nothing about an item.
+#: Words found in a larger share of all texts say nothing about an item, unless most of its words are as frequent.
 COMMON = 0.25
+#: Items whose telling words are in a larger share of all texts weigh too little for the latent space to find.
+FREQUENT = 0.05
 #: Dimensions of the latent space, passes of the decomposition, and the cosine that makes a passage a candidate.
 RANK, PASSES, COSINE = 128, 3, 0.3
 #: Share of an item's telling words that must follow in order: if verbatim, and if reworded with the answer intact.
@@ -33,6 +35,7 @@ class Index(NamedTuple):
     """Telling words (``vocabulary``, sorted hashes) with weights and latent directions, and the items made of them.
 
     ``terms`` holds each part's words in order as places in the vocabulary; a part is at most 64 words of an item.
+    ``frequent`` marks the parts that are compared with every passage.
     """
 
     vocabulary: np.ndarray
@@ -41,6 +44,7 @@ class Index(NamedTuple):
     vectors: np.ndarray
     items: list[int]
     terms: list[np.ndarray]
+    frequent: np.ndarray
 
 
 def item_words(benchmark: DataFrame, item_id: str, text: str) -> DataFrame:
@@ -109,25 +113,37 @@ def latent_basis(items: DataFrame, vocabulary: np.ndarray, weights: np.ndarray)
     return np.linalg.qr(directions)[0]
 
 
+def telling_words(weights: np.ndarray, least: float) -> np.ndarray:
+    """Which of an item's words, given by weight, tell it from other texts.
+
+    These are the words of at least the weight ``least``, and those not much lighter than the item's middle word: copies
+    of an item make all of its words frequent, and they must not leave it without any.
+    """
+    return weights >= min(least, np.median(weights) / 2) if len(weights) else np.empty(0, bool)
+
+
 def build_index(items: DataFrame, rows: DataFrame) -> Index:
     """Index at most about `ITEMS` items; word weights come from all texts."""
     table = items.toArrow()
-    flat = table["words"].combine_chunks().flatten().to_numpy().view(np.uint64) if len(table) else np.empty(0, np.uint64)
-    vocabulary = np.unique(flat)
+    wording = [words.values.to_numpy().view(np.uint64) for words in table["words"]]
+    vocabulary = np.unique(np.concatenate([np.empty(0, np.uint64), *wording]))
     frequencies, texts = text_frequencies(rows, vocabulary)
-    telling = frequencies <= max(COMMON * texts, 1)
-    vocabulary = vocabulary[telling]
-    weights = np.log((2.0 + texts) / (1.0 + frequencies[telling]))
+    weights = np.log((2.0 + texts) / (1.0 + frequencies))
+    least = np.log((2.0 + texts) / (1.0 + max(COMMON * texts, 1)))
+    wording = [w[telling_words(weights[np.searchsorted(vocabulary, w)], least)] for w in wording]
+    telling = np.isin(vocabulary, np.concatenate([np.empty(0, np.uint64), *wording]))
+    vocabulary, weights, frequencies = vocabulary[telling], weights[telling], frequencies[telling]
     basis = latent_basis(items, vocabulary, weights) if len(vocabulary) else np.zeros((0, 1))
     ids, terms = [], []
-    for item, words in zip(table["id"].to_pylist(), table["words"]):
-        _, place = places_in(vocabulary, words.values.to_numpy().view(np.uint64))
+    for item, words in zip(table["id"].to_pylist(), wording):
+        place = np.searchsorted(vocabulary, words)
         for part in np.array_split(place, -(-len(place) // 64)) if len(place) else []:
             ids.append(item)
             terms.append(part)
     vectors = np.array([weights[t] @ basis[t] for t in terms]).reshape(len(terms), basis.shape[1])
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-    return Index(vocabulary, weights, (basis * weights[:, None]).astype(np.float32), vectors.astype(np.float32), ids, terms)
+    frequent = np.array([np.median(frequencies[t]) > max(FREQUENT * texts, 1) for t in terms], bool)
+    return Index(vocabulary, weights, (basis * weights[:, None]).astype(np.float32), vectors.astype(np.float32), ids, terms, frequent)
 
 
 def sums_of(rows: np.ndarray, place: np.ndarray, opens: np.ndarray) -> np.ndarray:
@@ -192,7 +208,7 @@ def search(index: Index, texts: pa.Array) -> dict[tuple[int, int], tuple[float,
     sizes = np.array([len(t) for t in index.terms])
     for start in range(0, len(passages), 50_000):
         cosines = passages[start:start + 50_000] @ index.vectors.T
-        which, part = np.nonzero(cosines >= COSINE)
+        which, part = np.nonzero((cosines >= COSINE) | index.frequent)
         value, which = cosines[which, part], (which + start) % len(numbers)
         middle = at[opens[which]]
         text = row[opens[which]]
@@ -221,7 +237,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
     Items and overlapping passages of all texts are compared in a latent space of TF-IDF vectors.  Around each passage
     near an item, a longest common subsequence tells how many of the item's words follow in order.  Most of them
     make a verbatim leak; fewer make a reworded one if the item's end, where the answer stands, is there as well.
-    Case, punctuation and words that very many texts use do not count; items with under three other words are never found.
+    Case, punctuation and words that very many texts use do not count, unless most of an item's words are as frequent, as
+    in an item that many texts hold.  Items with under three telling words are never found.
     Null or empty texts and items match nothing, rows with a null item id are left out, and other columns are ignored.
     Item ids must be whole numbers.
     """

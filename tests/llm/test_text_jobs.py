@@ -186,6 +186,17 @@ def test_benchmark_leaks(spark, docs, texts):
     assert benchmark_leaks.find_leaks(df, benchmark.limit(0)).count() == 0
 
 
+def test_leaks_in_many_texts(spark, texts):
+    prose = [t for i, t in texts if i < 40]
+    item = prose[7].split()[:24]
+    reworded = " ".join(w if k % 5 else "other" for k, w in enumerate(item))
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    for copy in (" ".join(item), reworded):
+        rows = [(i, f"{t} {copy} {prose[i - 1]}" if i % 3 == 0 else t) for i, t in enumerate(prose)]
+        found = benchmark_leaks.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
+        assert {r.id for r in found} == {7, *range(0, 40, 3)}
+
+
 def test_toxicity(spark, texts):
     # insults and labels are made up for the test
     prose = [t for i, t in texts if i < 40] * 5
