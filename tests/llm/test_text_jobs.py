@@ -4,6 +4,7 @@ import collections
 import hashlib
 import math
 import os
+import random
 import re
 
 import pytest
@@ -96,23 +97,39 @@ def test_repetition(docs, texts):
     assert out[texts[-2][0]].kept is False and out[5].kept == (out[5].n_words >= 50)
 
 
-def test_near_duplicates(docs, texts):
+def near_groups(texts):
+    """Shingle sets, and the smallest id that links lead to, from comparing every pair."""
     sets = {}
     for i, t in texts:
         w = words(t, lower=True)
         sets[i] = {tuple(w[k:k + 5]) for k in range(max(1, len(w) - 4))} if w else set()
     group = {i: i for i in sets}
+    links = [(a, b) for a in sets for b in sets if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
     for _ in sets:  # the smallest id spreads along all links
-        for a in sets:
-            for b in sets:
-                if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
-                    group[a] = group[b] = min(group[a], group[b])
+        for a, b in links:
+            group[a] = group[b] = min(group[a], group[b])
+    return sets, group
+
+
+def test_near_duplicates(docs, texts):
+    sets, group = near_groups(texts)
     out = by_id(near_duplicates.near_duplicate_groups(docs))
     assert {i: r.component_id for i, r in out.items()} == group
     assert {i: r.n_shingles for i, r in out.items()} == {i: len(s) for i, s in sets.items()}
     assert {r.doc_id for r in near_duplicates.drop_near_duplicates(docs).collect()} == {i for i, g in group.items() if i == g}
 
 
+def test_near_duplicates_of_one_template(spark):
+    rng = random.Random(5)
+    edited = lambda text: [w if k not in spots else f"w{rng.random()}" for spots in [rng.sample(range(200), 3)] for k, w in enumerate(text)]
+    firsts = [edited([f"t{k}" for k in range(200)]) for _ in range(200)]
+    texts = list(enumerate(" ".join(t) for first in firsts for t in (first, edited(first))))
+    _, group = near_groups(texts)
+    assert len(set(group.values())) > 50
+    out = by_id(near_duplicates.near_duplicate_groups(spark.createDataFrame(texts, "doc_id long, text string")))
+    assert {i: r.component_id for i, r in out.items()} == group
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a vocabulary")
 def test_listed_ids(spark, docs, monkeypatch):
     rows = docs.select(F.when(F.col("doc_id") % 7 > 0, F.col("doc_id")).alias("doc_id"), "text", F.lit(1).alias("word"))
