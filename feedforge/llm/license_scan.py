@@ -84,13 +84,14 @@ def align(text: list[int], notice: list[int]) -> list[tuple[int, int]]:
 def best_places(found: list[tuple]) -> list[tuple]:
     """Places (text, coverage, words, first word, name) without those that overlap a better covered or longer one.
 
-    Works through one text's places from the best to the worst; notices are few in any text.
+    Works from the best to the worst; the places kept of each text are in order, so that only neighbours can overlap.
     """
     kept: dict[int, list[tuple]] = {}
     for place in sorted(set(found), key=lambda p: (-p[1], -p[2], p[3], p[4])):
         others = kept.setdefault(place[0], [])
-        if all(place[3] >= o[3] + o[2] or o[3] >= place[3] + place[2] for o in others):
-            others.append(place)
+        at = bisect.bisect_left(others, place[3], key=lambda o: o[3])
+        if all(place[3] >= o[3] + o[2] or o[3] >= place[3] + place[2] for o in others[max(at - 1, 0):at + 1]):
+            others.insert(at, place)
     return [place for places in kept.values() for place in places]
 
 
@@ -100,7 +101,8 @@ def find_notices(docs: DataFrame, notices: dict[str, str] = NOTICES, doc_id: str
 
     Columns: ``id``, ``notice``, ``coverage`` (aligned words as a share of the notice or, if longer, of the place) and the
     ``first`` and ``last`` word of the place, counted from 0.  Of notices that overlap only the best stays.  Letter case and ASCII punctuation do not matter.  Places are stretches of text where the notice's rarer
-    words stand within twice its length of each other, so that a long text is aligned near its notices only.
+    words stand within twice its length of each other, so that a long text is aligned near its notices only.  A stretch can
+    hold a notice several times, so it is aligned from each word that can begin one, as far as one can reach.
     Null and empty texts hold no notice, and other columns are ignored.
     """
     names = sorted(notices)
@@ -110,18 +112,26 @@ def find_notices(docs: DataFrame, notices: dict[str, str] = NOTICES, doc_id: str
     common = hash_words(split_words(pa.array([" ".join(COMMON)])))
     rare = [np.setdiff1d(w, common) for w in wording]
     telling = np.unique(np.concatenate([np.empty(0, np.uint64), *rare]))
+    needs = [max(1, int(np.ceil(coverage * len(w))) - (len(w) - len(r))) for w, r in zip(wording, rare)]
 
     def places(hit: np.ndarray, found: np.ndarray, row: np.ndarray, i: int) -> Iterator[tuple[int, int]]:
         """Stretches with enough of notice ``i``'s rarer words."""
         at = hit[np.isin(found, rare[i])]
-        need = max(1, int(np.ceil(coverage * len(wording[i]))) - (len(wording[i]) - len(rare[i])))
-        if len(at) < need:
+        if len(at) < needs[i]:
             return
         apart = (np.diff(at) > 2 * len(wording[i])) | (row[at[1:]] != row[at[:-1]])
         for group in np.split(at, np.flatnonzero(apart) + 1):
-            if len(group) >= need:
+            if len(group) >= needs[i]:
                 yield int(group[0]), int(group[-1]) + 1
 
+    def windows(near: np.ndarray, i: int) -> Iterator[tuple[int, int]]:
+        """Parts of a stretch that begin with a word of notice ``i``, are as long as it can be and hold enough rarer words."""
+        start = np.flatnonzero(np.isin(near, wording[i]))
+        end = np.minimum(start + int(len(wording[i]) / coverage), len(near))
+        before = np.concatenate([[0], np.cumsum(np.isin(near, rare[i]))])
+        enough = before[end] - before[start] >= needs[i]
+        yield from zip(start[enough].tolist(), end[enough].tolist())
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             words = split_words(batch["text"], lower=True, blank=MARKS)
@@ -132,10 +142,12 @@ def find_notices(docs: DataFrame, notices: dict[str, str] = NOTICES, doc_id: str
                 for a, b in places(hit, found, words.row, i):
                     r, margin = int(words.row[a]), len(wording[i])
                     a, b = max(a - margin, int(first[r])), min(b + margin, int(first[r + 1]))
-                    pairs = align(hashes[a:b].tolist(), wording[i].tolist())
-                    if pairs:
-                        span = pairs[-1][0] - pairs[0][0] + 1
-                        found_at.append((r, len(pairs) / max(len(wording[i]), span), span, a + pairs[0][0] - int(first[r]), name))
+                    near, notice = hashes[a:b].tolist(), wording[i].tolist()
+                    for c, d in windows(hashes[a:b], i):
+                        pairs = align(near[c:d], notice)
+                        if pairs:
+                            span = pairs[-1][0] - pairs[0][0] + 1
+                            found_at.append((r, len(pairs) / max(len(notice), span), span, a + c + pairs[0][0] - int(first[r]), name))
             kept = best_places([place for place in found_at if place[1] >= coverage])
             yield pa.record_batch({
                 "id": batch["id"].take(pa.array([k[0] for k in kept], pa.int64())), "notice": pa.array([k[4] for k in kept], pa.string()),

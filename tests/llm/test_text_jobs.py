@@ -192,6 +192,15 @@ def test_licence_notices(spark, docs):
     assert license_scan.align([1, 2, 9, 3, 4, 2], [1, 2, 3, 4]) == [(0, 0), (1, 1), (3, 2), (4, 3)]
 
 
+def test_repeated_licence_notices(spark):
+    lines = [license_scan.NOTICES["MIT"], license_scan.NOTICES["Apache-2.0 header"]]
+    sizes = [len(re.findall("[A-Za-z0-9]+", line)) for line in lines]
+    rows = [(i, "Some words before.\n" + f"{line}\n" * 3 + "And some after.") for i, line in enumerate(lines)]
+    found = license_scan.find_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.id, r.first, r.last) for r in found) == [
+        (i, 3 + k * n, 2 + (k + 1) * n) for i, n in enumerate(sizes) for k in range(3)]
+
+
 def test_benchmark_leaks(spark, docs, texts):
     prose = {i: t for i, t in texts if i < 40}
     item = prose[7].split()[:24]
