@@ -7,14 +7,15 @@ The parsed lines are written once to the work folder and every output is derived
 from that copy, so the parse runs once and a lost executor never forces a re-parse
 of the landed data.
 
-Targets are Parquet folders partitioned by ``src_batch`` and ``load_attempt_id``.  A load
-replaces the partitions of its own attempt, so that running an attempt again after a stop
-leaves each row once.  A batch reload also empties the batch's partitions of earlier attempts;
-an emptied partition holds one row without ``loaded_at``, which reads leave out.
+Targets are Parquet folders partitioned by ``src_batch``, ``load_attempt_id`` and ``load_run``, the name of
+the run that wrote the rows.  Every load is a run of its own, so loading the same lines again appends them again.
+A run that was stopped can go on under its name: it replaces what it wrote before.  A batch reload also empties the
+batch's partitions of earlier runs; an emptied partition holds one row without ``loaded_at``, which reads leave out.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,7 +37,7 @@ CONTACT_COLUMNS = [("customer_key", "double"), ("treatment_key", "double"), ("co
 PROFILE_COLUMNS = [(c, "string") for c in (
     "person_ref", "age_band", "client_state", "cnt_acc", "cnt_life", "cnt_care", "cnt_base", "cnt_funeral",
     "cnt_other", "ten_acc", "ten_life", "ten_care", "ten_base", "ten_funeral", "ten_other")]
-PARTITIONS = ("src_batch", "load_attempt_id")
+PARTITIONS = ("src_batch", "load_attempt_id", "load_run")
 LINEAGE_COLUMNS = [("src_batch", "string"), ("loaded_at", "timestamp"), ("load_attempt_id", "bigint")]
 TARGET_COLUMNS = {CONTACT_TABLE: CONTACT_COLUMNS, PROFILE_TABLE: PROFILE_COLUMNS}
 
@@ -70,23 +71,35 @@ def read_target(spark: SparkSession, path: str, columns) -> DataFrame:
 def init_target(existing: DataFrame, path: str, columns) -> None:
     """Create a target folder holding ``existing`` rows, partitioned by source batch."""
     order = [n for n, _ in [*columns, *LINEAGE_COLUMNS]]
-    existing.select(*order).write.mode("errorifexists").partitionBy(*PARTITIONS).parquet(path)
+    (existing.select(*order, F.lit("before").alias("load_run")).write.mode("errorifexists").partitionBy(*PARTITIONS)
+     .parquet(path))
 
 
-def append_rows(rows: DataFrame, path: str) -> None:
-    """Add rows; those that the same attempt wrote for the same batch before are replaced."""
+def run_name(run: str | None) -> str:
+    """``run``, or a new name for a load that does not go on with an earlier one."""
+    return run or uuid.uuid4().hex
+
+
+def write_runs(rows: DataFrame, path: str) -> None:
+    """Write rows that name their ``load_run``; what the same run wrote for the same batch before is replaced."""
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*PARTITIONS).parquet(path))
 
 
-def replace_batches(rows: DataFrame, batches: DataFrame, path: str, columns, staging_path: str) -> None:
+def append_rows(rows: DataFrame, path: str, run: str | None = None) -> None:
+    """Add rows.  With the name of an earlier ``run``, they replace what that run wrote for the same batches."""
+    write_runs(rows.withColumn("load_run", F.lit(run_name(run))), path)
+
+
+def replace_batches(rows: DataFrame, batches: DataFrame, path: str, columns, staging_path: str, run: str | None = None) -> None:
     """Put ``rows`` in the place of everything the target holds for ``batches``, in one write."""
-    held = (read_target(rows.sparkSession, path, columns).join(batches.withColumnRenamed("batch", "src_batch"), "src_batch", "left_semi")
-            .select(*PARTITIONS).distinct())
+    held = (rows.sparkSession.read.schema(f"{target_schema(columns)}, load_run string").parquet(path)
+            .where(F.col("loaded_at").isNotNull() & (F.col("load_run") != run_name(run)))
+            .join(batches.withColumnRenamed("batch", "src_batch"), "src_batch", "left_semi").select(*PARTITIONS).distinct())
     emptied = stage(held, staging_path).select(
         *(F.lit(None).cast(t).alias(n) for n, t in columns), "src_batch", F.lit(None).cast("timestamp").alias("loaded_at"),
-        "load_attempt_id")
-    append_rows(rows.unionByName(emptied), path)
+        "load_attempt_id", "load_run")
+    write_runs(rows.withColumn("load_run", F.lit(run_name(run))).unionByName(emptied), path)
 
 
 def stage(df: DataFrame, path: str) -> DataFrame:
@@ -97,9 +110,10 @@ def stage(df: DataFrame, path: str) -> DataFrame:
 
 def append_load(landed: DataFrame, files: DataFrame, target_path: str, descriptor_path: str,
                 pattern: str = CONTACT_PATTERN, run_ts=None, attempt_id: int = 0,
-                columns=CONTACT_COLUMNS) -> DataFrame:
+                columns=CONTACT_COLUMNS, run: str | None = None) -> DataFrame:
     """Parse every line the pattern selects (all copies, repeats kept) with one
-    descriptor and append the rows that parse to the target.  Returns the new rows."""
+    descriptor and append the rows that parse to the target.  Returns the new rows.
+    A stopped load that is called again with its ``run`` name replaces its own rows."""
     cat = feed_catalog(files).where(F.col("path") == descriptor_path)
     if cat.limit(1).count() == 0:
         raise ValueError(f"descriptor {descriptor_path} is not usable for loads")
@@ -108,7 +122,7 @@ def append_load(landed: DataFrame, files: DataFrame, target_path: str, descripto
     lit = _literal_feed(spec)
     lines = selected.select("*", *lit)
     rows = target_rows(parsed_lines(lines), columns, run_ts, attempt_id)
-    append_rows(rows, target_path)
+    append_rows(rows, target_path, run)
     return rows
 
 
@@ -132,24 +146,27 @@ def selected_lines(landed: DataFrame, files: DataFrame, pattern: str, table_name
 
 def load_batches(spark: SparkSession, lines: DataFrame, table_name: str, target_path: str, log_path: str,
                  quarantine_path: str, staging_path: str, run_ts, attempt_id: int, pattern: str,
-                 run_id: int | None = None, app_name: str | None = None, replace: bool = False) -> DataFrame:
+                 run_id: int | None = None, app_name: str | None = None, replace: bool = False,
+                 run: str | None = None) -> DataFrame:
     """Parse ``lines`` once, append (or replace per batch) the rows that parse,
     quarantine the rest and log one SUCCEEDED attempt per loaded batch.
 
-    Rows and log entries carry ``attempt_id``; running the same attempt again replaces its
-    rows.  With ``replace``, batches of which no line parses lose their old rows too.
+    Rows and log entries carry ``attempt_id``.  Loading again appends again; a load that stopped before its log was
+    written goes on if called with the same ``run`` name, and replaces its rows and quarantined lines.  With ``replace``,
+    batches of which no line parses lose their old rows too.
     Returns the rows written to the target.
     """
     columns = TARGET_COLUMNS[table_name]
     parsed = stage(parsed_lines(lines).select("batch", "file", "line_no", "landed_at", "line", "line_kind",
                                               "reason", "values"), staging_path)
-    rows = target_rows(parsed, columns, run_ts, attempt_id)
+    rows, run = target_rows(parsed, columns, run_ts, attempt_id), run_name(run)
     if replace:
-        replace_batches(rows, parsed.select("batch").distinct(), target_path, columns, f"{staging_path}-replaced")
+        replace_batches(rows, parsed.select("batch").distinct(), target_path, columns, f"{staging_path}-replaced", run)
     else:
-        append_rows(rows, target_path)
+        append_rows(rows, target_path, run)
     bad = parsed.where(F.col("reason").isNotNull()).select("batch", "file", "line_no", "landed_at", "line", "reason")
-    bad.write.mode("append").parquet(quarantine_path)
+    (bad.withColumn("load_run", F.lit(run)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("load_run").parquet(quarantine_path))
     ts = F.to_timestamp(F.lit(run_ts)) if isinstance(run_ts, str) else F.lit(run_ts)
     log = parsed.groupBy("batch").agg(
         F.count(F.when(F.col("line_kind") == "data", 1)).alias("lines_read"),
@@ -225,15 +242,22 @@ def _target_counts(target: DataFrame, table_name: str) -> DataFrame:
 
 
 def target_lineage_orphans(contact: DataFrame, profiles: DataFrame, log: DataFrame) -> DataFrame:
+    """Rows per load that no succeeded attempt for their own batch and target explains, with the reason.
+
+    An attempt may have loaded several batches, with a log entry for each.  Only where none of them names the batch and
+    target do the attempt's other entries decide.
+    """
     t = _target_counts(contact, CONTACT_TABLE).unionByName(_target_counts(profiles, PROFILE_TABLE))
-    lg = log.select(F.col("attempt_id").alias("load_attempt_id"), F.col("batch").alias("log_batch"),
-                    F.col("target_table").alias("log_table"), F.col("status").alias("log_status"))
-    j = t.join(lg, "load_attempt_id", "left")
-    issue = (F.when(F.col("log_status").isNull(), F.lit("missing_attempt"))
-             .when(F.col("log_status") != "SUCCEEDED", F.lit("not_succeeded"))
-             .when((F.col("log_batch") != F.col("src_batch")) | (F.col("log_table") != F.col("target")),
-                   F.lit("mismatch")))
-    return (j.withColumn("issue", issue).where(F.col("issue").isNotNull())
+    best = F.max_by("status", F.struct(F.col("status") == "SUCCEEDED", "status"))
+    own = log.groupBy(F.col("attempt_id").alias("load_attempt_id"), F.col("batch").alias("src_batch"),
+                      F.col("target_table").alias("target")).agg(best.alias("own_status"))
+    any_entry = log.groupBy(F.col("attempt_id").alias("load_attempt_id")).agg(best.alias("any_status"))
+    j = t.join(own, ["load_attempt_id", "src_batch", "target"], "left").join(any_entry, "load_attempt_id", "left")
+    status = F.coalesce("own_status", "any_status")
+    issue = (F.when(status.isNull(), F.lit("missing_attempt"))
+             .when(status != "SUCCEEDED", F.lit("not_succeeded"))
+             .when(F.col("own_status").isNull(), F.lit("mismatch")))
+    return (j.withColumn("log_status", status).withColumn("issue", issue).where(F.col("issue").isNotNull())
             .select("target", "load_attempt_id", "src_batch", "rows", "log_status", "issue"))
 
 

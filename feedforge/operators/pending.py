@@ -34,7 +34,7 @@ def load_pending(landed: DataFrame, files: DataFrame, log: DataFrame, folder: st
     for feed in feed_catalog(files).where(F.col("table_name").isNotNull()).collect():  # one row per feed, not per batch
         columns = [(f["name"], f["hive_type"]) for f in feed["fields"]]
         rows = target_rows(parsed.where(F.col("path") == feed["path"]), columns, run_ts, attempt_id)
-        append_rows(rows, f"{folder}/targets/{feed['table_name']}")
+        append_rows(rows, f"{folder}/targets/{feed['table_name']}", run=str(attempt_id))
     bad = parsed.where(F.col("reason").isNotNull())
     bad.select("batch", "file", "line_no", "landed_at", "line", "reason").write.mode("overwrite").parquet(
         f"{folder}/quarantine/attempt={attempt_id}")

@@ -571,73 +571,63 @@ def load_all_pending_feeds(spark, tables_dir, out_dir: str | None = None, run_ts
                         out_dir or new_scratch(spark, "pending"), run_ts, attempt_id)
 
 
-def _load_folders(spark, name):
-    root = new_scratch(spark, name)
-    return {k: f"{root}/{k}" for k in ("target", "log", "quarantine", "staging")}
+def _load(spark, tables_dir, pattern, run_ts, attempt_id, replace=False, skip_committed=False, table_name=I.CONTACT_TABLE,
+          target=None, log=None, run=None):
+    """Load matching batches; returns the rows added and the table afterwards.
 
-
-def _init_log(spark, tables_dir, path):
-    table(spark, tables_dir, "ingest_log").select(*[c.split()[0] for c in I.LOG_SCHEMA.split(", ")]) \
-        .write.mode("errorifexists").parquet(path)
-
-
-def _contact_load(spark, tables_dir, pattern, run_ts, attempt_id, replace=False, skip_committed=False,
-                  table_name=I.CONTACT_TABLE, target_table="contact_history", target=None, log=None):
-    """Load into the ``target`` and ``log`` folders, or else into new ones that begin as the given tables."""
-    files, landed = _files(spark, tables_dir), _landed(spark, tables_dir)
-    dirs = _load_folders(spark, "load")
-    columns = I.TARGET_COLUMNS[table_name]
-    if target is None:
-        I.init_target(table(spark, tables_dir, target_table), dirs["target"], columns)
-    if log is None:
-        _init_log(spark, tables_dir, dirs["log"])
-    dirs |= {"target": target or dirs["target"], "log": log or dirs["log"]}
-    lines = I.selected_lines(landed, files, pattern, table_name)
+    Rows go to the ``target`` folder and entries to the ``log`` folder.  Without them, only what is new is written, to new
+    folders, and the result is the given table with it.
+    """
+    root, columns = new_scratch(spark, "load"), I.TARGET_COLUMNS[table_name]
+    given = table(spark, tables_dir, {I.CONTACT_TABLE: "contact_history", I.PROFILE_TABLE: "insurance_profiles"}[table_name])
+    lines = I.selected_lines(_landed(spark, tables_dir), _files(spark, tables_dir), pattern, table_name)
     if skip_committed:
-        done = I.committed_batches(spark.read.parquet(dirs["log"]), table_name)
+        done = I.committed_batches(spark.read.parquet(log) if log else table(spark, tables_dir, "ingest_log"), table_name)
         lines = lines.join(done, "batch", "left_anti")
-    rows = I.load_batches(spark, lines, table_name, dirs["target"], dirs["log"], dirs["quarantine"],
-                          dirs["staging"], run_ts, attempt_id, pattern, replace=replace)
-    return rows, dirs, columns
+    if target is None:
+        I.init_target(given.limit(0), f"{root}/target", columns)
+    rows = I.load_batches(spark, lines, table_name, target or f"{root}/target", log or f"{root}/log", f"{root}/quarantine",
+                          f"{root}/staging", run_ts, attempt_id, pattern, replace=replace, run=run)
+    after = I.read_target(spark, target or f"{root}/target", columns)
+    if target is None:
+        if replace:
+            loaded = spark.read.parquet(f"{root}/staging").select(F.col("batch").alias("src_batch")).distinct()
+            given = given.join(loaded, "src_batch", "left_anti")
+        after = given.select(*after.columns).union(after)
+    return rows, after
 
 
-def ingest_append_batches(spark, tables_dir, pattern: str = I.CONTACT_PATTERN, run_ts=RUN_TS,
-                          attempt_id: int = 1_000_000, target: str | None = None, log: str | None = None):
+def ingest_append_batches(spark, tables_dir, pattern: str = I.CONTACT_PATTERN, run_ts=RUN_TS, attempt_id: int = 1_000_000,
+                          target: str | None = None, log: str | None = None, run: str | None = None):
     """Load matching contact batches; returns the contact table afterwards."""
-    _, dirs, cols = _contact_load(spark, tables_dir, pattern, run_ts, attempt_id, target=target, log=log)
-    return I.read_target(spark, dirs["target"], cols)
+    return _load(spark, tables_dir, pattern, run_ts, attempt_id, target=target, log=log, run=run)[1]
 
 
-def insurance_profile_load(spark, tables_dir, pattern: str = I.PROFILE_PATTERN, run_ts=RUN_TS,
-                           attempt_id: int = 1_000_000):
+def insurance_profile_load(spark, tables_dir, pattern: str = I.PROFILE_PATTERN, run_ts=RUN_TS, attempt_id: int = 1_000_000,
+                           target: str | None = None, log: str | None = None, run: str | None = None):
     """Load matching profile batches; returns the profile table afterwards."""
-    _, dirs, cols = _contact_load(spark, tables_dir, pattern, run_ts, attempt_id, table_name=I.PROFILE_TABLE,
-                                  target_table="insurance_profiles")
-    return I.read_target(spark, dirs["target"], cols)
+    return _load(spark, tables_dir, pattern, run_ts, attempt_id, table_name=I.PROFILE_TABLE, target=target, log=log, run=run)[1]
 
 
-def resume_ingest_after_stop(spark, tables_dir, pattern: str = I.CONTACT_PATTERN, run_ts=RUN_TS,
-                             attempt_id: int = 1_000_000, target: str | None = None, log: str | None = None):
+def resume_ingest_after_stop(spark, tables_dir, pattern: str = I.CONTACT_PATTERN, run_ts=RUN_TS, attempt_id: int = 1_000_000,
+                             target: str | None = None, log: str | None = None, run: str | None = None):
     """Load only the selected batches with no succeeded attempt; returns the rows added."""
-    rows, _, _ = _contact_load(spark, tables_dir, pattern, run_ts, attempt_id, skip_committed=True, target=target, log=log)
-    return rows
+    return _load(spark, tables_dir, pattern, run_ts, attempt_id, skip_committed=True, target=target, log=log, run=run)[0]
 
 
-def batch_overwrite_load(spark, tables_dir, pattern: str = I.CONTACT_PATTERN, run_ts=RUN_TS,
-                         attempt_id: int = 1_000_000, target: str | None = None, log: str | None = None):
+def batch_overwrite_load(spark, tables_dir, pattern: str = I.CONTACT_PATTERN, run_ts=RUN_TS, attempt_id: int = 1_000_000,
+                         target: str | None = None, log: str | None = None, run: str | None = None):
     """Reload matching batches, replacing their rows; returns the contact table afterwards."""
-    _, dirs, cols = _contact_load(spark, tables_dir, pattern, run_ts, attempt_id, replace=True, target=target, log=log)
-    return I.read_target(spark, dirs["target"], cols)
+    return _load(spark, tables_dir, pattern, run_ts, attempt_id, replace=True, target=target, log=log, run=run)[1]
 
 
-def append_load(spark, tables_dir, pattern: str = I.CONTACT_PATTERN, descriptor: str = CONTACT_DESCRIPTOR,
-                run_ts=RUN_TS, attempt_id: int = 1_000_000):
+def append_load(spark, tables_dir, pattern: str = I.CONTACT_PATTERN, descriptor: str = CONTACT_DESCRIPTOR, run_ts=RUN_TS,
+                attempt_id: int = 1_000_000, target: str | None = None, run: str | None = None):
     """Append every pattern-selected line parsed by one descriptor; returns the target."""
-    dirs = _load_folders(spark, "append")
-    I.init_target(table(spark, tables_dir, "contact_history"), dirs["target"], I.CONTACT_COLUMNS)
-    I.append_load(_landed(spark, tables_dir), _files(spark, tables_dir), dirs["target"], descriptor, pattern,
-                  run_ts, attempt_id)
-    return I.read_target(spark, dirs["target"], I.CONTACT_COLUMNS)
+    folder = target or new_scratch(spark, "append")
+    I.append_load(_landed(spark, tables_dir), _files(spark, tables_dir), folder, descriptor, pattern, run_ts, attempt_id, run=run)
+    after = I.read_target(spark, folder, I.CONTACT_COLUMNS)
+    return after if target else table(spark, tables_dir, "contact_history").select(*after.columns).union(after)
 
 
 # ------------------------------------------------------------ streams

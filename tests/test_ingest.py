@@ -4,6 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedforge.operators import ingest as I
+from feedforge.operators.lineage import repair_targets
+from feedforge.plans import jobs
 
 LANDED = "batch string, file string, line_no bigint, line string, landed_at timestamp"
 B1 = "feed001.dat.80.0-20.0.202406150930"
@@ -30,10 +32,10 @@ def dirs(scratch):
     return {k: f"{scratch}/{k}" for k in ("target", "log", "quarantine", "staging", "staging2")}
 
 
-def load(spark, landed, catalog, d, replace=False, attempt=100, staging="staging"):
+def load(spark, landed, catalog, d, replace=False, attempt=100, staging="staging", run=None):
     lines = I.selected_lines(landed, catalog, I.CONTACT_PATTERN, I.CONTACT_TABLE)
     return I.load_batches(spark, lines, I.CONTACT_TABLE, d["target"], d["log"], d["quarantine"], d[staging],
-                          dt.datetime(2024, 7, 1), attempt, I.CONTACT_PATTERN, replace=replace)
+                          dt.datetime(2024, 7, 1), attempt, I.CONTACT_PATTERN, replace=replace, run=run)
 
 
 def test_append_keeps_rows_and_doubles_on_rerun(spark, landed, catalog, scratch):
@@ -74,10 +76,45 @@ def test_attempt_stopped_before_its_log_can_run_again(spark, landed, catalog, sc
     d = dirs(scratch)
     I.init_target(spark.createDataFrame([], I.target_schema(I.CONTACT_COLUMNS)), d["target"], I.CONTACT_COLUMNS)
     lines = I.selected_lines(landed, catalog, I.CONTACT_PATTERN, I.CONTACT_TABLE)
-    I.append_rows(I.target_rows(I.parsed_lines(lines), I.CONTACT_COLUMNS, dt.datetime(2024, 7, 1), 100), d["target"])
-    load(spark, landed, catalog, d)
+    I.append_rows(I.target_rows(I.parsed_lines(lines), I.CONTACT_COLUMNS, dt.datetime(2024, 7, 1), 100), d["target"], run="monday")
+    load(spark, landed, catalog, d, run="monday")
     assert I.read_target(spark, d["target"], I.CONTACT_COLUMNS).count() == 4
     assert spark.read.parquet(d["log"]).count() == 2
+    load(spark, landed, catalog, d, staging="staging2")  # the same attempt id, but a load of its own
+    assert I.read_target(spark, d["target"], I.CONTACT_COLUMNS).count() == 8
+    assert spark.read.parquet(d["quarantine"]).count() == 2
+
+
+def test_repair_keeps_a_load_of_several_batches(spark, landed, catalog, scratch):
+    d = dirs(scratch)
+    I.init_target(empty_target(spark), d["target"], I.CONTACT_COLUMNS)
+    load(spark, landed, catalog, d)
+    contact, log = I.read_target(spark, d["target"], I.CONTACT_COLUMNS), spark.read.parquet(d["log"])
+    profiles = spark.createDataFrame([], I.target_schema(I.PROFILE_COLUMNS))
+    assert log.count() == 2 and I.target_lineage_orphans(contact, profiles, log).collect() == []
+    actions = repair_targets(contact, profiles, log, f"{scratch}/repaired").collect()
+    assert {(r.src_batch, r.action) for r in actions} == {(B1, "keep"), (B2, "keep")}
+    repaired = spark.read.parquet(f"{scratch}/repaired/{I.CONTACT_TABLE}")
+    assert sorted(map(repr, repaired.collect())) == sorted(map(repr, contact.collect()))
+    load(spark, landed, catalog, d, attempt=200, staging="staging2")
+    twice = repair_targets(I.read_target(spark, d["target"], I.CONTACT_COLUMNS), profiles, spark.read.parquet(d["log"]), f"{scratch}/again")
+    assert {(r.load_attempt_id, r.action) for r in twice.collect()} == {(100, "duplicate"), (200, "keep")}
+    removed = spark.read.parquet(f"{scratch}/again/removed/{I.CONTACT_TABLE}")
+    assert {(r.load_attempt_id, r.action) for r in removed.collect()} == {(100, "duplicate")} and removed.count() == 4
+
+
+@pytest.mark.parametrize("job", [jobs.append_load, jobs.ingest_append_batches])
+def test_appending_twice_gives_new_rows_twice(spark, small_dir, scratch, job):
+    columns = [n for n, _ in I.CONTACT_COLUMNS]
+    before = spark.read.parquet(f"{small_dir}/contact_history.parquet")
+    once = job(spark, small_dir).count()
+    assert once > before.count()
+    I.init_target(before, f"{scratch}/t", I.CONTACT_COLUMNS)
+    first = job(spark, small_dir, target=f"{scratch}/t").count()
+    after = job(spark, small_dir, target=f"{scratch}/t")
+    assert (first, after.count()) == (once, 2 * once - before.count())
+    kept = after.where(F.col("load_attempt_id") != 1_000_000).select(*columns, "src_batch")
+    assert sorted(map(repr, kept.collect())) == sorted(map(repr, before.select(*columns, "src_batch").collect()))
 
 
 def test_overwrite_clears_batches_that_no_longer_parse(spark, landed, catalog, scratch):
