@@ -304,6 +304,27 @@ def ingest_latency(log: DataFrame, landed: DataFrame) -> DataFrame:
         F.floor(minutes_between(F.col("started_at"), F.col("first_landed_at"))).cast("bigint").alias("wait_minutes"))
 
 
+def overlapping_loads(log: DataFrame, bucket_minutes: int = 60) -> DataFrame:
+    """Pairs of load attempts that ran at the same time on one target.
+
+    Each attempt counts for every stretch of ``bucket_minutes`` that it touches, and meets the attempts that start in the same
+    stretch, so that a pair is found once, where the later one starts.  Attempts that only touch do not overlap; those
+    without an end are left out.
+    """
+    width = bucket_minutes * 60_000_000
+    start, end = F.unix_micros("started_at"), F.unix_micros("ended_at")
+    ran = log.where("ended_at > started_at").select("target_table", F.struct("attempt_id", "run_id", "started_at", "ended_at").alias("load"),
+                                                   F.floor(start / width).alias("first"), F.floor(end / width).alias("last"))
+    begun = ran.select("target_table", F.col("first").alias("at"), F.col("load").alias("later"))
+    running = ran.select("target_table", F.explode(F.sequence("first", "last")).alias("at"), F.col("load").alias("earlier"))
+    earlier = F.struct("earlier.started_at", "earlier.attempt_id") < F.struct("later.started_at", "later.attempt_id")
+    return (begun.join(running, ["target_table", "at"]).where(earlier & (F.col("earlier.ended_at") > F.col("later.started_at")))
+            .select("target_table", F.least("earlier.attempt_id", "later.attempt_id").alias("first_attempt_id"),
+                    F.greatest("earlier.attempt_id", "later.attempt_id").alias("second_attempt_id"),
+                    (F.col("earlier.run_id") == F.col("later.run_id")).alias("same_run"), F.col("later.started_at").alias("overlap_start"),
+                    F.least("earlier.ended_at", "later.ended_at").alias("overlap_end")))
+
+
 # Reference statements (DuckDB, input tables registered as views) for tests.
 
 INGEST_RUN_SUMMARY_SQL = """
@@ -398,3 +419,11 @@ SELECT s.batch, s.stem, s.rows, coalesce(k.attempts, 0) AS attempts, k.status AS
 FROM sel s LEFT JOIN (SELECT * FROM ranked WHERE r = 1) k USING (batch)
 WHERE coalesce(k.ok, 0) = 0
 """
+
+OVERLAPPING_LOADS_SQL = """
+SELECT a.target_table, a.attempt_id AS first_attempt_id, b.attempt_id AS second_attempt_id, a.run_id = b.run_id AS same_run,
+       greatest(a.started_at, b.started_at) AS overlap_start, least(a.ended_at, b.ended_at) AS overlap_end
+FROM ingest_log a JOIN ingest_log b ON a.target_table = b.target_table AND a.attempt_id < b.attempt_id
+WHERE least(a.ended_at, b.ended_at) > greatest(a.started_at, b.started_at)
+  AND a.ended_at IS NOT NULL AND b.ended_at IS NOT NULL
+"""

@@ -17,16 +17,17 @@ from pyspark.sql import functions as F
 from feedforge.functions import draws as D
 from feedforge.operators import generate as G
 from feedforge.operators import ingest as I
-from feedforge.operators import lineage, mix, parse as P, profile as Prof, strategies as S
+from feedforge.operators import cover, dependencies, lineage, mix, parse as P, patterns, profile as Prof, strategies as S
 from feedforge.operators.lookalikes import lookalikes
+from feedforge.operators.orphans import likely_descriptors
 from feedforge.operators.pending import load_pending
+from feedforge.operators.repair import repair_quarantine
 from feedforge.plans.tables import table
 from feedforge.session import new_scratch
 from feedforge.sources import descriptors as Desc
 from feedforge.sources import landed as L
-from feedforge.sources import requests as R
+from feedforge.sources import requests as R, versions
 from feedforge.sources.batches import read_batches, select_batches
-from feedforge.sources.versions import descriptor_changes
 
 SEED = 42
 CONTACT_DESCRIPTOR = "/meta/crm/feed001.dat.schema"
@@ -136,7 +137,12 @@ def descriptor_summary(spark, tables_dir):
 
 def descriptor_change_log(spark, tables_dir):
     """Fields added, removed or retyped from each version of a stem's descriptor to the next."""
-    return descriptor_changes(table(spark, tables_dir, "descriptor_files"), table(spark, tables_dir, "descriptor_history"))
+    return versions.descriptor_changes(table(spark, tables_dir, "descriptor_files"), table(spark, tables_dir, "descriptor_history"))
+
+
+def renamed_fields(spark, tables_dir, min_similarity: float = 0.5):
+    """Removed and added descriptor fields that are one field renamed."""
+    return versions.renamed_fields(descriptor_change_log(spark, tables_dir), min_similarity)
 
 
 # ------------------------------------------------------------ requests
@@ -390,6 +396,11 @@ def latest_batch_per_stem(spark, tables_dir):
     return L.latest_batch_per_stem(_landed(spark, tables_dir))
 
 
+def missing_batches(spark, tables_dir):
+    """Gaps in which a feed, by its own rhythm, should have delivered more batches."""
+    return L.missing_batches(_landed(spark, tables_dir))
+
+
 def late_batches(spark, tables_dir):
     """Batches whose first file landed more than a day after their run minute."""
     return L.late_batches(_landed(spark, tables_dir))
@@ -416,6 +427,16 @@ def orphan_batches(spark, tables_dir):
             .select("batch", "stem", "reason", "rows"))
 
 
+def likely_descriptor(spark, tables_dir):
+    """The descriptors that the lines of each orphan batch fit best."""
+    return likely_descriptors(_landed(spark, tables_dir), _files(spark, tables_dir), orphan_batches(spark, tables_dir))
+
+
+def covering_lines(spark, tables_dir):
+    """A few landed lines per feed that show every token shape and fault it has."""
+    return cover.covering_lines(_landed(spark, tables_dir), _files(spark, tables_dir))
+
+
 def tokenize_lines(spark, tables_dir):
     """Landed lines split into tokens by their feed's delimiter, quotes honoured."""
     return P.tokenize_lines(_landed(spark, tables_dir), _files(spark, tables_dir))
@@ -434,6 +455,12 @@ def quarantine_bad_lines(spark, tables_dir):
     return spark.read.parquet(path)
 
 
+def repaired_lines(spark, tables_dir, out_dir: str | None = None):
+    """Quarantined lines that only one reading fits, written for loads to read; the rest stays quarantined."""
+    files = _files(spark, tables_dir)
+    return repair_quarantine(P.quarantine(_landed(spark, tables_dir), files), files, out_dir or new_scratch(spark, "repaired"))
+
+
 def header_line_detection(spark, tables_dir):
     """Header lines at the top of landed files, declared or not."""
     return P.header_line_detection(_landed(spark, tables_dir), _files(spark, tables_dir))
@@ -482,6 +509,11 @@ def token_length_quantiles(spark, tables_dir):
     return Prof.token_length_quantiles(_landed(spark, tables_dir), _files(spark, tables_dir))
 
 
+def field_patterns(spark, tables_dir, min_share: float = 0.01):
+    """A few patterns that describe the tokens of each landed field, with their counts."""
+    return patterns.field_patterns(_landed(spark, tables_dir), _files(spark, tables_dir), min_share)
+
+
 def infer_line_schema(spark, tables_dir):
     """Field count and narrowest type per position inferred from the lines of each stem."""
     return Prof.infer_line_schema(_landed(spark, tables_dir), _files(spark, tables_dir))
@@ -510,6 +542,16 @@ def ingest_run_summary(spark, tables_dir):
     return I.ingest_run_summary(table(spark, tables_dir, "ingest_log"))
 
 
+def overlapping_loads(spark, tables_dir):
+    """Pairs of load attempts that ran at the same time on one target."""
+    return I.overlapping_loads(table(spark, tables_dir, "ingest_log"))
+
+
+def column_dependencies(spark, tables_dir):
+    """Which columns of the contact table, alone or up to three together, determine others."""
+    return dependencies.column_dependencies(table(spark, tables_dir, "contact_history"))
+
+
 def target_lineage_orphans(spark, tables_dir):
     """Target rows whose load attempt is missing, failed or names another batch."""
     return I.target_lineage_orphans(table(spark, tables_dir, "contact_history"),

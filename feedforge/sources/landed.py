@@ -8,7 +8,7 @@ window over a file's lines, so a hot batch or file does not land in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedforge.functions import names
@@ -103,6 +103,27 @@ def landing_lag_quantiles(landed: DataFrame, accuracy: int = 10000) -> DataFrame
             .select("stem", "files", F.col("q")[0].alias("p50_minutes"), F.col("q")[1].alias("p95_minutes")))
 
 
+def missing_batches(landed: DataFrame) -> DataFrame:
+    """Gaps in each stem's batches that are longer than its rhythm allows, with the number of batches ``missing`` there.
+
+    The rhythm is the median gap between the run minutes of neighbouring batches.  The time from a stem's last batch to the
+    latest landing of all counts as a gap too.  Windows run over batch names, not over lines.
+    """
+    latest = landed.agg(F.max("landed_at").alias("latest"))  # one row
+    by_minute = Window.partitionBy("stem").orderBy("name_minute")
+    runs = (batch_name_parse(landed).where("well_formed").select("stem", "name_minute").distinct()
+            .withColumn("next_seen", F.lead("name_minute").over(by_minute)))
+    gap = F.unix_micros("next_seen") - F.unix_micros("name_minute")
+    rhythm = runs.groupBy("stem").agg(F.count("*").alias("n"), F.expr(
+        "percentile_disc(0.5) within group (order by unix_micros(next_seen) - unix_micros(name_minute))").cast("bigint").alias("period"))
+    gaps = runs.join(rhythm.where("n > 2"), "stem").join(F.broadcast(latest)).withColumn(
+        "gap", F.coalesce(gap, F.unix_micros("latest") - F.unix_micros("name_minute")))
+    missing = F.expr("(2 * gap - period - 1) div (2 * period)")
+    return (gaps.withColumn("missing", missing).where("missing > 0 and 2 * gap > period")
+            .select("stem", F.col("name_minute").alias("last_seen"), "next_seen",
+                    F.expr("period div 60000000").alias("period_minutes"), "missing"))
+
+
 # Reference statements (DuckDB, input tables registered as views) for tests.
 
 CURRENT_COPIES_SQL = """
@@ -159,3 +180,16 @@ FROM p JOIN first f USING (batch)
 WHERE p.name_minute IS NOT NULL
   AND floor((epoch_us(f.first_landed_at) - epoch_us(p.name_minute)) / 60000000.0) > 1440
 """
+
+MISSING_BATCHES_SQL = f"""
+WITH p AS ({_PARSED_NAMES_SQL}),
+runs AS (SELECT stem, name_minute, lead(name_minute) OVER (PARTITION BY stem ORDER BY name_minute) AS next_seen
+         FROM (SELECT DISTINCT stem, name_minute FROM p WHERE name_minute IS NOT NULL)),
+rhythm AS (SELECT stem, quantile_disc(date_diff('minute', name_minute, next_seen), 0.5) AS period
+           FROM runs GROUP BY stem HAVING count(*) > 2),
+ends AS (SELECT stem, name_minute, next_seen, period,
+                coalesce(next_seen, (SELECT max(landed_at) FROM landed_lines)) AS until FROM runs JOIN rhythm USING (stem)),
+counted AS (SELECT *, (SELECT count(*) FROM range(1, 1 + greatest(0, date_diff('minute', name_minute, until) // period + 1)) k
+                       WHERE epoch_us(name_minute) + k.range * period * 60000000 < epoch_us(until) - period * 30000000) AS missing FROM ends)
+SELECT stem, name_minute AS last_seen, next_seen, period AS period_minutes, missing FROM counted WHERE missing > 0
+"""

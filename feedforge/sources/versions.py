@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -49,3 +50,52 @@ def descriptor_changes(files: DataFrame, history: DataFrame) -> DataFrame:
     return (later.select("name_file", "version", "path", "modified_at", F.inline(pairs))
             .where(~F.col("old_type").eqNullSafe(F.col("new_type")))
             .select("name_file", "version", "path", "modified_at", "field", change.alias("change"), "old_type", "new_type"))
+
+
+def best_pairs(weights: dict[tuple[str, str], float]) -> list[tuple[str, str]]:
+    """The pairs with the greatest total weight of which no two share a side.
+
+    Adds one pair at a time, along the path of exchanges that gains most, until nothing more is gained.
+    """
+    taken: dict[str, str] = {}  # right side: left side
+    while True:
+        gain = {left: (0.0, []) for left, _ in weights if left not in taken.values()}
+        best, changed = (1e-9, []), True
+        while changed:
+            changed = False
+            for (left, right), weight in weights.items():
+                if left not in gain or taken.get(right) == left:
+                    continue
+                total, path = gain[left][0] + weight, [*gain[left][1], (left, right)]
+                if right not in taken:
+                    best = max(best, (total, path), key=lambda option: option[0])
+                    continue
+                other = taken[right]
+                total -= weights[other, right]
+                if other not in gain or total > gain[other][0] + 1e-9:
+                    gain[other], changed = (total, path), True
+        if not best[1]:
+            return [(left, right) for right, left in taken.items()]
+        taken.update({right: left for left, right in best[1]})
+
+
+def renamed_fields(changes: DataFrame, min_similarity: float = 0.5) -> DataFrame:
+    """Removed and added fields of one version that are one field renamed.
+
+    Both have the same type and names that are alike: ``similarity`` is one less the share of characters to change, case
+    ignored.  A field has one partner at most; of all ways to pair them, the one with the greatest total similarity is taken.
+    """
+    side = lambda change, kind, name: changes.where(F.col("change") == change).select(
+        "name_file", "version", F.col(kind).alias("field_type"), F.col("field").alias(name))
+    pairs = side("removed", "old_type", "old_field").join(side("added", "new_type", "new_field"), ["name_file", "version", "field_type"])
+    longer = F.greatest(F.char_length("old_field"), F.char_length("new_field"))
+    alike = pairs.withColumn("similarity", F.when(longer == 0, 1.0).otherwise(
+        1 - F.levenshtein(F.lower("old_field"), F.lower("new_field")) / longer)).where(F.col("similarity") >= min_similarity)
+
+    def choose(rows: pd.DataFrame) -> pd.DataFrame:
+        chosen = best_pairs({(r.old_field, r.new_field): r.similarity for r in rows.itertuples()})
+        return rows[[pair in chosen for pair in zip(rows.old_field, rows.new_field)]]
+
+    columns = ["name_file", "version", "old_field", "new_field", "field_type", "similarity"]
+    return alike.select(*columns).groupBy("name_file", "version", "field_type").applyInPandas(
+        choose, "name_file string, version int, old_field string, new_field string, field_type string, similarity double")

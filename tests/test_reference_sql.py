@@ -19,6 +19,8 @@ STATEMENTS = [
     (jobs.batch_inventory, landed.BATCH_INVENTORY_SQL),
     (jobs.latest_batch_per_stem, landed.LATEST_BATCH_PER_STEM_SQL),
     (jobs.late_batches, landed.LATE_BATCHES_SQL),
+    (jobs.missing_batches, landed.MISSING_BATCHES_SQL),
+    (jobs.overlapping_loads, ingest.OVERLAPPING_LOADS_SQL),
     (jobs.ingest_run_summary, ingest.INGEST_RUN_SUMMARY_SQL),
     (jobs.load_reconciliation, ingest.LOAD_RECONCILIATION_SQL),
     (jobs.target_duplicate_loads, ingest.TARGET_DUPLICATE_LOADS_SQL),
