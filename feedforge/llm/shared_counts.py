@@ -65,14 +65,14 @@ def count_keys(blocks: DataFrame, keys_of: Callable[[pa.Table], tuple[np.ndarray
     def send(rows: pa.Table) -> pa.Table:
         keys, counts = keys_of(rows)
         at = [0, *np.searchsorted(keys, edges), len(keys)]
-        parts = [(pack(keys[a:b]), pack(counts[a:b].astype(np.uint32))) for a, b in zip(at, at[1:])]
+        parts = [(pack(keys[a:b]), pack(counts[a:b].astype(np.int64))) for a, b in zip(at, at[1:])]
         block = rows["block"][0].as_py()
         return pa.table({"bucket": pa.array(range(buckets), pa.int32()), "block": pa.array([block] * buckets, pa.int32()),
                          "keys": pa.array([k for k, _ in parts], pa.binary()),
                          "counts": pa.array([c for _, c in parts], pa.binary())})
 
     def answer(rows: pa.Table) -> pa.Table:
-        sent = [(unpack(k.as_py(), np.uint64), unpack(c.as_py(), np.uint32).astype(np.int64))
+        sent = [(unpack(k.as_py(), np.uint64), unpack(c.as_py(), np.int64))
                 for k, c in zip(rows["keys"], rows["counts"])]
         keys, totals = merged(np.concatenate([k for k, _ in sent]), np.concatenate([c for _, c in sent]))
         kind = (keys % np.uint64(kinds)).astype(np.int64)
@@ -82,7 +82,7 @@ def count_keys(blocks: DataFrame, keys_of: Callable[[pa.Table], tuple[np.ndarray
         for own, counts in sent:
             all_counts = totals[np.searchsorted(keys, own)]
             more = all_counts > counts
-            replies.append((pack(own[more]), pack(np.minimum(all_counts[more], 2**32 - 1).astype(np.uint32))))
+            replies.append((pack(own[more]), pack(all_counts[more])))
         n = len(replies)
         return pa.table({"bucket": rows["bucket"], "block": rows["block"],
                          "keys": pa.array([k for k, _ in replies], pa.binary()),
@@ -97,5 +97,5 @@ def known_totals(keys: np.ndarray, counts: np.ndarray, answers: pa.Table) -> np.
     """Counts over all blocks of one block's own ``keys``."""
     totals = counts.astype(np.int64)
     for told, many in zip(answers["keys"], answers["counts"]):
-        totals[np.searchsorted(keys, unpack(told.as_py(), np.uint64))] = unpack(many.as_py(), np.uint32)
+        totals[np.searchsorted(keys, unpack(told.as_py(), np.uint64))] = unpack(many.as_py(), np.int64)
     return totals

@@ -7,11 +7,12 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from feedforge.llm import (benchmark_leaks, byte_pairs, language_model, license_scan, listed, near_duplicates, repeated_lines,
-                           repeated_windows, repetition_rules, toxicity, web_archive)
+                           repeated_windows, repetition_rules, shared_counts, toxicity, web_archive)
 from feedforge.session import new_scratch
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -76,6 +77,25 @@ def test_shared_lines(docs, texts):
     assert dropped == 5
 
 
+def test_shared_lines_of_rows_with_one_id(spark):
+    line = "Shared by all of these documents, word for word."
+    rows = [(i, f"own {i}\n{line}") for i in range(6)] + [(0, "first\nsecond, which is long enough to count as a line")]
+    docs = spark.createDataFrame([(i, t, 1) for i, t in rows], "doc_id long, text string, line_counts int")
+    out = repeated_lines.drop_shared_lines(docs, counts="n")
+    assert out.columns == ["doc_id", "text", "line_counts", "n"]
+    assert sorted((r.doc_id, r.text) for r in out.collect()) == sorted([*((i, f"own {i}") for i in range(5)), rows[5], rows[6]])
+
+
+def test_counts_beyond_32_bits(spark):
+    many = np.array([2 ** 33 + 1], np.int64)
+    assert shared_counts.unpack(shared_counts.pack(many), np.int64).tolist() == many.tolist()
+    rows = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "doc_id long, text string")
+    blocks = shared_counts.in_blocks(rows, "doc_id", "text")
+    answers = shared_counts.count_keys(blocks, lambda table: (np.array([7], np.uint64), np.array([2 ** 32 - 1], np.int64)))
+    totals = {n for r in answers.collect() for n in shared_counts.unpack(bytes(r["counts"]), np.int64).tolist()}
+    assert totals == {blocks.select("block").distinct().count() * (2 ** 32 - 1)}
+
+
 def test_repetition(docs, texts):
     out = by_id(repetition_rules.repetition_report(docs))
     for i, t in texts:
@@ -130,7 +150,6 @@ def test_near_duplicates_of_one_template(spark):
     assert {i: r.component_id for i, r in out.items()} == group
 
 
-@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a vocabulary")
 def test_listed_ids(spark, docs, monkeypatch):
     rows = docs.select(F.when(F.col("doc_id") % 7 > 0, F.col("doc_id")).alias("doc_id"), "text", F.lit(1).alias("word"))
     ids = spark.range(0, 1000, 3).toDF("doc_id")
@@ -144,6 +163,7 @@ def test_listed_ids(spark, docs, monkeypatch):
                 == sorted((i for i in all_ids if i is None or i % 3), key=str))
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a vocabulary")
 def test_byte_pairs(spark, docs, texts):
     ranks = byte_pairs.read_ranks()
     whole = byte_pairs.encoding(ranks)
