@@ -22,7 +22,7 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop lines that many documents share, except in one of them."""
-    cleaned = repeated_lines.drop_shared_lines(docs).drop("line_counts")
+    cleaned = repeated_lines.drop_shared_lines(docs, counts="".join(docs.columns))  # a name that no column has
     return cleaned.withColumn("n_chars", F.char_length("text").cast("bigint")).select(*docs.columns)
 
 
