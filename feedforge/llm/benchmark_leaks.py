@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from feedforge.llm.listed import unlisted
 from feedforge.llm.saved import saved
-from feedforge.llm.words import MARKS, hash_words, slices, split_words
+from feedforge.llm.words import MARKS, Words, hash_runs, hash_windows, hash_words, slices, split_words
 
 #: Items that one scan of the texts looks for; a larger benchmark takes several scans.
 ITEMS = 2_000
@@ -29,22 +29,30 @@ RANK, PASSES, COSINE = 128, 3, 0.3
 VERBATIM, REWORDED = 0.85, 0.6
 #: Share of an item's words, at its end, that count as the answer, and how much of it a reworded copy must hold.
 ANSWER, ANSWER_FOUND = 0.25, 0.6
+#: The words found must stand within this many times the item's length.
+SPREAD = 2
+#: Items of fewer words, or with under three telling ones, are found by their whole sequence of words only.
+SHORT = 8
 
 
 class Index(NamedTuple):
     """Telling words (``vocabulary``, sorted hashes) with weights and latent directions, and the items made of them.
 
-    ``terms`` holds each part's words in order as places in the vocabulary; a part is at most 64 words of an item.
-    ``frequent`` marks the parts that are compared with every passage.
+    ``terms`` holds each item's telling words in order as places in the vocabulary, and ``sizes`` its number of words.
+    For the latent search, long items are cut into parts of at most 64 telling words: ``vectors`` has a row for each part,
+    ``part_of`` names its item, and ``frequent`` marks the parts that are compared with every passage.
+    ``sequences`` has the items to find word by word: for each length, their hashes in order and their ids.
     """
 
     vocabulary: np.ndarray
-    weights: np.ndarray
     basis: np.ndarray
     vectors: np.ndarray
+    part_of: np.ndarray
+    frequent: np.ndarray
     items: list[int]
     terms: list[np.ndarray]
-    frequent: np.ndarray
+    sizes: list[int]
+    sequences: dict[int, tuple[np.ndarray, np.ndarray]]
 
 
 def item_words(benchmark: DataFrame, item_id: str, text: str) -> DataFrame:
@@ -91,9 +99,13 @@ def text_frequencies(rows: DataFrame, vocabulary: np.ndarray) -> tuple[np.ndarra
 def latent_basis(items: DataFrame, vocabulary: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Leading right singular vectors of the items' TF-IDF matrix, by randomised subspace iteration.
 
-    Every pass multiplies the matrix and its transpose with the current directions, each task for its own items; only
-    sums of vocabulary by rank come together.
+    Every pass multiplies the matrix and its transpose with the current directions, each task for its own items.  The
+    products are added up on the executors, so that one matrix of vocabulary by rank comes to the driver.
     """
+    def add(parts: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(part) for part in parts["sum"].to_pylist())
+        return pa.table({"block": parts["block"].slice(0, 1), "sum": pa.array([total.tobytes()], pa.binary())})
+
     rank = min(RANK, len(vocabulary))
     directions = np.random.default_rng(7).standard_normal((len(vocabulary), rank))
     for _ in range(PASSES):
@@ -106,10 +118,12 @@ def latent_basis(items: DataFrame, vocabulary: np.ndarray, weights: np.ndarray)
                     _, place = places_in(vocabulary, words.values.to_numpy().view(np.uint64))
                     one = directions[place].T @ weights[place]
                     np.add.at(total, place, weights[place][:, None] * one)
-            yield pa.record_batch({"sum": [total.tobytes()]})
+            blocks = [total[k:k + 4096].tobytes() for k in range(0, len(total), 4096)]
+            yield pa.record_batch({"block": pa.array(range(len(blocks)), pa.int64()), "sum": pa.array(blocks, pa.binary())})
 
-        parts = items.select("words").coalesce(16).mapInArrow(multiply, "sum binary").collect()
-        directions = sum(np.frombuffer(r["sum"]).reshape(directions.shape) for r in parts)
+        parts = items.select("words").coalesce(16).mapInArrow(multiply, "block bigint, sum binary")
+        blocks = parts.groupBy("block").applyInArrow(add, "block bigint, sum binary").collect()
+        directions = np.frombuffer(b"".join(r["sum"] for r in sorted(blocks))).reshape(directions.shape)
     return np.linalg.qr(directions)[0]
 
 
@@ -126,6 +140,8 @@ def build_index(items: DataFrame, rows: DataFrame) -> Index:
     """Index at most about `ITEMS` items; word weights come from all texts."""
     table = items.toArrow()
     wording = [words.values.to_numpy().view(np.uint64) for words in table["words"]]
+    lengths = [len(w) for w in wording]
+    whole = [hash_runs(w, len(w))[0] if len(w) > 1 else None for w in wording]
     vocabulary = np.unique(np.concatenate([np.empty(0, np.uint64), *wording]))
     frequencies, texts = text_frequencies(rows, vocabulary)
     weights = np.log((2.0 + texts) / (1.0 + frequencies))
@@ -134,16 +150,26 @@ def build_index(items: DataFrame, rows: DataFrame) -> Index:
     telling = np.isin(vocabulary, np.concatenate([np.empty(0, np.uint64), *wording]))
     vocabulary, weights, frequencies = vocabulary[telling], weights[telling], frequencies[telling]
     basis = latent_basis(items, vocabulary, weights) if len(vocabulary) else np.zeros((0, 1))
-    ids, terms = [], []
-    for item, words in zip(table["id"].to_pylist(), wording):
+    ids, terms, sizes, parts, part_of = [], [], [], [], []
+    short: dict[int, list[tuple[int, int]]] = {}
+    for item, words, length, sequence in zip(table["id"].to_pylist(), wording, lengths, whole):
+        if length < SHORT or len(words) < 3:
+            if length > 1:
+                short.setdefault(length, []).append((int(sequence), item))
+            continue
         place = np.searchsorted(vocabulary, words)
-        for part in np.array_split(place, -(-len(place) // 64)) if len(place) else []:
-            ids.append(item)
-            terms.append(part)
-    vectors = np.array([weights[t] @ basis[t] for t in terms]).reshape(len(terms), basis.shape[1])
+        split = np.array_split(place, -(-len(place) // 64))
+        parts, part_of = parts + split, part_of + [len(ids)] * len(split)
+        ids.append(item)
+        terms.append(place)
+        sizes.append(length)
+    vectors = np.array([weights[t] @ basis[t] for t in parts]).reshape(len(parts), basis.shape[1])
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-    frequent = np.array([np.median(frequencies[t]) > max(FREQUENT * texts, 1) for t in terms], bool)
-    return Index(vocabulary, weights, (basis * weights[:, None]).astype(np.float32), vectors.astype(np.float32), ids, terms, frequent)
+    frequent = np.array([np.median(frequencies[t]) > max(FREQUENT * texts, 1) for t in parts], bool)
+    sequences = {n: (np.array([h for h, _ in sorted(found)], np.uint64), np.array([i for _, i in sorted(found)], np.int64))
+                 for n, found in short.items()}
+    return Index(vocabulary, (basis * weights[:, None]).astype(np.float32), vectors.astype(np.float32),
+                 np.array(part_of, np.int64), frequent, ids, terms, sizes, sequences)
 
 
 def sums_of(rows: np.ndarray, place: np.ndarray, opens: np.ndarray) -> np.ndarray:
@@ -159,37 +185,64 @@ def sums_of(rows: np.ndarray, place: np.ndarray, opens: np.ndarray) -> np.ndarra
     return out
 
 
-def common_subsequences(terms: np.ndarray, place: np.ndarray, of_term: tuple[np.ndarray, np.ndarray], begin: np.ndarray,
-                        end: np.ndarray) -> np.ndarray:
-    """For each region ``place[begin:end]``, the words of an item's part that a longest common subsequence uses, as bits.
+def places_of(terms: np.ndarray, place: np.ndarray, of_term: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Where in ``place`` an item's words stand, in order, and which of the item's words each is equal to, as bits.
 
-    ``of_term`` lists where each word of the vocabulary stands.  Only these places count, as no other word can
-    match; regions with too few of them get no bits.
+    ``of_term`` lists where each word of the vocabulary stands.
     """
     own_terms, which = np.unique(terms, return_inverse=True)
-    bits = np.zeros(len(own_terms), np.uint64)
-    np.bitwise_or.at(bits, which, np.uint64(1) << np.arange(len(terms), dtype=np.uint64))
+    number = np.arange(len(terms))
+    bits = np.zeros((len(own_terms), -(-len(terms) // 64)), np.uint64)
+    np.bitwise_or.at(bits, (which, number // 64), np.uint64(1) << (number % 64).astype(np.uint64))
     order, starts = of_term
     own = np.sort(np.concatenate([order[starts[t]:starts[t + 1]] for t in own_terms]))
-    match = bits[np.searchsorted(own_terms, place[own])]
-    begin, end = np.searchsorted(own, begin), np.searchsorted(own, end)
-    out = np.zeros(len(begin), np.uint64)
-    live = np.flatnonzero(end - begin >= REWORDED * len(terms))
+    return own, bits[np.searchsorted(own_terms, place[own])]
+
+
+def common_subsequences(match: np.ndarray, begin: np.ndarray, end: np.ndarray, least: float) -> np.ndarray:
+    """For each region ``match[begin:end]``, the item's words that a longest common subsequence uses, as bits.
+
+    Regions of fewer than ``least`` places get no bits.
+    """
+    out = np.zeros((len(begin), match.shape[1]), np.uint64)
+    live = np.flatnonzero(end - begin >= least)
     if len(live):
-        at, stop, row = begin[live], end[live], np.full(len(live), 2**64 - 1, np.uint64)
+        at, stop, row = begin[live], end[live], np.full((len(live), match.shape[1]), 2**64 - 1, np.uint64)
         for step in range(int((stop - at).max())):  # a bit turns 0 where the subsequence grows
-            now = np.where(at + step < stop, match[np.minimum(at + step, len(match) - 1)], np.uint64(0))
-            row = (row + (row & now)) | (row & ~now)
+            now = np.where((at + step < stop)[:, None], match[np.minimum(at + step, len(match) - 1)], np.uint64(0))
+            hit, kept, carry = row & now, row & ~now, np.zeros(len(live), np.uint64)
+            for k in range(match.shape[1]):  # one long addition over all 64-bit columns
+                part = row[:, k] + hit[:, k]
+                row[:, k] = part + carry
+                carry = ((part < hit[:, k]) | (row[:, k] < carry)).astype(np.uint64)
+            row |= kept
         out[live] = ~row
     return out
 
 
+def count_bits(bits: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(bits).sum(axis=1, dtype=np.int64)
+
+
+def find_sequences(index: Index, words: Words, hashes: np.ndarray) -> set[tuple[int, int]]:
+    """Texts and the short items whose words they hold one after another."""
+    found = set()
+    for n, (keys, items) in index.sequences.items():
+        runs, at = hash_windows(words, hashes, n)
+        low, high = np.searchsorted(keys, runs), np.searchsorted(keys, runs, "right")
+        for k in np.flatnonzero(high > low):
+            found.update((int(words.row[at[k]]), int(item)) for item in items[low[k]:high[k]])
+    return found
+
+
 def search(index: Index, texts: pa.Array) -> dict[tuple[int, int], tuple[float, float]]:
     """Leaked items by text: share of telling words found in order, and cosine."""
     words = split_words(texts, lower=True, blank=MARKS)
-    at, place = places_in(index.vocabulary, hash_words(words, MARKS))
-    if not len(at):
-        return {}
+    hashes = hash_words(words, MARKS)
+    found = {pair: (1.0, 1.0) for pair in find_sequences(index, words, hashes)}
+    at, place = places_in(index.vocabulary, hashes)
+    if not len(at) or not index.items:
+        return found
     first, half = words.first(), PASSAGE // 2
     row = words.row[at]
     stretches = (np.diff(first) // half + 2)  # half passages of each text, and an empty one after them
@@ -204,41 +257,66 @@ def search(index: Index, texts: pa.Array) -> dict[tuple[int, int], tuple[float,
     passages[follows] += sums[after[follows]]
     passages = np.concatenate([sums, passages])  # half passages too, for short items
     passages /= np.maximum(np.linalg.norm(passages, axis=1, keepdims=True), 1e-9)
-    found: dict[tuple[int, int], tuple[float, float]] = {}
-    sizes = np.array([len(t) for t in index.terms])
+    order = np.argsort(place, kind="stable")
+    of_term = order, np.searchsorted(place[order], np.arange(len(index.vocabulary) + 1))
     for start in range(0, len(passages), 50_000):
         cosines = passages[start:start + 50_000] @ index.vectors.T
         which, part = np.nonzero((cosines >= COSINE) | index.frequent)
-        value, which = cosines[which, part], (which + start) % len(numbers)
-        middle = at[opens[which]]
-        text = row[opens[which]]
-        reach = 2 * sizes[part] + 2 * PASSAGE
-        begin = np.searchsorted(at, np.maximum(middle - reach, first[text]))
-        end = np.searchsorted(at, np.minimum(middle + reach, first[text + 1]))
-        bits = np.zeros(len(part), np.uint64)
-        order = np.argsort(place, kind="stable")
-        of_term = order, np.searchsorted(place[order], np.arange(len(index.vocabulary) + 1))
-        by_part = np.argsort(part, kind="stable")
-        for same in np.split(by_part, np.flatnonzero(np.diff(part[by_part])) + 1) if len(part) else []:
-            bits[same] = common_subsequences(index.terms[part[same[0]]], place, of_term, begin[same], end[same])
-        share = np.bitwise_count(bits) / sizes[part]
-        tail = np.maximum(np.ceil(ANSWER * sizes[part]), 1).astype(np.uint64)
-        answer = np.bitwise_count(bits >> (sizes[part].astype(np.uint64) - tail)) / tail
-        leaked = (sizes[part] >= 3) & ((share >= VERBATIM) | (share >= REWORDED) & (answer >= ANSWER_FOUND))
-        for t, i, s, c in zip(text[leaked].tolist(), part[leaked].tolist(), share[leaked].tolist(), value[leaked].tolist()):
-            found[t, index.items[i]] = max(found.get((t, index.items[i]), (0.0, 0.0)), (s, c))
+        value, opening = cosines[which, part], opens[(which + start) % len(numbers)]
+        item = index.part_of[part]
+        by_item = np.argsort(item, kind="stable")
+        for same in np.split(by_item, np.flatnonzero(np.diff(item[by_item])) + 1) if len(item) else []:
+            number = int(item[same[0]])
+            for text, share, cosine in leaks_of(index.terms[number], index.sizes[number], at, row, place, of_term,
+                                                opening[same], value[same]):
+                pair = text, index.items[number]
+                found[pair] = max(found.get(pair, (0.0, 0.0)), (share, cosine))
     return found
 
 
+def leaks_of(terms: np.ndarray, size: int, at: np.ndarray, row: np.ndarray, place: np.ndarray,
+             of_term: tuple[np.ndarray, np.ndarray], near: np.ndarray, cosines: np.ndarray) -> Iterator[tuple[int, float, float]]:
+    """Texts that hold an item, with the share of its telling words found and the cosine.
+
+    ``near`` are the candidate passages, as indexes of ``at``.  A wide region around each is aligned first; where enough
+    words follow in order, every stretch of `SPREAD` times the item's ``size`` is judged by itself.
+    """
+    own, match = places_of(terms, place, of_term)
+    if len(own) < REWORDED * len(terms):
+        return
+    spot, text = at[own], row[own]
+    reach = SPREAD * size + PASSAGE
+    begin = np.maximum(np.searchsorted(spot, at[near] - reach), np.searchsorted(text, row[near]))
+    end = np.minimum(np.searchsorted(spot, at[near] + reach), np.searchsorted(text, row[near], "right"))
+    least = REWORDED * len(terms)
+    good = np.flatnonzero(count_bits(common_subsequences(match, begin, end, least)) >= least)
+    if not len(good):
+        return
+    starts = np.unique(np.concatenate([np.arange(begin[k], end[k]) for k in good]))
+    ends = np.minimum(np.searchsorted(spot, spot[starts] + SPREAD * size), np.searchsorted(text, text[starts], "right"))
+    bits = common_subsequences(match, starts, ends, least)
+    share = count_bits(bits) / len(terms)
+    tail = max(int(np.ceil(ANSWER * len(terms))), 1)
+    last = np.arange(len(terms) - tail, len(terms))
+    mask = np.zeros(match.shape[1], np.uint64)
+    np.bitwise_or.at(mask, last // 64, np.uint64(1) << (last % 64).astype(np.uint64))
+    answer = count_bits(bits & mask) / tail
+    leaked = (share >= VERBATIM) | (share >= REWORDED) & (answer >= ANSWER_FOUND)
+    for one in np.unique(text[starts[leaked]]):
+        yield int(one), float(share[leaked & (text[starts] == one)].max()), float(cosines[good][row[near[good]] == one].max())
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text", item_id: str = "item_id",
                item_text: str = "text") -> DataFrame:
     """One row per text and benchmark item that it holds: ``id``, ``item_id``, ``share`` and ``cosine``.
 
     Items and overlapping passages of all texts are compared in a latent space of TF-IDF vectors.  Around each passage
-    near an item, a longest common subsequence tells how many of the item's words follow in order.  Most of them
-    make a verbatim leak; fewer make a reworded one if the item's end, where the answer stands, is there as well.
-    Case, punctuation and words that very many texts use do not count, unless most of an item's words are as frequent, as
-    in an item that many texts hold.  Items with under three telling words are never found.
+    near an item, a longest common subsequence tells how many of the item's words follow in order, within a stretch of
+    twice its length.  Most of them make a verbatim leak; fewer make a reworded one if the item's end, where the answer
+    stands, is there as well.  Case, punctuation and words that very many texts use do not count, unless most of an item's
+    words are as frequent, as in an item that many texts hold.  Items of two to seven words, and those with under three
+    telling ones, are found by all of their words one after another; a single word is no item, and matches nothing.
+    Repeated items and texts each give their own rows, and without texts or items there are none.
     Null or empty texts and items match nothing, rows with a null item id are left out, and other columns are ignored.
     Item ids must be whole numbers.
     """

@@ -243,6 +243,34 @@ def test_leaks_in_many_texts(spark, texts):
         assert {r.id for r in found} == {7, *range(0, 40, 3)}
 
 
+def test_whole_items_leak(spark, texts):
+    own = [f"{a}{b}" for a in "bdfgklmnprst" for b in "aeiou" for _ in "x"]  # 60 made-up words, and as many more
+    item = own + [w + "x" for w in own]
+    filler = [texts[3][1].split()[k % 40] for k in range(30)]
+    cases = {1: item, 2: item[:60], 3: item[60:], 4: item[:50] + ["other"] * 9 + item[50:], 5: ["so", "quick", "Answer!", "then"],
+             6: ["quick"] + filler + ["answer"], 7: [w for k in item[:12] for w in [k, *filler]], 8: item[:12], 9: ["answer", "quick"]}
+    df = spark.createDataFrame([(i, " ".join(filler + w + filler)) for i, w in cases.items()], "doc_id long, text string")
+    items = [(1, " ".join(item)), (2, "Quick answer"), (3, " ".join(item[:12])), (4, "quick"), (5, "quick answer")]
+    found = benchmark_leaks.find_leaks(df, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.id, r.item_id) for r in found} == {(1, 1), (4, 1), (5, 2), (5, 5), (1, 3), (2, 3), (4, 3), (8, 3)}
+    assert len(found) == 8
+
+
+def test_common_subsequences():
+    rng = random.Random(2)
+    for size in (5, 64, 130):
+        item, text = [[rng.randrange(40) for _ in range(n)] for n in (size, 90)]
+        longest = [[0] * (size + 1) for _ in range(91)]
+        for i, a in enumerate(text):
+            for j, b in enumerate(item):
+                longest[i + 1][j + 1] = longest[i][j] + 1 if a == b else max(longest[i][j + 1], longest[i + 1][j])
+        place = np.array(text)
+        order = np.argsort(place, kind="stable")
+        own, match = benchmark_leaks.places_of(np.array(item), place, (order, np.searchsorted(place[order], np.arange(41))))
+        bits = benchmark_leaks.common_subsequences(match, np.array([0]), np.array([len(own)]), 0)
+        assert benchmark_leaks.count_bits(bits).tolist() == [longest[-1][-1]]
+
+
 def test_toxicity(spark, texts):
     # insults and labels are made up for the test
     prose = [t for i, t in texts if i < 40] * 5
