@@ -13,22 +13,43 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedforge.llm.words import MARKS, hash_words, slices, split_words
 
-# Standard notices of common licences, as their publishers word them.
+# Standard notices of common licences, as their publishers word them.  Words in brackets name the licence or its version: a
+# text must hold all of them, with nothing in between.
 NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "Apache-2.0 header": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
+    "AGPL-3.0": "licensed under the [GNU Affero General Public License], version [3]",
+    "AGPL header": "This program is free software: you can redistribute it and/or modify it under the terms of the [GNU Affero "
+                   "General Public License] as published by the Free Software Foundation",
+    "Apache-2.0": "Licensed under the [Apache] License, Version [2.0]",
+    "Apache-2.0 header": "Licensed under the [Apache] License, Version [2.0] (the \"License\"); you may not use this file except in "
                          "compliance with the License. You may obtain a copy of the License at",
-    "MIT": "Released under the MIT License",
-    "MIT permission": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-                      "associated documentation files (the \"Software\"), to deal in the Software without restriction",
-    "GPL-3.0": "licensed under the GNU General Public License, version 3",
-    "GPL header": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-                  "Public License as published by the Free Software Foundation",
     "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
            "following conditions are met",
-    "CC-BY-4.0": "Licensed under CC BY 4.0",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
+    "BSD name": "Released under the [BSD License]",
+    "BSD-2-Clause": "Released under the [BSD 2-Clause] License",
+    "BSD-3-Clause": "Released under the [BSD 3-Clause] License",
+    "CC-BY-4.0": "Licensed under [CC BY 4.0]",
+    "CC-BY-SA-4.0": "Licensed under [CC BY-SA 4.0]",
+    "CC-BY-NC-4.0": "Licensed under [CC BY-NC 4.0]",
+    "CC0-1.0": "Licensed under [CC0 1.0]",
+    "CC0-1.0 waiver": "To the extent possible under law, the author has [waived] all copyright and related or neighboring rights to "
+                      "this work",
+    "GPL-2.0": "licensed under the [GNU General Public License], version [2]",
+    "GPL-3.0": "licensed under the [GNU General Public License], version [3]",
+    "GPL header": "This program is free software: you can redistribute it and/or modify it under the terms of the [GNU General "
+                  "Public License] as published by the Free Software Foundation",
+    "ISC": "Released under the [ISC] License",
+    "ISC permission": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+                      "granted, provided that the above copyright notice and this permission notice appear in all copies",
+    "LGPL-2.1": "licensed under the [GNU Lesser General Public License], version [2.1]",
+    "LGPL-3.0": "licensed under the [GNU Lesser General Public License], version [3]",
+    "LGPL header": "This library is free software; you can redistribute it and/or modify it under the terms of the [GNU Lesser "
+                   "General Public License] as published by the Free Software Foundation",
+    "MIT": "Released under the [MIT] License",
+    "MIT permission": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+                      "associated documentation files (the \"Software\"), to deal in the Software without restriction",
+    "MPL-2.0": "This Source Code Form is subject to the terms of the [Mozilla Public License], v. [2.0]",
+    "MPL-2.0 name": "Licensed under the [Mozilla Public License], version [2.0]",
+    "Unlicense": "This is free and [unencumbered] software released into the public domain",
 }
 #: Share of a notice's words that must be found in order.
 COVERAGE = 0.8
@@ -100,15 +121,21 @@ def find_notices(docs: DataFrame, notices: dict[str, str] = NOTICES, doc_id: str
     """One row per place where a text words a notice, with at least ``coverage`` of the words in order.
 
     Columns: ``id``, ``notice``, ``coverage`` (aligned words as a share of the notice or, if longer, of the place) and the
-    ``first`` and ``last`` word of the place, counted from 0.  Of notices that overlap only the best stays.  Letter case and ASCII punctuation do not matter.  Places are stretches of text where the notice's rarer
-    words stand within twice its length of each other, so that a long text is aligned near its notices only.  A stretch can
+    ``first`` and ``last`` word of the place, counted from 0.  Of notices that overlap only the best
+    stays.  Letter case and ASCII punctuation do not matter.  Places are stretches of text where the notice's rarer words stand within twice its length of each other, so that a long text is aligned near its notices only.  A stretch can
     hold a notice several times, so it is aligned from each word that can begin one, as far as one can reach.
-    Null and empty texts hold no notice, and other columns are ignored.
+    Words in brackets in a notice tell it from similar ones: places without them, or with others between them, do not count.
+    Null and empty texts hold no notice, repeated rows each give their own places, and other columns are ignored.
     """
     names = sorted(notices)
     words = split_words(pa.array([notices[n] for n in names], pa.string()), lower=True, blank=MARKS)
     hashes, first = hash_words(words, MARKS), words.first()
     wording = [hashes[a:b] for a, b in zip(first, first[1:])]
+    opened, closed = (np.cumsum(words.data == ord(mark)) for mark in "[]")
+    bracket = np.where(opened > closed, opened, 0)[words.start]
+    naming = [np.flatnonzero(bracket[a:b]).tolist() for a, b in zip(first, first[1:])]
+    joined = [[k for k in n if bracket[a + k] == bracket[min(a + k + 1, len(bracket) - 1)] and k + 1 in n]
+              for n, a in zip(naming, first)]
     common = hash_words(split_words(pa.array([" ".join(COMMON)])))
     rare = [np.setdiff1d(w, common) for w in wording]
     telling = np.unique(np.concatenate([np.empty(0, np.uint64), *rare]))
@@ -132,6 +159,11 @@ def find_notices(docs: DataFrame, notices: dict[str, str] = NOTICES, doc_id: str
         enough = before[end] - before[start] >= needs[i]
         yield from zip(start[enough].tolist(), end[enough].tolist())
 
+    def named(pairs: list[tuple[int, int]], i: int) -> bool:
+        """Whether aligned words include those that name notice ``i``."""
+        place = {k: at for at, k in pairs}
+        return all(k in place for k in naming[i]) and all(place[k + 1] == place[k] + 1 for k in joined[i])
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             words = split_words(batch["text"], lower=True, blank=MARKS)
@@ -145,7 +177,7 @@ def find_notices(docs: DataFrame, notices: dict[str, str] = NOTICES, doc_id: str
                     near, notice = hashes[a:b].tolist(), wording[i].tolist()
                     for c, d in windows(hashes[a:b], i):
                         pairs = align(near[c:d], notice)
-                        if pairs:
+                        if pairs and named(pairs, i):
                             span = pairs[-1][0] - pairs[0][0] + 1
                             found_at.append((r, len(pairs) / max(len(notice), span), span, a + c + pairs[0][0] - int(first[r]), name))
             kept = best_places([place for place in found_at if place[1] >= coverage])

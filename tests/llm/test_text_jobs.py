@@ -212,6 +212,27 @@ def test_licence_notices(spark, docs):
     assert license_scan.align([1, 2, 9, 3, 4, 2], [1, 2, 3, 4]) == [(0, 0), (1, 1), (3, 2), (4, 3)]
 
 
+def test_similar_licences(spark):
+    cases = {"Released under the BSD License": "BSD name", "Released under the MIT License": "MIT", "Released under the Foo License": None,
+             "licensed under the GNU General Public License, version 2": "GPL-2.0", "Licensed under CC BY-ND 4.0": None,
+             "Licensed under the GNU General Public License, Version 3": "GPL-3.0", "Released under the ISC license": "ISC",
+             "licensed under the GNU Lesser General Public License, version 3": "LGPL-3.0",
+             "licensed under the GNU Affero General Public License, version 3": "AGPL-3.0",
+             "licensed under the GNU Library General Public License, version 2": None,
+             "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": "MPL-2.0",
+             "Licensed under the Apache License, Version 1.1": None, "Licensed under CC BY-SA 4.0": "CC-BY-SA-4.0"}
+    rows = [(i, f"Some words before. {line}. And some after.") for i, line in enumerate(cases)]
+    found = license_scan.find_notices(spark.createDataFrame(rows + rows[:1], "doc_id long, text string")).collect()
+    assert sorted((r.id, r.notice) for r in found) == sorted(
+        [(0, "BSD name")] + [(i, name) for i, name in enumerate(cases.values()) if name])
+
+
+def test_each_licence_is_found_by_its_own_wording(spark):
+    names = list(license_scan.NOTICES)
+    found = license_scan.find_notices(spark.createDataFrame(list(enumerate(license_scan.NOTICES.values())), "doc_id long, text string"))
+    assert {(r.id, r.notice) for r in found.collect()} == set(enumerate(names))
+
+
 def test_repeated_licence_notices(spark):
     lines = [license_scan.NOTICES["MIT"], license_scan.NOTICES["Apache-2.0 header"]]
     sizes = [len(re.findall("[A-Za-z0-9]+", line)) for line in lines]
