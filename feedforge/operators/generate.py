@@ -21,7 +21,7 @@ from feedforge.functions import draws as D
 from feedforge.functions import names
 from feedforge.operators import mix, strategies as S
 from feedforge.sources import descriptors as Desc
-from feedforge.sources.batches import write_batches, write_partitions
+from feedforge.sources.batches import write_batches, write_folders
 from feedforge.sources.requests import FAULT_ALIASES, FAULT_KINDS
 
 DEFAULT_SEED = 42
@@ -271,39 +271,55 @@ def inject_faults(table: DataFrame, columns: Sequence[str], valid_pct: float = 8
             .select("row_id", "kind", join_tokens(tokens, F.lit(delimiter)).alias("line")))
 
 
-def replay_requests(requests: DataFrame, files: DataFrame, out_dir: str) -> DataFrame:
-    """Run logged generation requests as the command line would.
-
-    Accepted requests generate one batch per reached descriptor with whole-block row
-    counts, their ``draw_key`` as seed (the request id when there is none) and their
-    submission time as run time.  Batches are written under
-    ``<out_dir>/out_key=<out_dir of the request>/batch=<name>/``; when two requests
-    name the same batch in the same folder, the later submission wins.  Returns one
-    verdict row per request: ``(request_id, status, reason, n_batches, n_lines, n_valid)``.
+def plan_requests(requests: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Verdicts on generation requests, and the batches that the accepted ones ask for.
+
+    Verdicts: ``(request_id, status, reason, n_batches, n_lines, n_valid)``, one row per request.  Of the batches,
+    ``folder`` is the place that the request names, without slashes around it, and the batch name below; the parts
+    ``.`` and ``..`` are left out, so that no request can write elsewhere.  Row counts are in whole blocks, the seed is
+    the ``draw_key`` (or else the request id) and the run time that of the submission.
     """
     from feedforge.sources import requests as R
 
-    # The verdicts and the per-batch plan feed several actions (sizing, writing,
-    # counting); a reliable checkpoint in the shared checkpoint folder computes each
-    # once and cuts their lineage.
+    # Both feed several actions; a reliable checkpoint computes each once and cuts its lineage.
     req = R.validate_requests(requests, files).checkpoint()
+    parts = F.filter(F.split("out_dir", "/"), lambda part: ~part.isin("", ".", ".."))
     plan = (R.outputs_of(req, files)
             .select("request_id", "path", "batch", "submitted_at",
-                    F.regexp_replace("out_dir", "/+$", "").alias("out_key"),
+                    F.array_join(F.concat(parts, F.array("batch")), "/").alias("folder"),
                     F.col("name_file").alias("stream"),
                     F.coalesce(F.col("draw_key"), F.col("request_id")).alias("seed"),
                     mix.whole_blocks_count(F.col("row_count")).alias("n"), "k", "kinds", "fields", "delimiter")
             .checkpoint())
-    winner = plan.groupBy("out_key", "batch").agg(
-        F.max_by("request_id", F.struct("submitted_at", "request_id")).alias("request_id"))
-    write_plan = plan.join(winner, ["out_key", "batch", "request_id"])
-    lines = render_slots(mix.expand_slots(write_plan, key_cols=("out_key", "batch")))
-    write_partitions(lines.select("out_key", "batch", "line"), out_dir, ("out_key", "batch"))
     per = plan.groupBy("request_id").agg(
         F.count_distinct("batch").cast("int").alias("n_batches"), F.sum("n").cast("bigint").alias("n_lines"),
         F.sum((F.col("n") / 10 * (10 - F.col("k"))).cast("bigint")).alias("n_valid"))
-    return (req.select("request_id", "reason").join(per, "request_id", "left")
-            .select("request_id", F.when(F.col("reason").isNull(), "ok").otherwise("rejected").alias("status"),
-                    "reason", F.coalesce("n_batches", F.lit(0)).cast("int").alias("n_batches"),
-                    F.coalesce("n_lines", F.lit(0)).cast("bigint").alias("n_lines"),
-                    F.coalesce("n_valid", F.lit(0)).cast("bigint").alias("n_valid")))
+    verdicts = (req.select("request_id", "reason").join(per, "request_id", "left")
+                .select("request_id", F.when(F.col("reason").isNull(), "ok").otherwise("rejected").alias("status"),
+                        "reason", F.coalesce("n_batches", F.lit(0)).cast("int").alias("n_batches"),
+                        F.coalesce("n_lines", F.lit(0)).cast("bigint").alias("n_lines"),
+                        F.coalesce("n_valid", F.lit(0)).cast("bigint").alias("n_valid")))
+    return verdicts, plan
+
+
+def latest_claims(plan: DataFrame) -> DataFrame:
+    """The last submission that asks for each folder: ``(folder, claim)``, a claim being its time and request id."""
+    return plan.groupBy("folder").agg(F.max(F.struct("submitted_at", "request_id")).alias("claim"))
+
+
+def write_requested(plan: DataFrame, claims: DataFrame, out_dir: str) -> None:
+    """Generate the batches of the requests that hold the given claims and write each to ``<out_dir>/<folder>/``."""
+    won = plan.join(claims.select("folder", "claim.request_id"), ["folder", "request_id"])
+    lines = render_slots(mix.expand_slots(won, key_cols=("folder",)))
+    write_folders(lines.select("folder", "line"), won, out_dir)
+
+
+def replay_requests(requests: DataFrame, files: DataFrame, out_dir: str) -> DataFrame:
+    """Run logged generation requests as the command line would; returns the verdicts of `plan_requests`.
+
+    Batches are written to ``<out_dir>/<folder named by the request>/<batch>/``.  When two requests name the same batch
+    in the same folder, the later submission wins, also when it has no lines.
+    """
+    verdicts, plan = plan_requests(requests, files)
+    write_requested(plan, latest_claims(plan), out_dir)
+    return verdicts

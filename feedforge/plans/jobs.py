@@ -334,7 +334,7 @@ def fault_detection_matrix(spark, tables_dir, seed: int = SEED):
 def run_generation_requests(spark, tables_dir, out_dir: str | None = None):
     """Replay every request: write accepted requests' batches, record rejections.
 
-    Batches land under ``<out>/out_key=<request out_dir>/batch=<name>/``.  When two
+    Batches land under ``<out>/<folder named by the request>/<batch>/``.  When two
     requests write the same batch name into the same folder, the later request's
     lines replace the earlier ones, as a rerun of the command line would.
     """

@@ -4,6 +4,8 @@ from pyspark.sql import functions as F
 
 from feedforge.operators.generate import replay_requests
 from feedforge.sources import requests as R
+from feedforge.sources.batches import read_batches
+from feedforge.streaming import requests as SR
 
 REQ_SCHEMA = ("request_id bigint, submitted_at timestamp, submitted_by string, row_count_arg string, "
               "valid_pct_arg string, faults_arg string, out_dir string, descriptor_args array<string>, "
@@ -16,6 +18,12 @@ def requests(spark, rows):
     return spark.createDataFrame(full, REQ_SCHEMA)
 
 
+def batches(spark, folder):
+    """Sorted lines of each batch in a folder."""
+    rows = read_batches(spark, folder).groupBy("batch").agg(F.sort_array(F.collect_list("line")).alias("lines")).collect()
+    return {r.batch: r.lines for r in rows}
+
+
 def test_row_count_and_share_parsing(spark):
     rows = [("1000", "80", None, ["/a"]), ("-1", "85.5", None, ["/a"]), ("abc", "-5", None, ["/a"]),
             (" 300", "150", None, ["/a"]), ("1e3", "eighty", None, ["/a"]), ("2147483648", "80.0", None, ["/a"]),
@@ -81,7 +89,23 @@ def test_replay_writes_the_later_of_two_equal_batches(spark, catalog, scratch):
     got = replay_requests(requests(spark, rows), catalog, scratch + "/out").orderBy("request_id").collect()
     assert [tuple(r) for r in got] == [(0, "ok", None, 1, 100, 80), (1, "rejected", "bad_count", 0, 0, 0),
                                        (2, "ok", None, 1, 20, 16), (3, "ok", None, 2, 20, 20)]
-    written = spark.read.text(scratch + "/out").groupBy("batch").count().collect()
-    assert {r["batch"]: r["count"] for r in written} == {
+    assert {batch: len(lines) for batch, lines in batches(spark, scratch + "/out/out").items()} == {
         "feed001.dat.80.0-20.0.202401020304": 20, "feed001.dat.100.0-0.0.202401020304": 10,
         "other003.dat.100.0-0.0.202401020304": 10}
+
+
+def test_stream_ends_like_a_replay(spark, catalog, scratch):
+    contact, coverage = ["/meta/crm/feed001.dat.schema"], ["/meta/ref/other003.dat.schema"]
+    at = [dt.datetime(2024, 1, 2, 3, 4, second) for second in range(6)]
+    rows = [(1, at[0], "qa", "30", "80", None, "/out/", contact, 1), (2, at[1], "qa", "20", "80", None, "/out/../", contact, 2),
+            (3, at[2], "qa", "40", "100", None, "/out", coverage, 3), (4, at[3], "qa", "0", "100", None, "out", coverage, 4),
+            (5, at[4], "qa", "x", "80", None, "/out/", contact, 5), (6, at[5], "qa", "10", "80", None, "/its other/", contact, 6)]
+    whole = replay_requests(spark.createDataFrame(rows, REQ_SCHEMA), catalog, f"{scratch}/whole")
+    wanted = sorted(map(tuple, whole.collect()))
+    for epoch, part in enumerate([rows[1:3], rows[:1], rows[3:5], rows[3:5], rows[5:]]):  # late, and once again
+        SR.replay_micro_batch(spark.createDataFrame(part, REQ_SCHEMA), epoch - (epoch > 2), catalog, f"{scratch}/parts", f"{scratch}/state")
+    assert sorted(map(tuple, SR.read_verdicts(spark, f"{scratch}/state").collect())) == wanted
+    for folder in ("out", "its other"):
+        assert batches(spark, f"{scratch}/parts/{folder}") == batches(spark, f"{scratch}/whole/{folder}")
+    assert {batch: len(lines) for batch, lines in batches(spark, f"{scratch}/whole/out").items()} == {
+        "feed001.dat.80.0-20.0.202401020304": 20}
