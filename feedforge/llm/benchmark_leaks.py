@@ -202,10 +202,14 @@ def places_of(terms: np.ndarray, place: np.ndarray, of_term: tuple[np.ndarray, n
 def common_subsequences(match: np.ndarray, begin: np.ndarray, end: np.ndarray, least: float) -> np.ndarray:
     """For each region ``match[begin:end]``, the item's words that a longest common subsequence uses, as bits.
 
-    Regions of fewer than ``least`` places get no bits.
+    Regions that hold fewer than ``least`` of the item's words, in whatever order, get no bits.
     """
     out = np.zeros((len(begin), match.shape[1]), np.uint64)
-    live = np.flatnonzero(end - begin >= least)
+    live = np.flatnonzero((end - begin >= least) & (end > begin))
+    if len(live):
+        edges = np.column_stack([begin[live], end[live]]).ravel()
+        held = np.bitwise_or.reduceat(np.concatenate([match, np.zeros_like(match[:1])]), edges, axis=0)[::2]
+        live = live[count_bits(held) >= least]
     if len(live):
         at, stop, row = begin[live], end[live], np.full((len(live), match.shape[1]), 2**64 - 1, np.uint64)
         for step in range(int((stop - at).max())):  # a bit turns 0 where the subsequence grows
