@@ -21,10 +21,11 @@ def field_patterns(landed: DataFrame, files: DataFrame, min_share: float = 0.01)
     lines = classified(tokenized(with_feed(current_copies(landed), files))).where("line_kind = 'data' and size(tokens) = n_fields")
     tokens = lines.select("stem", "fields", F.posexplode("tokens").alias("pos", "token")).where("token is not null")
     exact = F.translate("token", digits + ascii_uppercase + ascii_lowercase, "9" * 10 + "A" * 26 + "a" * 26)
-    counts = tokens.groupBy("stem", "pos", exact.alias("exact")).agg(
-        F.count("*").alias("n"), F.first(F.get("fields", F.col("pos"))["name"]).alias("field"))
+    field = F.get("fields", F.col("pos"))["name"]
+    counts = tokens.groupBy("stem", "pos", field.alias("field"), exact.alias("exact")).agg(F.count("*").alias("n"))
     totals = counts.groupBy("stem", "pos").agg(F.sum("n").alias("total"))
-    counts = counts.join(totals, ["stem", "pos"]).withColumn(
+    # One row per field; a shuffle by field would bring all patterns of one to a single task.
+    counts = counts.join(F.broadcast(totals), ["stem", "pos"]).withColumn(
         "loose", F.when(F.col("n") < min_share * F.col("total"), F.regexp_replace("exact", r"(?s)(.)\1+", "$1")))
     loose = counts.groupBy("stem", "pos", "field", "total", F.coalesce("loose", "exact").alias("pattern"),
                            F.col("loose").isNotNull().cast("int").alias("level")).agg(F.sum("n").alias("n"))

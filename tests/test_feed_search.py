@@ -222,3 +222,14 @@ def test_likely_descriptor(spark, small_dir):
     assert sum(own[b].path in found[b].paths for b in told) > 0.9 * len(told)
     junk = hidden.limit(5).withColumn("line", F.lit("???"))
     assert {(r.valid_lines, tuple(r.paths)) for r in likely_descriptors(junk, files, junk.select("batch")).collect()} == {(0, ())}
+
+
+def test_patterns_of_one_field_are_not_brought_to_one_task(spark, catalog):
+    landed = spark.createDataFrame([], "batch string, file string, line_no bigint, line string, landed_at timestamp")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = field_patterns(landed, catalog)._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan
