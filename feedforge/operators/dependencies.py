@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-#: A first pass looks at one in so many values of each set; a single exception there already ends a dependency.
-SAMPLED_VALUES = 64
+#: First passes look at one in so many values of each set; a single exception there already ends a dependency.
+SAMPLED_VALUES = 64, 8
+#: Rows that a task takes when all values are looked at, so that its groups, up to some hundred per row, stay in memory.
+TASK_ROWS = 50_000
 
 
 def cell(df: DataFrame, name: str) -> Column:
@@ -20,22 +22,25 @@ def cell(df: DataFrame, name: str) -> Column:
     return F.xxhash64(value.isNull(), value)
 
 
-def determined(cells: DataFrame, sets: list[tuple[int, ...]], n_columns: int, one_in: int = 1) -> dict[tuple[int, ...], set[int]]:
-    """For each set of columns, the others that never differ where the set agrees.
+def value_ranges(cells: DataFrame, asked: list[tuple[tuple[int, ...], int]], one_in: int = 1) -> DataFrame:
+    """The least and greatest hash of a column, ``low`` and ``high``, for each ``key``: values of a set of columns.
 
-    Every row counts once for each set.  Groups are reduced to the least and greatest hash of each column before they are
-    shuffled, so that frequent values do no harm.  With ``one_in``, only that share of each set's values is looked at.
+    ``asked`` lists sets of columns, each with one column to look at; ``question`` is the place in that list.  Groups are
+    reduced before they are shuffled, so that frequent values do no harm, and hold nothing of columns that are not asked for.
+    With ``one_in``, only that share of each set's values is looked at.
     """
-    keys = [F.struct(F.lit(i).alias("set"), F.xxhash64(F.lit(i), *(F.get("cells", F.lit(c)) for c in columns)).alias("key"))
-            for i, columns in enumerate(sets)]
-    rows = cells.select("cells", F.explode(F.array(*keys)).alias("k")).select("cells", "k.*")
+    by_set: dict[tuple[int, ...], list[tuple[int, int]]] = {}
+    for question, (columns, at) in enumerate(asked):
+        by_set.setdefault(columns, []).append((question, at))
+    sets = cells.sparkSession.createDataFrame([(i, list(columns), looks) for i, (columns, looks) in enumerate(by_set.items())],
+                                              "set int, columns array<int>, looks array<struct<question: int, at: int>>")
+    parts = (F.get("cells", F.get("columns", F.lit(i))) for i in range(max(map(len, by_set))))
+    rows = cells.crossJoin(F.broadcast(sets)).select("cells", "looks", F.xxhash64("set", *parts).alias("key"))
     if one_in > 1:
         rows = rows.where(F.pmod(F.xxhash64("key"), F.lit(one_in)) == 0)
-    value = lambda c: F.get("cells", F.lit(c))
-    groups = rows.groupBy("set", "key").agg(*(f(value(c)).alias(f"{n}{c}") for c in range(n_columns) for f, n in ((F.min, "a"), (F.max, "b"))))
-    same = groups.groupBy("set").agg(*(F.bool_and(F.col(f"a{c}") == F.col(f"b{c}")).alias(f"s{c}") for c in range(n_columns)))
-    found = {row["set"]: {c for c in range(n_columns) if row[f"s{c}"]} for row in same.collect()}  # one row per set
-    return {columns: found.get(i, set(range(n_columns))) - set(columns) for i, columns in enumerate(sets)}
+    rows = rows.select("cells", "key", F.explode("looks").alias("look"))
+    value = F.get("cells", "look.at")
+    return rows.groupBy("look.question", "key").agg(F.min(value).alias("low"), F.max(value).alias("high"))
 
 
 def column_dependencies(df: DataFrame, most: int = 3) -> DataFrame:
@@ -48,15 +53,18 @@ def column_dependencies(df: DataFrame, most: int = 3) -> DataFrame:
     """
     names = sorted(df.columns)
     cells = df.select(F.array(*(cell(df, name) for name in names)).alias("cells"))
+    spread = cells.repartition(cells.count() // TASK_ROWS + 1)
     found: list[tuple[tuple[int, ...], int]] = []
     for size in range(most + 1):
         open_for = {s: {c for c in range(len(names)) if c not in s and not any(c == d and set(f) <= set(s) for f, d in found)}
                     for s in combinations(range(len(names)), size)}
-        for one_in in (SAMPLED_VALUES, 1) if size else (1,):
-            tried = [s for s, columns in open_for.items() if columns]
-            if tried:
-                holds = determined(cells, tried, len(names), one_in)
-                open_for = {s: open_for[s] & holds[s] for s in tried}
+        for one_in in (*SAMPLED_VALUES, 1) if size else (1,):
+            asked = [(s, c) for s, columns in open_for.items() for c in sorted(columns)]
+            if asked:
+                ranges = value_ranges(cells if one_in > 1 else spread, asked, one_in)
+                for row in ranges.where("low < high").select("question").distinct().collect():  # one row per question at most
+                    columns, c = asked[row.question]
+                    open_for[columns].remove(c)
         found += [(s, c) for s, columns in open_for.items() for c in columns]
     rows = [(",".join(names[c] for c in s), names[d]) for s, d in found]
     return df.sparkSession.createDataFrame(rows, "determinant string, dependent string")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from feedforge.operators import ingest as I
 from feedforge.operators.cover import covering_lines
-from feedforge.operators.dependencies import column_dependencies
+from feedforge.operators.dependencies import column_dependencies, value_ranges
 from feedforge.operators.orphans import likely_descriptors
 from feedforge.operators.parse import classified, quarantine, tokenized, with_feed
 from feedforge.operators.patterns import field_patterns
@@ -122,6 +122,13 @@ def test_column_dependencies(spark):
     assert {tuple(r) for r in column_dependencies(df.limit(0)).collect()} == {("", c) for c in names}
 
 
+def test_value_ranges_hold_only_what_is_asked(spark):
+    cells = spark.createDataFrame([([i % 3, i % 6, i, 7],) for i in range(60)], "cells array<bigint>")
+    out = value_ranges(cells, [((0,), 1), ((0, 1), 3)])
+    assert out.columns == ["question", "key", "low", "high"]
+    assert sorted((r.question, r.low, r.high) for r in out.collect()) == [(0, i, i + 3) for i in range(3)] + [(1, 7, 7)] * 6
+
+
 @pytest.mark.parametrize("min_share", [0.01, 0.2])
 def test_field_patterns(spark, small_dir, min_share):
     landed, files = (spark.read.parquet(f"{small_dir}/{t}.parquet") for t in ("landed_lines", "descriptor_files"))
