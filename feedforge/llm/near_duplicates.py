@@ -8,24 +8,20 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedforge.llm.listed import listed, unlisted
+from feedforge.llm.listed import listed, may_be_listed, unlisted
 from feedforge.llm.saved import saved
-from feedforge.llm.shingle_sketches import band_keys, shingle_sets, sketch
+from feedforge.llm.shingle_sketches import BINS, band_keys, shingle_sets, sketch
 from feedforge.llm.words import mixed, slices, split_words
 
 #: Words of a shingle, and the percentage of all shingles that two texts must share.
 SHINGLE, SIMILARITY = 5, 80
-#: Buckets of more texts are crowded, and texts that meet more texts in all their buckets are not compared with all of them.
-CROWD, MEETINGS = 256, 4096
-#: Buckets that two texts must share, of `BANDS`, before both are compared without a hub.
-SHARED = 3
-#: How often crowded buckets are split, in how many ways each time, and by how many further MinHash values.
-SPLITS, WAYS, CUT_BINS = 2, 3, 6
-#: Choices of such values; each bucket takes its own ones, so that one choice that parts two texts hardly matters.
-CUTS = 64
+#: Texts of one bucket are compared in blocks of up to twice so many, and a task takes blocks of about so many rows at once.
+BLOCK, TASK_ROWS = 512, 10_000
+#: Standard errors by which a sketch may fall short of the similarity before its pair is left out.
+ERRORS = 4.5
 
 
 def lists(values: np.ndarray, row: np.ndarray, texts: int) -> pa.Array:
@@ -60,73 +56,122 @@ def full_sets(rows: DataFrame, shingle: int) -> DataFrame:
     return rows.mapInArrow(of, "id bigint, shingles array<bigint>")
 
 
-def splitters(sets: DataFrame) -> DataFrame:
-    """``cuts`` per text: `CUTS` keys that split crowded buckets.
-
-    Each key stands for `CUT_BINS` bins of the sketch, so that texts which are only a little alike part.
-    """
+def marks(sets: DataFrame) -> DataFrame:
+    """``marks`` per text: the last byte of each of its MinHash values."""
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             n = batch.num_rows
             sizes = pc.list_value_length(batch["shingles"]).to_numpy()
             shingles, row = batch["shingles"].flatten().to_numpy().view(np.uint64), np.repeat(np.arange(n), sizes)
             order = np.lexsort((shingles, row))
-            least = sketch(shingles[order], row, n)
-            keys = np.zeros((n, CUTS), np.uint64)
-            for i in range(CUTS):
-                for at in np.random.default_rng(i).choice(least.shape[1], CUT_BINS, replace=False):
-                    keys[:, i] = mixed(keys[:, i] * np.uint64(0x9E3779B97F4A7C15) + least[:, at])
-            yield pa.record_batch({"id": batch["id"], "cuts": pa.ListArray.from_arrays(
-                pa.array(np.arange(n + 1) * keys.shape[1], pa.int32()), pa.array(keys.view(np.int64).ravel()))})
+            least = sketch(shingles[order], row, n).astype(np.uint8)
+            yield pa.record_batch({"id": batch["id"], "marks": pa.array([m.tobytes() for m in least], pa.binary())})
 
-    return sets.mapInArrow(of, "id bigint, cuts array<bigint>")
+    return sets.mapInArrow(of, "id bigint, marks binary")
 
 
-def with_leads(members: DataFrame) -> DataFrame:
-    """Members of buckets that hold several components, with the bucket's size ``n`` and whether each is in its ``lead``.
+def with_central(members: DataFrame, similarity: int) -> DataFrame:
+    """Pairs of each bucket's texts with its most central one, which meets most texts in all its buckets.
 
-    The lead is the component of a bucket's most central text, the one that meets most texts in all its buckets.  Edited
-    copies leave some of their original's buckets, each for others, so the original is the most central.
+    Edited copies leave some of their original's buckets, each for others, so the original is the most central.
     """
-    leads = members.groupBy("bucket").agg(
-        F.max(F.struct("weight", (-F.col("id")).alias("order"), "component"))["component"].alias("leader"), F.count("*").alias("n"),
-        F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("bucket", "leader", "n")
-    return members.join(leads, "bucket").withColumn("lead", F.col("component") == F.col("leader")).drop("leader")
-
-
-def pairs(members: DataFrame, others: DataFrame, similarity: int, also: str = "true") -> DataFrame:
-    """Texts of one bucket and different components that do not differ too much in size, and where ``also`` holds."""
-    other = others.select("bucket", F.struct("id", "component", "n_shingles", *(c for c in ("weight",) if c in others.columns)).alias("hub"))
-    return (members.join(other, "bucket").where(F.col("component") != F.col("hub.component")).where(also)
+    central = members.groupBy("bucket").agg(F.max(F.struct("weight", (-F.col("id")).alias("order"), "id", "n_shingles")).alias("hub"))
+    return (members.join(central, "bucket").where(F.col("id") != F.col("hub.id"))
             .where(100 * F.least("n_shingles", "hub.n_shingles") >= similarity * F.greatest("n_shingles", "hub.n_shingles"))
-            .select(F.greatest("id", "hub.id").alias("id"), F.least("id", "hub.id").alias("hub")))
-
+            .select(F.greatest("id", "hub.id").alias("id"), F.least("id", "hub.id").alias("hub")).distinct())
 
-def with_hubs(members: DataFrame, similarity: int) -> DataFrame:
-    """Pairs of each bucket's texts outside the lead with one text of the lead and with one other."""
-    hubs = members.groupBy("bucket", "lead").agg(
-        F.max_by(F.struct("id", "component", "n_shingles"), F.xxhash64("bucket", "id")).alias("hub")).select("bucket", "hub.*")
-    return pairs(members.where("not lead"), hubs, similarity).distinct()
 
+def blocks(members: DataFrame) -> DataFrame:
+    """Members of buckets that hold several components, once for each ``block`` in which they meet others.
 
-def with_all(members: DataFrame, similarity: int) -> DataFrame:
-    """Pairs of texts that share several buckets, if these are not crowded and one of both meets few texts."""
-    calm = members.where(F.col("n") <= CROWD)
-    once = f"hub.weight > {MEETINGS} or id < hub.id"
-    return (pairs(calm.where(F.col("weight") <= MEETINGS), calm, similarity, once).groupBy("id", "hub").agg(F.count("*").alias("n"))
-            .where(F.col("n") >= SHARED).select("id", "hub"))
+    A bucket's largest component and its other texts are cut into parts of about `BLOCK` texts.  Any two parts are a block,
+    and so is each part of the other texts; parts of the largest component need not meet each other.
+    """
+    sizes = members.groupBy("bucket", "component").agg(F.count("*").alias("size"))
+    leads = (sizes.groupBy("bucket").agg(F.max(F.struct("size", "component")).alias("lead"), F.sum("size").alias("n"), F.count("*").alias("components"))
+             .where("components > 1")
+             .select("bucket", F.col("lead.component").alias("leader"), F.ceil(F.col("lead.size") / BLOCK).alias("inner"),
+                     F.ceil((F.col("n") - F.col("lead.size")) / BLOCK).alias("outer")))
+    leading, some = F.col("component") == F.col("leader"), F.xxhash64("id")
+    part = F.when(leading, F.pmod(some, "inner")).otherwise(F.col("inner") + F.pmod(some, "outer"))
+    first = F.when(leading, F.col("inner")).otherwise(F.lit(0))
+    return (members.join(leads, "bucket").withColumn("part", part)
+            .withColumn("other", F.explode(F.sequence(first, F.col("inner") + F.col("outer") - 1)))
+            .select(F.xxhash64("bucket", F.least("part", "other"), F.greatest("part", "other")).alias("block"),
+                    "id", "component", "n_shingles", "part", (F.col("part") == F.col("other")).alias("alone")))
+
+
+def alike(members: DataFrame, sketched: DataFrame, similarity: int) -> DataFrame:
+    """All pairs of texts that share a bucket but no component, and whose sketches are ``near`` enough to the similarity.
+
+    ``block`` is the largest block in which the pair meets.
+
+    The sketches of all pairs in a block are compared.  A pair is left out if its sketches agree in so few values that two
+    similar texts would hardly ever do so; small sets have fewer independent values.
+    """
+    def of(table: pa.Table) -> pa.Table:
+        table = table.sort_by("block")
+        block, ids, component, size, part = (table[c].to_numpy() for c in ("block", "id", "component", "n_shingles", "part"))
+        alone = table["alone"].to_numpy()
+        values = np.frombuffer(b"".join(table["marks"].to_pylist()), np.uint8).reshape(-1, BINS)
+        end = np.searchsorted(block, block, "right")
+        crowd = end - np.searchsorted(block, block)
+        share, found = similarity / 100, []
+        a = np.arange(len(block))
+        for step in range(1, len(block)):
+            a = a[a + step < end[a]]
+            if not len(a):
+                break
+            b = a + step
+            low, high = np.minimum(size[a], size[b]), np.maximum(size[a], size[b])
+            meet = (component[a] != component[b]) & (alone[a] | (part[a] != part[b])) & (100 * low >= similarity * high)
+            x, y, low = a[meet], b[meet], low[meet]
+            near = (values[x] == values[y]).sum(axis=1)
+            close = near >= BINS * (share - ERRORS * np.sqrt(share * (1 - share) * (1 / low + 1 / BINS)))
+            found.append(np.stack([np.maximum(ids[x], ids[y]), np.minimum(ids[x], ids[y]), near, crowd[x], block[x]])[:, close])
+        pairs = np.concatenate([np.empty((5, 0), np.int64), *found], axis=1)
+        return pa.table(dict(zip(["id", "hub", "near", "crowd", "block"], pairs)))
+
+    rows = saved(blocks(members), "blocks")
+    task = F.pmod("block", F.lit(rows.count() // TASK_ROWS + 1)).alias("task")
+    pairs = rows.join(sketched, "id").groupBy(task).applyInArrow(of, "id bigint, hub bigint, near bigint, crowd bigint, block bigint")
+    return pairs.groupBy("id", "hub").agg(F.max("near").alias("near"), F.max(F.struct("crowd", "block"))["block"].alias("block"))
 
 
 def confirmed(edges: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
     """The edges whose full sets share ``similarity`` percent of their union."""
-    pairs = (edges.join(sets, "id")
-             .join(sets.select(F.col("id").alias("hub"), F.col("shingles").alias("others")), "hub"))
+    some = lambda column: may_be_listed(sets, "id", edges.select(F.col(column).alias("id")))[0]
+    pairs = edges.join(some("id"), "id").join(some("hub").toDF("hub", "others"), "hub")
     both = F.size(F.array_intersect("shingles", "others"))
     return (pairs.withColumn("both", both)
             .where(100 * F.col("both") >= similarity * (F.size("shingles") + F.size("others") - F.col("both")))
             .select(F.col("id").alias("a"), F.col("hub").alias("b")))
 
 
+def confirmed_by_block(edges: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+    """The same for many edges among few texts: a set is sent once for each ``block`` of edges, not for each edge."""
+    def of(table: pa.Table) -> pa.Table:
+        ids, hubs, shingles = (table[c].combine_chunks() for c in ("id", "hubs", "shingles"))
+        sizes = pc.list_value_length(shingles).to_numpy()
+        first, ids = np.cumsum(sizes) - sizes, ids.to_numpy()
+        values, place = np.unique(shingles.flatten().to_numpy(), return_inverse=True)
+        order, found = np.argsort(ids), []
+        for i in np.flatnonzero(pc.list_value_length(hubs).to_numpy()):
+            at = order[np.searchsorted(ids, hubs[int(i)].values.to_numpy(), sorter=order)]
+            held = np.zeros(len(values), np.int64)
+            held[place[first[i]:first[i] + sizes[i]]] = 1
+            both = np.add.reduceat(held[place], first)[at]
+            linked = at[100 * both >= similarity * (sizes[i] + sizes[at] - both)]
+            found.append(np.stack([np.full(len(linked), ids[i]), ids[linked]]))
+        pairs = np.concatenate([np.empty((2, 0), np.int64), *found], axis=1)
+        return pa.table({"a": pairs[0], "b": pairs[1]})
+
+    ends = edges.select("block", "id", "hub").union(edges.select("block", "hub", F.lit(None)))
+    texts = ends.groupBy("block", "id").agg(F.collect_list("hub").alias("hubs"))
+    return (texts.join(may_be_listed(sets, "id", texts.select("id"))[0], "id").select("block", "id", "hubs", "shingles")
+            .groupBy("block").applyInArrow(of, "a bigint, b bigint"))
+
+
 def connected(edges: DataFrame) -> DataFrame:
     """``id`` and ``component``, the smallest id it is connected with, for every id in ``edges`` (``a``, ``b``).
 
@@ -156,10 +201,9 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     without words are linked with nothing.  Ids must be whole numbers; rows that repeat an id count as one document, and
     rows with a null id stay alone with a null component.  Other columns are ignored.
 
-    Texts with equal sets are one vertex.  Each bucket first compares its texts with the most central one.  Then texts that
-    meet few others are compared with all of these.  Crowded buckets that still hold several components are split by further
-    MinHash values, and each part compares its texts with one of its largest group and one other.  So the work grows with the
-    number of texts, not with that of pairs; in return, single links between large groups of barely similar texts can be missed.
+    Texts with equal sets are one vertex.  Each bucket first compares its texts with the most central one, which gathers most
+    groups.  Then the sketches of all texts that share a bucket but no group are compared, block by block, and pairs that
+    may be similar are confirmed: first the nearest of any two groups, then all others whose groups are still apart.
     """
     rows = docs.select(docs[doc_id].cast("bigint").alias("id"), docs[text].cast("string").alias("text"))
     all_sketches = saved(sketches(rows, shingle), "sketches")
@@ -167,8 +211,7 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     equal = inked.groupBy("h", "g").agg(F.min_by(F.struct("id", "n_shingles", "bands"), "id").alias("first"), F.count("*").alias("n"))
     equal = saved(equal.select("h", "g", "n", "first.*"), "texts")
     postings = equal.select("id", "n_shingles", F.explode("bands").alias("bucket"))
-    shared = postings.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    met = saved(postings.join(shared, "bucket"), "met")
+    met = saved(postings.withColumn("n", F.count("*").over(Window.partitionBy("bucket"))).where("n > 1"), "met")
     weights = met.groupBy("id").agg(F.sum("n").alias("weight"))
     members = saved(met.join(weights, "id").select("bucket", "id", "n_shingles", "weight"), "buckets")
     sets = saved(full_sets(listed(rows, "id", members.select("id").distinct()), shingle)
@@ -176,27 +219,23 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
 
     copies = equal.where("n > 1").select("h", "g", F.col("id").alias("b"))
     links = inked.select("h", "g", F.col("id").alias("a")).join(copies, ["h", "g"]).select("a", "b")
-    vertices = members.select("id").distinct()
-    central = members.groupBy("bucket").agg(F.max(F.struct("weight", (-F.col("id")).alias("order"), "id", "n_shingles")).alias("hub"))
-    hubs = central.select("bucket", "hub.id", F.col("hub.id").alias("component"), "hub.n_shingles")
-    compared = saved(pairs(members.withColumn("component", F.col("id")), hubs, similarity).distinct(), "pairs")
-    grouped = saved(connected(links.union(confirmed(compared, sets, similarity))), "components")
-    left, keys = members, None
-    for step in range(SPLITS + 1):
-        placed = vertices.join(grouped, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        left = saved(with_leads(left.join(placed, "id")), "buckets")
-        edges = with_hubs(left, similarity) if step else with_all(left, similarity)
-        edges = saved(edges.join(compared, ["id", "hub"], "left_anti"), "pairs")
-        compared = compared.union(edges)
-        known = grouped.select(F.col("id").alias("a"), F.col("component").alias("b"))
-        grouped = saved(connected(known.union(confirmed(edges, sets, similarity))), "components")
-        crowded = left.where(F.col("n") > CROWD).select("bucket", "id", "n_shingles", "weight")
-        if step == SPLITS or crowded.isEmpty():
+    grouped = saved(connected(links.union(confirmed(saved(with_central(members, similarity), "pairs"), sets, similarity))), "components")
+    apart = saved(alike(members.join(grouped, "id", "left").withColumn("component", F.coalesce("component", "id")),
+                        marks(sets), similarity), "pairs")
+    for nearest in (True, False):
+        ends = [grouped.select(F.col("id").alias(c), F.col("component").alias(f"{c}_group")) for c in ("id", "hub")]
+        edges = (apart.join(ends[0], "id", "left").join(ends[1], "hub", "left")
+                 .withColumns({f"{c}_group": F.coalesce(f"{c}_group", c) for c in ("id", "hub")}).where("id_group != hub_group"))
+        if nearest:
+            groups = F.least("id_group", "hub_group").alias("a"), F.greatest("id_group", "hub_group").alias("b")
+            edges = edges.groupBy(*groups).agg(F.max(F.struct("near", "id", "hub", "block")).alias("pair")).select("pair.*")
+        edges = saved(edges.select("id", "hub", "block"), "pairs")
+        if edges.isEmpty():
             break
-        keys = keys or saved(splitters(sets), "cuts")
-        cut = F.get("cuts", F.pmod(F.xxhash64("bucket", "way"), F.lit(CUTS)).cast("int"))
-        left = (crowded.join(keys, "id").withColumn("way", F.explode(F.sequence(F.lit(1), F.lit(WAYS))))
-                .select("id", "n_shingles", "weight", F.xxhash64("bucket", "way", cut).alias("bucket")))
+        known = grouped.select(F.col("id").alias("a"), F.col("component").alias("b"))
+        links = (confirmed if nearest else confirmed_by_block)(edges, sets, similarity)
+        grouped = saved(connected(known.union(links)), "components")
+        apart = apart.join(edges, ["id", "hub"], "left_anti")
     return (all_sketches.select("id", "n_shingles").join(grouped, "id", "left")
             .select("id", "n_shingles", F.coalesce("component", "id").alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("id") == F.col("component_id"), F.lit(True))))

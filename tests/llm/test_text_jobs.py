@@ -150,6 +150,18 @@ def test_near_duplicates_of_one_template(spark):
     assert {i: r.component_id for i, r in out.items()} == group
 
 
+def test_all_texts_of_a_crowded_bucket_meet(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 40)
+    members = spark.range(300).selectExpr("1L as bucket", "id", "if(id < 100, 0, id) as component", "100L as n_shingles")
+    sketched = spark.range(300).select("id", F.lit(bytes(near_duplicates.BINS)).alias("marks"))
+    pairs = [(r.id, r.hub) for r in near_duplicates.alike(members, sketched, 80).collect()]
+    assert sorted(pairs) == [(a, b) for a in range(100, 300) for b in range(a)]
+    sets = spark.range(300).selectExpr("id", "if(id = 7, array(1L, 2L), array(id, 1000L)) as shingles")
+    edges = spark.createDataFrame([(9, 7, 1), (9, 8, 1), (8, 7, 2)], "id long, hub long, block long")
+    linked = lambda similarity: sorted(map(tuple, near_duplicates.confirmed_by_block(edges, sets, similarity).collect()))
+    assert linked(33) == [(9, 8)] and linked(34) == []
+
+
 def test_listed_ids(spark, docs, monkeypatch):
     rows = docs.select(F.when(F.col("doc_id") % 7 > 0, F.col("doc_id")).alias("doc_id"), "text", F.lit(1).alias("word"))
     ids = spark.range(0, 1000, 3).toDF("doc_id")
