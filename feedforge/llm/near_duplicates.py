@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from feedforge.llm.listed import listed, may_be_listed, unlisted
 from feedforge.llm.saved import saved
-from feedforge.llm.shingle_sketches import BINS, band_keys, shingle_sets, sketch
+from feedforge.llm.shingle_sketches import BANDS, BINS, band_keys, shingle_sets, sketch
 from feedforge.llm.words import mixed, slices, split_words
 
 #: Words of a shingle, and the percentage of all shingles that two texts must share.
@@ -56,16 +56,19 @@ def full_sets(rows: DataFrame, shingle: int) -> DataFrame:
     return rows.mapInArrow(of, "id bigint, shingles array<bigint>")
 
 
-def marks(sets: DataFrame) -> DataFrame:
-    """``marks`` per text: the last byte of each of its MinHash values."""
+def marks(shingles: pa.Array) -> np.ndarray:
+    """The last byte of each MinHash value of every set, one row per set."""
+    n, sizes = len(shingles), pc.list_value_length(shingles).to_numpy()
+    values, row = shingles.flatten().to_numpy().view(np.uint64), np.repeat(np.arange(n), sizes)
+    order = np.lexsort((values, row))
+    return sketch(values[order], row, n).astype(np.uint8)
+
+
+def marked(sets: DataFrame) -> DataFrame:
+    """``marks`` per text."""
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n = batch.num_rows
-            sizes = pc.list_value_length(batch["shingles"]).to_numpy()
-            shingles, row = batch["shingles"].flatten().to_numpy().view(np.uint64), np.repeat(np.arange(n), sizes)
-            order = np.lexsort((shingles, row))
-            least = sketch(shingles[order], row, n).astype(np.uint8)
-            yield pa.record_batch({"id": batch["id"], "marks": pa.array([m.tobytes() for m in least], pa.binary())})
+            yield pa.record_batch({"id": batch["id"], "marks": pa.array([m.tobytes() for m in marks(batch["shingles"])], pa.binary())})
 
     return sets.mapInArrow(of, "id bigint, marks binary")
 
@@ -101,41 +104,70 @@ def blocks(members: DataFrame) -> DataFrame:
                     "id", "component", "n_shingles", "part", (F.col("part") == F.col("other")).alias("alone")))
 
 
-def alike(members: DataFrame, sketched: DataFrame, similarity: int) -> DataFrame:
-    """All pairs of texts that share a bucket but no component, and whose sketches are ``near`` enough to the similarity.
+def near_pairs(table: pa.Table, values: np.ndarray, similarity: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places in ``table``, sorted by ``block``, of all pairs of texts that meet there and may be similar.
+
+    The ``values`` of their sketches are compared.  A pair is left out if these agree so rarely that two similar texts would
+    hardly ever do so; small sets have fewer independent values.
+    """
+    block, component, size, part, alone = (table[c].to_numpy() for c in ("block", "component", "n_shingles", "part", "alone"))
+    end = np.searchsorted(block, block, "right")
+    share, found = similarity / 100, []
+    a = np.arange(len(block))
+    for step in range(1, len(block)):
+        a = a[a + step < end[a]]
+        if not len(a):
+            break
+        b = a + step
+        low, high = np.minimum(size[a], size[b]), np.maximum(size[a], size[b])
+        meet = (component[a] != component[b]) & (alone[a] | (part[a] != part[b])) & (100 * low >= similarity * high)
+        x, y, low = a[meet], b[meet], low[meet]
+        near = (values[x] == values[y]).sum(axis=1)
+        close = near >= BINS * (share - ERRORS * np.sqrt(share * (1 - share) * (1 / low + 1 / BINS)))
+        found.append(np.stack([x, y])[:, close])
+    x, y = np.concatenate([np.empty((2, 0), np.int64), *found], axis=1)
+    return x, y
+
+
+def first_linked(x: np.ndarray, y: np.ndarray, n: int) -> np.ndarray:
+    """For each of ``n`` places, the first one that the pairs ``x``, ``y`` connect it with."""
+    first = np.arange(n)
+    while True:
+        low, after = np.minimum(first[x], first[y]), first.copy()
+        np.minimum.at(after, x, low)
+        np.minimum.at(after, y, low)
+        after = after[after]
+        if (after == first).all():
+            return first
+        first = after
+
 
-    ``block`` is the largest block in which the pair meets.
+def alike(members: DataFrame, sketched: DataFrame, similarity: int) -> DataFrame:
+    """Links ``a``, ``b`` that connect all texts which share a bucket but no component and may be similar.
 
-    The sketches of all pairs in a block are compared.  A pair is left out if its sketches agree in so few values that two
-    similar texts would hardly ever do so; small sets have fewer independent values.
+    The sketches of all pairs in a block are compared, but each text is linked only once there, with the first text that
+    such pairs lead to.  So there are never more links than texts in the blocks.
     """
     def of(table: pa.Table) -> pa.Table:
         table = table.sort_by("block")
-        block, ids, component, size, part = (table[c].to_numpy() for c in ("block", "id", "component", "n_shingles", "part"))
-        alone = table["alone"].to_numpy()
         values = np.frombuffer(b"".join(table["marks"].to_pylist()), np.uint8).reshape(-1, BINS)
-        end = np.searchsorted(block, block, "right")
-        crowd = end - np.searchsorted(block, block)
-        share, found = similarity / 100, []
-        a = np.arange(len(block))
-        for step in range(1, len(block)):
-            a = a[a + step < end[a]]
-            if not len(a):
-                break
-            b = a + step
-            low, high = np.minimum(size[a], size[b]), np.maximum(size[a], size[b])
-            meet = (component[a] != component[b]) & (alone[a] | (part[a] != part[b])) & (100 * low >= similarity * high)
-            x, y, low = a[meet], b[meet], low[meet]
-            near = (values[x] == values[y]).sum(axis=1)
-            close = near >= BINS * (share - ERRORS * np.sqrt(share * (1 - share) * (1 / low + 1 / BINS)))
-            found.append(np.stack([np.maximum(ids[x], ids[y]), np.minimum(ids[x], ids[y]), near, crowd[x], block[x]])[:, close])
-        pairs = np.concatenate([np.empty((5, 0), np.int64), *found], axis=1)
-        return pa.table(dict(zip(["id", "hub", "near", "crowd", "block"], pairs)))
+        first, ids = first_linked(*near_pairs(table, values, similarity), len(values)), table["id"].to_numpy()
+        linked = np.flatnonzero(first != np.arange(len(first)))
+        return pa.table({"a": ids[linked], "b": ids[first[linked]]})
 
     rows = saved(blocks(members), "blocks")
     task = F.pmod("block", F.lit(rows.count() // TASK_ROWS + 1)).alias("task")
-    pairs = rows.join(sketched, "id").groupBy(task).applyInArrow(of, "id bigint, hub bigint, near bigint, crowd bigint, block bigint")
-    return pairs.groupBy("id", "hub").agg(F.max("near").alias("near"), F.max(F.struct("crowd", "block"))["block"].alias("block"))
+    return rows.join(sketched, "id").groupBy(task).applyInArrow(of, "a bigint, b bigint")
+
+
+def by_family(members: DataFrame, families: DataFrame) -> DataFrame:
+    """Members whose ``bucket`` is their family, so that each text is there once and not in every bucket it had.
+
+    ``families`` are the groups that `alike` connects.  One too large for that keeps its buckets, without other families.
+    """
+    sizes = families.groupBy("family").agg(F.count("*").alias("size"))
+    own = F.when(F.col("size") > BANDS * BLOCK, F.xxhash64("family", "bucket")).otherwise(F.col("family"))
+    return members.join(families.join(sizes, "family"), "id").select(own.alias("bucket"), "id", "component", "n_shingles").distinct()
 
 
 def confirmed(edges: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
@@ -148,32 +180,41 @@ def confirmed(edges: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
             .select(F.col("id").alias("a"), F.col("hub").alias("b")))
 
 
-def confirmed_by_block(edges: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
-    """The same for many edges among few texts: a set is sent once for each ``block`` of edges, not for each edge."""
+def confirmed_by_block(members: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+    """Links ``a``, ``b`` that connect all texts of one bucket whose full sets share ``similarity`` percent of their union.
+
+    A set is sent once for each block, not for each pair, and texts that are connected already are not compared again.
+    """
     def of(table: pa.Table) -> pa.Table:
-        ids, hubs, shingles = (table[c].combine_chunks() for c in ("id", "hubs", "shingles"))
+        ids, shingles = table["id"].to_numpy(), table["shingles"].combine_chunks()
+        x, y = near_pairs(table, marks(shingles), similarity)
+        order = np.argsort(x, kind="stable")
+        x, y = x[order], y[order]
         sizes = pc.list_value_length(shingles).to_numpy()
-        first, ids = np.cumsum(sizes) - sizes, ids.to_numpy()
+        first = np.cumsum(sizes) - sizes
         values, place = np.unique(shingles.flatten().to_numpy(), return_inverse=True)
-        order, found = np.argsort(ids), []
-        for i in np.flatnonzero(pc.list_value_length(hubs).to_numpy()):
-            at = order[np.searchsorted(ids, hubs[int(i)].values.to_numpy(), sorter=order)]
+        group, found = table["component"].to_numpy().copy(), [np.empty((2, 0), np.int64)]
+        for i, at in zip(np.unique(x), np.split(y, np.flatnonzero(np.diff(x)) + 1)):
+            at = at[group[at] != group[i]]
+            if not len(at):
+                continue
             held = np.zeros(len(values), np.int64)
             held[place[first[i]:first[i] + sizes[i]]] = 1
             both = np.add.reduceat(held[place], first)[at]
             linked = at[100 * both >= similarity * (sizes[i] + sizes[at] - both)]
-            found.append(np.stack([np.full(len(linked), ids[i]), ids[linked]]))
-        pairs = np.concatenate([np.empty((2, 0), np.int64), *found], axis=1)
-        return pa.table({"a": pairs[0], "b": pairs[1]})
+            groups, one = np.unique(group[linked], return_index=True)
+            group[np.isin(group, groups)] = group[i]
+            found.append(np.stack([np.full(len(one), ids[i]), ids[linked[one]]]))
+        a, b = np.concatenate(found, axis=1)
+        return pa.table({"a": np.maximum(a, b), "b": np.minimum(a, b)})
 
-    ends = edges.select("block", "id", "hub").union(edges.select("block", "hub", F.lit(None)))
-    texts = ends.groupBy("block", "id").agg(F.collect_list("hub").alias("hubs"))
-    return (texts.join(may_be_listed(sets, "id", texts.select("id"))[0], "id").select("block", "id", "hubs", "shingles")
-            .groupBy("block").applyInArrow(of, "a bigint, b bigint"))
+    rows = saved(blocks(members), "blocks")
+    some = may_be_listed(sets, "id", rows.select("id"))[0]
+    return rows.join(some, "id").groupBy("block").applyInArrow(of, "a bigint, b bigint")
 
 
 def connected(edges: DataFrame) -> DataFrame:
-    """``id`` and ``component``, the smallest id it is connected with, for every id in ``edges`` (``a``, ``b``).
+    """``id`` and ``component``, the smallest id it is connected with, for all other ids in ``edges`` (``a``, ``b``).
 
     Alternates two steps until nothing changes: larger neighbours move to the smallest one around, then each
     vertex and its smaller neighbours do.  Both keep the graph connected and shrink it towards stars.
@@ -202,8 +243,8 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     rows with a null id stay alone with a null component.  Other columns are ignored.
 
     Texts with equal sets are one vertex.  Each bucket first compares its texts with the most central one, which gathers most
-    groups.  Then the sketches of all texts that share a bucket but no group are compared, block by block, and pairs that
-    may be similar are confirmed: first the nearest of any two groups, then all others whose groups are still apart.
+    groups.  Then the sketches of all texts that share a bucket but no group are compared, block by block.  Those that may be
+    similar form families, and all texts of a family that are still apart are compared by their full sets.
     """
     rows = docs.select(docs[doc_id].cast("bigint").alias("id"), docs[text].cast("string").alias("text"))
     all_sketches = saved(sketches(rows, shingle), "sketches")
@@ -220,22 +261,13 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     copies = equal.where("n > 1").select("h", "g", F.col("id").alias("b"))
     links = inked.select("h", "g", F.col("id").alias("a")).join(copies, ["h", "g"]).select("a", "b")
     grouped = saved(connected(links.union(confirmed(saved(with_central(members, similarity), "pairs"), sets, similarity))), "components")
-    apart = saved(alike(members.join(grouped, "id", "left").withColumn("component", F.coalesce("component", "id")),
-                        marks(sets), similarity), "pairs")
-    for nearest in (True, False):
-        ends = [grouped.select(F.col("id").alias(c), F.col("component").alias(f"{c}_group")) for c in ("id", "hub")]
-        edges = (apart.join(ends[0], "id", "left").join(ends[1], "hub", "left")
-                 .withColumns({f"{c}_group": F.coalesce(f"{c}_group", c) for c in ("id", "hub")}).where("id_group != hub_group"))
-        if nearest:
-            groups = F.least("id_group", "hub_group").alias("a"), F.greatest("id_group", "hub_group").alias("b")
-            edges = edges.groupBy(*groups).agg(F.max(F.struct("near", "id", "hub", "block")).alias("pair")).select("pair.*")
-        edges = saved(edges.select("id", "hub", "block"), "pairs")
-        if edges.isEmpty():
-            break
+    placed = members.join(grouped, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    near = saved(alike(placed, marked(sets), similarity), "pairs")
+    if not near.isEmpty():
+        families = connected(near).withColumnRenamed("component", "family")
+        families = saved(families.union(families.select("family", "family").distinct()), "families")
         known = grouped.select(F.col("id").alias("a"), F.col("component").alias("b"))
-        links = (confirmed if nearest else confirmed_by_block)(edges, sets, similarity)
-        grouped = saved(connected(known.union(links)), "components")
-        apart = apart.join(edges, ["id", "hub"], "left_anti")
+        grouped = saved(connected(known.union(confirmed_by_block(by_family(placed, families), sets, similarity))), "components")
     return (all_sketches.select("id", "n_shingles").join(grouped, "id", "left")
             .select("id", "n_shingles", F.coalesce("component", "id").alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("id") == F.col("component_id"), F.lit(True))))

@@ -8,6 +8,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -154,14 +155,37 @@ def test_all_texts_of_a_crowded_bucket_meet(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK", 40)
     members = spark.range(300).selectExpr("1L as bucket", "id", "if(id < 100, 0, id) as component", "100L as n_shingles")
     sketched = spark.range(300).select("id", F.lit(bytes(near_duplicates.BINS)).alias("marks"))
-    pairs = [(r.id, r.hub) for r in near_duplicates.alike(members, sketched, 80).collect()]
+
+    def met(table):
+        x, y = near_duplicates.near_pairs(table, np.zeros((len(table), near_duplicates.BINS), np.uint8), 80)
+        ids = table["id"].to_numpy()
+        return pa.table({"id": np.maximum(ids[x], ids[y]), "hub": np.minimum(ids[x], ids[y])})
+
+    pairs = [(r.id, r.hub) for r in near_duplicates.blocks(members).groupBy("block").applyInArrow(met, "id long, hub long").collect()]
     assert sorted(pairs) == [(a, b) for a in range(100, 300) for b in range(a)]
+    links = near_duplicates.alike(members, sketched, 80)
+    assert near_duplicates.connected(links).agg(F.min("component"), F.max("component"), F.count("*")).first() == (0, 0, 299)
     sets = spark.range(300).selectExpr("id", "if(id = 7, array(1L, 2L), array(id, 1000L)) as shingles")
-    edges = spark.createDataFrame([(9, 7, 1), (9, 8, 1), (8, 7, 2)], "id long, hub long, block long")
-    linked = lambda similarity: sorted(map(tuple, near_duplicates.confirmed_by_block(edges, sets, similarity).collect()))
+    members = spark.createDataFrame([(1, i, i, 2) for i in (7, 8, 9)], "bucket long, id long, component long, n_shingles long")
+    linked = lambda similarity: sorted(map(tuple, near_duplicates.confirmed_by_block(members, sets, similarity).collect()))
     assert linked(33) == [(9, 8)] and linked(34) == []
 
 
+def test_links_grow_with_the_texts_and_not_with_their_pairs(spark, monkeypatch):
+    sketched = spark.range(2000).select("id", F.lit(bytes(near_duplicates.BINS)).alias("marks"))
+    members = sketched.selectExpr("1L as bucket", "id", "id as component", "2L as n_shingles")
+    blocks = near_duplicates.blocks(members).count()
+    assert near_duplicates.alike(members, sketched, 80).count() < blocks
+    sets = sketched.selectExpr("id", "array(id, -1L) as shingles")
+    links = near_duplicates.confirmed_by_block(members, sets, 33)
+    assert links.count() < blocks and near_duplicates.connected(links).where("component = 0").count() == 1999
+    families = spark.range(2000).selectExpr("id", "id % 2 as family")
+    buckets = members.union(members.selectExpr("2L", "id", "component", "n_shingles"))
+    assert sorted(near_duplicates.by_family(buckets, families).groupBy("bucket").count().collect()) == [(0, 1000), (1, 1000)]
+    monkeypatch.setattr(near_duplicates, "BLOCK", 20)  # too many texts for one bucket
+    assert [r["count"] for r in near_duplicates.by_family(buckets, families).groupBy("bucket").count().collect()] == [1000] * 4
+
+
 def test_listed_ids(spark, docs, monkeypatch):
     rows = docs.select(F.when(F.col("doc_id") % 7 > 0, F.col("doc_id")).alias("doc_id"), "text", F.lit(1).alias("word"))
     ids = spark.range(0, 1000, 3).toDF("doc_id")
