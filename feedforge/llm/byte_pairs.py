@@ -24,6 +24,8 @@ RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 CHUNK, OVERLAP = 32_768, 1_024
 #: What follows a place by up to this many characters can change how the text is split there.
 LOOKAHEAD = 3
+#: Ids that are decoded at once, unless one text has more, which bounds a task's memory.
+DECODED_IDS = 1 << 18
 
 
 @functools.lru_cache(2)
@@ -148,11 +150,9 @@ def decode(encoded: DataFrame, ranks: bytes, ids: str = "ids") -> DataFrame:
     others = [c for c in encoded.columns if c not in (ids, "decoded")]
 
     def back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 512):
-                part = batch.slice(at, 512)
-                yield pa.record_batch([*(part[c] for c in others), decode_ids(part[ids], ranks).cast(pa.binary())],
-                                      [*others, "decoded"])
+        for part in slices(batches, ids, DECODED_IDS):
+            yield pa.record_batch([*(part[c] for c in others), decode_ids(part[ids], ranks).cast(pa.binary())],
+                                  [*others, "decoded"])
 
     kept = encoded.select(*others, ids)
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema if f.name != ids)

@@ -56,9 +56,10 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``size`` bytes of text, or one longer text."""
+    """The same rows in batches of about ``size`` bytes of text, or one longer text.  Of lists, ``size`` counts the elements."""
     for batch in batches:
-        lengths = pc.fill_null(pc.binary_length(batch[column]), 0)
+        length = pc.list_value_length if pa.types.is_nested(batch[column].type) else pc.binary_length
+        lengths = pc.fill_null(length(batch[column]), 0)
         ends = np.cumsum(lengths.to_numpy(zero_copy_only=False).astype(np.int64))
         at = 0
         while at < batch.num_rows:

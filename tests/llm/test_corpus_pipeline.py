@@ -3,7 +3,11 @@
 import os
 import random
 
+import pyarrow as pa
+import pytest
+
 import corpus_pipeline
+from feedforge.llm.words import slices
 
 
 def test_stages(spark, tmp_path):
@@ -26,3 +30,18 @@ def test_stages(spark, tmp_path):
     if "TOKENIZER_DIR" in os.environ:
         encoded = corpus_pipeline.encode_texts(spark, kept, str(tmp_path)).collect()
         assert {(r.doc_id, r.text) for r in encoded} == {(i, r.text) for i, r in rows.items()} and all(r.ids for r in encoded)
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
+def test_encoding_and_decoding_share_no_task(spark, tmp_path, capsys):
+    docs = spark.createDataFrame([(1, "one text"), (2, None), (None, "two texts")], "doc_id long, text string")
+    encoded = corpus_pipeline.encode_texts(spark, docs, str(tmp_path))
+    encoded.explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1
+    assert {(r.doc_id, r.text) for r in encoded.collect()} == {(1, "one text"), (2, ""), (None, "two texts")}
+
+
+def test_lists_are_sliced_by_their_elements():
+    batch = pa.record_batch({"ids": pa.array([[1] * 3, [2] * 3, None, [3] * 9, [4]])})
+    parts = list(slices([batch], "ids", 6))
+    assert [p.num_rows for p in parts] == [3, 1, 1] and pa.Table.from_batches(parts).to_pylist() == batch.to_pylist()
