op9_toxicity: compare words with all landmarks at once

Symptom: scoring 0.51 GB of texts took 849 CPU seconds a GB, 802 of them in Python.
Evidence: a profile of one task of 27 MB showed 28 s: 10.5 s in many small kernel calls, one landmark at a time, and 7 s in building the set of known words anew for every slice of text.
Fix: pairs of words and landmarks are compared 8,000 at a time, and new words are inserted into the sorted list of known ones. Scores stay the same.
Effect: at 0.6 GB of input CPU 1023 -> 335 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 1.27 GB, longest task 69 -> 13 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 12832 -> 1763 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 12.16 -> 12.16 GB, longest task 283 -> 35 s, peak JVM execution memory of a task 36 -> 36 MB; with hot keys, at 0.6 GB of input CPU 403 -> 225 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 21 -> 7 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -8,18 +8,17 @@ import numpy as np
 ORDER, DECAY = 3, 0.6
 #: Longer words are cut into pieces of this many characters that overlap by half.
 PIECE = 24
+#: Pairs of words that are compared at once.  Each numpy call costs about as much as the work on a thousand pairs.
+PAIRS = 8_000
 
 
 def letters(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Character codes of the words' pieces, padded with 0, and the word each piece belongs to."""
-    pieces, owner = [], []
-    for i, word in enumerate(words):
-        for at in range(0, max(1, len(word) - PIECE // 2), PIECE // 2):
-            pieces.append(word[at:at + PIECE])
-            owner.append(i)
-    width = max(map(len, pieces), default=0)
-    flat = "".join(p.ljust(width, "\0") for p in pieces).encode("utf-32-le", "replace")
-    return np.frombuffer(flat, np.uint32).reshape(len(pieces), width), np.array(owner, np.int64)
+    cuts = [range(0, max(1, len(word) - PIECE // 2), PIECE // 2) for word in words]
+    pieces = [word[at:at + PIECE] for word, cut in zip(words, cuts) for at in cut]
+    width = max(map(len, pieces), default=0) or 1
+    codes = np.array(pieces, f"U{width}").view(np.uint32).reshape(len(pieces), width)
+    return codes, np.repeat(np.arange(len(words)), [len(cut) for cut in cuts])
 
 
 def letter_mask(codes: np.ndarray) -> np.ndarray:
@@ -29,24 +28,27 @@ def letter_mask(codes: np.ndarray) -> np.ndarray:
 
 
 def kernel(codes: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """Kernel of each row of ``codes`` with the same row of ``others``, or with its only row.
+    """Kernel of each row of ``codes`` with the same row of ``others``.
 
     Sums DECAY ** (places spanned in both words) over all common subsequences of ORDER letters.
     """
     n, width = len(codes), others.shape[1]
-    total = np.zeros(n, np.float32)
+    total, run = np.zeros((2, n), np.float32)
     partial = np.zeros((ORDER, width + 1, n), np.float32)  # by subsequence length, letters of the other word, word
     partial[0] = 1
-    for at in range(codes.shape[1]):
-        letter = codes[:, at]
-        equal = ((letter[None, :] == others.T) & (letter > 0)).astype(np.float32)
+    codes, others = np.ascontiguousarray(codes.T), np.ascontiguousarray(others.T)
+    for letter in codes:
+        equal = ((letter == others) & (letter > 0)).astype(np.float32)
         total += DECAY ** 2 * np.einsum("jn,jn->n", equal, partial[ORDER - 1, :-1])
         for length in range(ORDER - 1, 0, -1):
-            run = np.zeros(n, np.float32)
             gained = equal * partial[length - 1, :-1]
+            gained *= DECAY
+            partial[length, 1:] *= DECAY
+            run[:] = 0
             for j in range(width):
-                run = DECAY * (run + DECAY * gained[j])
-                partial[length, j + 1] = DECAY * partial[length, j + 1] + run
+                run += gained[j]
+                run *= DECAY
+                partial[length, j + 1] += run
     return total
 
 
@@ -61,11 +63,15 @@ def similarities(codes: np.ndarray, landmarks: np.ndarray, overlap: float = 0.7)
     close = np.bitwise_count(masks[:, None] & marks[None, :]) >= need[None, :]
     own = np.ones(len(codes), np.float32)
     some = np.flatnonzero(close.any(axis=1))
-    own[some] = kernel(codes[some], codes[some])
-    for j, mark in enumerate(landmarks):
-        mark = mark[mark > 0][None, :]
-        rows = np.flatnonzero(close[:, j] & (own > 0))
-        scale = kernel(mark, mark)[0]
-        if len(rows) and scale > 0:
-            out[rows, j] = kernel(codes[rows], mark) / np.sqrt(own[rows] * scale)
+    for word in np.split(some, range(PAIRS, len(some), PAIRS)):
+        own[word] = kernel(codes[word], codes[word])
+    landmarks = np.take_along_axis(landmarks, np.argsort(landmarks == 0, axis=1, kind="stable"), axis=1)  # padding last
+    scale, lengths = kernel(landmarks, landmarks), np.count_nonzero(landmarks, axis=1)
+    by_length = np.argsort(lengths, kind="stable")  # so that pairs compared at once need little padding
+    pairs = np.flatnonzero((close & (own > 0)[:, None] & (scale > 0)).T[by_length])
+    for part in np.split(pairs, range(PAIRS, len(pairs), PAIRS)):
+        place, word = np.divmod(part, len(codes) or 1)
+        mark = by_length[place]
+        near = kernel(codes[word], landmarks[mark, :lengths[mark].max(initial=0)])
+        out[word, mark] = near / np.sqrt(own[word] * scale[mark])
     return out

@@ -45,6 +45,11 @@ class Model(NamedTuple):
         return 1 / (1 + np.exp(-np.clip(self.slope * margins + self.shift, -30, 30)))
 
 
+def found(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Whether each value is in ``known``, which is sorted."""
+    return np.searchsorted(known, values, "right") > np.searchsorted(known, values)
+
+
 class WordMemory:
     """Which of a task's distinct words come near a landmark; each is compared once."""
 
@@ -66,7 +71,7 @@ class WordMemory:
         near = np.concatenate([self.near, hashes[hit]])
         order = np.argsort(near)
         self.near, self.values = near[order], np.concatenate([self.values, values[hit]])[order]
-        self.seen = np.union1d(self.seen, hashes)
+        self.seen = np.insert(self.seen, np.searchsorted(self.seen, hashes), hashes)  # stays sorted
 
     def nearness(self, texts: pa.Array) -> np.ndarray:
         """For each text, the squared kernel value of its words with each landmark: the largest, then the density.
@@ -76,7 +81,7 @@ class WordMemory:
         words = split_words(texts, lower=True)
         hashes = hash_words(words)
         new, first = np.unique(hashes, return_index=True)
-        unseen = ~np.isin(new, self.seen, assume_unique=True)
+        unseen = ~found(new, self.seen)
         if unseen.any():
             raw, at = words.data.tobytes(), first[unseen]
             spans = zip(words.start[at].tolist(), words.end[at].tolist())
