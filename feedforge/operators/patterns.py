@@ -4,12 +4,34 @@ from __future__ import annotations
 
 from string import ascii_lowercase, ascii_uppercase, digits
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedforge.operators.parse import classified, tokenized, with_feed
 from feedforge.sources.landed import current_copies
 
+#: Groups that the loose patterns of a field are dealt into by their hash, a power of two.  What is in a rare group is rare.
+GROUPS = 256
+
+
+def with_levels(counts: DataFrame, min_share: float) -> DataFrame:
+    """Add ``level`` and ``pattern`` to the counts ``n`` of exact patterns, and the field's ``total`` unless the level is 2.
+
+    A loose pattern (level 1) may still turn out to be rare.  Free text has nearly as many of them as tokens, so they are first
+    counted in groups: those in a group that is rare as a whole get ``*`` (level 2) at once, and never have to be shuffled.
+    """
+    counts = counts.withColumn("loose", F.regexp_replace("exact", r"(?s)(.)\1+", "$1"))
+    counts = counts.withColumn("hash", F.xxhash64("loose").bitwiseAND(GROUPS - 1))
+    groups = counts.groupBy("stem", "pos", "hash").agg(F.sum("n").alias("in_group"))
+    groups = groups.withColumn("total", F.sum("in_group").over(Window.partitionBy("stem", "pos")))
+    least = min_share * F.col("total")
+    common = groups.where(F.col("in_group") >= least).select("stem", "pos", "hash", "total")
+    # At most 1 / min_share rows per field; a shuffle by field would bring all patterns of one to a single task.
+    counts = counts.join(F.broadcast(common), ["stem", "pos", "hash"], "left")
+    counts = counts.withColumn("level", F.when(F.col("n") >= least, 0).when(F.col("total").isNotNull(), 1).otherwise(2))
+    pattern = F.when(F.col("level") == 0, F.col("exact")).when(F.col("level") == 1, F.col("loose")).otherwise("*")
+    return counts.withColumn("pattern", pattern)
+
 
 def field_patterns(landed: DataFrame, files: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Patterns of the tokens of each stem's fields, with the number of ``tokens`` that have them.
@@ -23,12 +45,7 @@ def field_patterns(landed: DataFrame, files: DataFrame, min_share: float = 0.01)
     exact = F.translate("token", digits + ascii_uppercase + ascii_lowercase, "9" * 10 + "A" * 26 + "a" * 26)
     field = F.get("fields", F.col("pos"))["name"]
     counts = tokens.groupBy("stem", "pos", field.alias("field"), exact.alias("exact")).agg(F.count("*").alias("n"))
-    totals = counts.groupBy("stem", "pos").agg(F.sum("n").alias("total"))
-    # One row per field; a shuffle by field would bring all patterns of one to a single task.
-    counts = counts.join(F.broadcast(totals), ["stem", "pos"]).withColumn(
-        "loose", F.when(F.col("n") < min_share * F.col("total"), F.regexp_replace("exact", r"(?s)(.)\1+", "$1")))
-    loose = counts.groupBy("stem", "pos", "field", "total", F.coalesce("loose", "exact").alias("pattern"),
-                           F.col("loose").isNotNull().cast("int").alias("level")).agg(F.sum("n").alias("n"))
+    loose = with_levels(counts, min_share).groupBy("stem", "pos", "field", "total", "pattern", "level").agg(F.sum("n").alias("n"))
     rare = (F.col("level") == 1) & (F.col("n") < min_share * F.col("total"))
     return loose.groupBy("stem", "pos", "field", F.when(rare, 2).otherwise(F.col("level")).alias("level"),
                          F.when(rare, "*").otherwise(F.col("pattern")).alias("pattern")).agg(F.sum("n").alias("tokens"))

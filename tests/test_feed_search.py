@@ -15,7 +15,7 @@ from feedforge.operators.cover import covering_lines
 from feedforge.operators.dependencies import column_dependencies, value_ranges
 from feedforge.operators.orphans import likely_descriptors
 from feedforge.operators.parse import classified, quarantine, tokenized, with_feed
-from feedforge.operators.patterns import field_patterns
+from feedforge.operators.patterns import field_patterns, with_levels
 from feedforge.operators.profile import line_shape_profile
 from feedforge.operators.repair import meaning, repair_quarantine, repaired_tokens
 from feedforge.sources.landed import current_copies
@@ -129,7 +129,7 @@ def test_value_ranges_hold_only_what_is_asked(spark):
     assert sorted((r.question, r.low, r.high) for r in out.collect()) == [(0, i, i + 3) for i in range(3)] + [(1, 7, 7)] * 6
 
 
-@pytest.mark.parametrize("min_share", [0.01, 0.2])
+@pytest.mark.parametrize("min_share", [0, 0.01, 0.2])
 def test_field_patterns(spark, small_dir, min_share):
     landed, files = (spark.read.parquet(f"{small_dir}/{t}.parquet") for t in ("landed_lines", "descriptor_files"))
     lines = classified(tokenized(with_feed(current_copies(landed), files))).where("line_kind = 'data' and size(tokens) = n_fields")
@@ -240,3 +240,13 @@ def test_patterns_of_one_field_are_not_brought_to_one_task(spark, catalog):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "BroadcastHashJoin" in plan
+
+
+def test_rare_patterns_are_merged_before_they_are_counted(spark):
+    # made-up patterns of free text, one token each, and two that are common
+    free = {"".join(random.Random(i).choices("Aa9 -.", k=12)) for i in range(5000)}
+    rows = [("s", 0, "f", p, 1) for p in free] + [("s", 0, "f", "99.99", 500), ("s", 0, "f", "999", 40), ("s", 0, "f", "9999", 40)]
+    out = with_levels(spark.createDataFrame(rows, "stem string, pos int, field string, exact string, n bigint"), 0.01)
+    sums = {(r.level, r.pattern): r.n for r in out.groupBy("level", "pattern").agg(F.sum("n").alias("n")).collect()}
+    assert sums[0, "99.99"] == 500 and sums[1, "9"] == 80 and sum(sums.values()) == len(free) + 580
+    assert len(sums) < len(free) / 20
