@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from feedforge.operators import ingest as I
 from feedforge.operators.cover import covering_lines
+from feedforge.operators import dependencies
 from feedforge.operators.dependencies import column_dependencies, value_ranges
 from feedforge.operators.orphans import likely_descriptors
 from feedforge.operators.parse import classified, quarantine, tokenized, with_feed
@@ -122,6 +123,31 @@ def test_column_dependencies(spark):
     assert {tuple(r) for r in column_dependencies(df.limit(0)).collect()} == {("", c) for c in names}
 
 
+def test_what_follows_is_not_asked(spark, monkeypatch):
+    # a and b stand for each other and fix c; d and e fix a only together; one row in 400 breaks (c, d, e) -> f
+    rng, rows = random.Random(4), []
+    for i in range(400):
+        d, e = rng.randrange(20), rng.randrange(20)
+        a = d * 20 + e if i % 2 else None
+        rows.append((a, str(a), a and a // 7, d, e if i % 2 else -1, (d * 31 + e) % 50 if i else -1))
+    rows.append((*rows[0][:5], 99))
+    asked, ranges = [], dependencies.value_ranges
+    monkeypatch.setattr(dependencies, "value_ranges", lambda cells, now, one_in=1: asked.append([s for s, _ in now]) or ranges(cells, now, one_in))
+    found = {tuple(r) for r in column_dependencies(spark.createDataFrame(rows, "a int, b string, c int, d int, e int, f int")).collect()}
+    expected = set()
+    for size in range(4):
+        for s in itertools.combinations(range(6), size):
+            for c in set(range(6)) - set(s):
+                names = {"abcdef"[i] for i in s}
+                holds = len({tuple(r[i] for i in s) for r in rows}) == len({tuple(r[i] for i in (*s, c)) for r in rows})
+                if holds and not any(d == "abcdef"[c] and set(filter(None, f.split(","))) <= names for f, d in expected):
+                    expected.add((",".join(sorted(names)), "abcdef"[c]))
+    assert found == expected and {("a", "b"), ("b", "a"), ("a", "c"), ("d,e", "a")} <= found
+    larger = [{"abcdef"[i] for i in s} for sets in asked for s in sets if len(s) > 1]
+    assert larger and not any({"a", "b"} <= s or {"a", "c"} <= s for s in larger)
+    assert not any("a" in s and (s - {"a"}) | {"b"} in larger for s in larger)
+
+
 def test_value_ranges_hold_only_what_is_asked(spark):
     cells = spark.createDataFrame([([i % 3, i % 6, i, 7],) for i in range(60)], "cells array<bigint>")
     out = value_ranges(cells, [((0,), 1), ((0, 1), 3)])
